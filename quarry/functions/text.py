@@ -15,7 +15,9 @@ ALNUM_PATTERN = r"[\p{L}\p{N}]+"
 # Words for word-window chunking: maximal runs of non-white-space characters.
 WORD_PATTERN = r"(?U)\S+"
 
-_EMPTY = F.array().cast("array<string>")
+
+def _empty() -> Column:
+    return F.array().cast("array<string>")
 
 
 def _c(col) -> Column:
@@ -24,22 +26,22 @@ def _c(col) -> Column:
 
 def tokens(col) -> Column:
     """Search tokens of a text column as ``array<string>``; null text gives ``[]``."""
-    return F.coalesce(F.regexp_extract_all(F.lower(_c(col)), F.lit(TOKEN_PATTERN), 0), _EMPTY)
+    return F.coalesce(F.regexp_extract_all(F.lower(_c(col)), F.lit(TOKEN_PATTERN), 0), _empty())
 
 
 def alnum_tokens(col) -> Column:
     """Lower-case runs of letters and digits, as used by ROUGE."""
-    return F.coalesce(F.regexp_extract_all(F.lower(_c(col)), F.lit(ALNUM_PATTERN), 0), _EMPTY)
+    return F.coalesce(F.regexp_extract_all(F.lower(_c(col)), F.lit(ALNUM_PATTERN), 0), _empty())
 
 
 def words(col) -> Column:
     """White-space separated words of a text column; null text gives ``[]``."""
-    return F.coalesce(F.regexp_extract_all(_c(col), F.lit(WORD_PATTERN), 0), _EMPTY)
+    return F.coalesce(F.regexp_extract_all(_c(col), F.lit(WORD_PATTERN), 0), _empty())
 
 
 def strip_bom_and_space(col) -> Column:
     """Remove every byte-order mark (U+FEFF), then outer Unicode white space."""
-    no_bom = F.regexp_replace(_c(col), "﻿", "")
+    no_bom = F.regexp_replace(_c(col), "\ufeff", "")
     return F.regexp_replace(no_bom, r"(?U)^\s+|\s+\z", "")
 
 

@@ -46,8 +46,9 @@ def query_term_list(queries: DataFrame, id_col: str, terms_col: str, keys: Seque
     return q.groupBy("query_id", *keys, "term").agg(F.count(F.lit(1)).cast("int").alias("qtf"))
 
 
-def bm25_idf(n_docs: int) -> Column:
-    n = F.lit(float(n_docs))
+def bm25_idf(n_docs) -> Column:
+    """BM25 idf of a ``df`` column; ``n_docs`` is a count or a per-field count column."""
+    n = n_docs if isinstance(n_docs, Column) else F.lit(float(n_docs))
     return F.log(F.lit(1.0) + (n - F.col("df") + 0.5) / (F.col("df") + 0.5))
 
 
@@ -70,7 +71,7 @@ def bm25_term_scores(
     qf = (
         qterms.select("query_id", "term", *qk).distinct()
         .join(terms.select("field", "term", "df"), "term")
-        .withColumn("idf", bm25_idf(index.n_docs))
+        .withColumn("idf", bm25_idf(index.n_docs_col("field")))
         .drop("df")
     )
     joined = qf.join(post.select("field", "term", "doc_id", "tf", "doc_len", *qk), ["field", "term", *qk])
@@ -98,7 +99,7 @@ def tfidf_weighted_index(index: TextIndex) -> DataFrame:
 
     Computed once per index; the per-document norm is a grouped sum of squares.
     """
-    n = F.lit(float(index.n_docs))
+    n = index.n_docs_col("field")
     idf = F.log((F.lit(1.0) + n) / (F.lit(1.0) + F.col("df"))) + F.lit(1.0)
     keys = list(index.keys)
     p = index.postings.select("field", "term", "doc_id", "tf", *keys).join(

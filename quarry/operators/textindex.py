@@ -40,6 +40,16 @@ class TextIndex:
     n_docs: int
     avg_len: dict[str, float]
     keys: tuple[str, ...] = ()
+    n_by_field: dict[str, int] | None = None
+
+    def n_docs_col(self, field_col: str = "field") -> Column:
+        """Documents per field (fields indexed from different row sets may differ)."""
+        by = self.n_by_field or {}
+        expr = None
+        for f, v in by.items():
+            cond = F.col(field_col) == F.lit(f)
+            expr = F.when(cond, F.lit(float(v))) if expr is None else expr.when(cond, F.lit(float(v)))
+        return expr.otherwise(F.lit(float(self.n_docs))) if expr is not None else F.lit(float(self.n_docs))
 
     def avg_len_col(self, field_col: str = "field") -> Column:
         expr = None
@@ -100,7 +110,8 @@ def build_index(field_tokens: DataFrame, keys: Sequence[str] = ()) -> TextIndex:
     ).collect()
     n_docs = max((r["n"] for r in stats), default=0)
     avg = {r["field"]: float(r["avg_len"] or 0.0) for r in stats}
-    return TextIndex(postings, terms, int(n_docs), avg, tuple(keys))
+    n_by = {r["field"]: int(r["n"]) for r in stats}
+    return TextIndex(postings, terms, int(n_docs), avg, tuple(keys), n_by)
 
 
 def index_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", field: str = "text") -> TextIndex:
