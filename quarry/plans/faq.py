@@ -109,46 +109,101 @@ def evaluate_faq_search(spark: SparkSession, data_dir: str, k: int = 5) -> DataF
     return persist_parquet(_hit_summary(per_query), f"{out}/summary")
 
 
-def boost_grid_search(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    """Hit rate and MRR for all 36 boost settings, ranked by MRR.
+def boost_settings_metrics(corpus: DataFrame, queries: DataFrame, settings: list[tuple], k: int = 5) -> DataFrame:
+    """Hit rate and MRR of the boosted search for each (setting_id, question, answer, section boost).
 
     Field scores are computed once per (query, record); the settings are a
-    literal array exploded next to them, and the top-k per (setting, query)
-    is cut on the map side before any shuffle.
+    literal array exploded next to them, and the top-k per (setting, query) is
+    cut on the map side before any shuffle. Settings where no query finds its
+    record still appear, with zeros.
     """
-    corpus = faq_corpus(spark, data_dir)
-    queries = faq_queries(spark, data_dir)
+    spark = corpus.sparkSession
     idx = _faq_index(corpus)
     qt = query_terms(queries, "query_id", "question")
     fields = pivot_fields(tfidf_field_scores(qt, idx), FAQ_FIELDS)
     grid = F.array(*[
-        F.struct(F.lit(q).alias("qb"), F.lit(a).alias("ab"), F.lit(s).alias("sb"))
-        for q in QUESTION_BOOSTS for a in ANSWER_BOOSTS for s in SECTION_BOOSTS
+        F.struct(F.lit(i).alias("sid"), F.lit(float(q)).alias("qb"), F.lit(float(a)).alias("ab"), F.lit(float(s)).alias("sb"))
+        for i, q, a, s in settings
     ])
     scored = fields.select("*", F.explode(grid).alias("g")).select(
-        "query_id", "doc_id", F.col("g.qb").alias("qb"), F.col("g.ab").alias("ab"), F.col("g.sb").alias("sb"),
+        "query_id", "doc_id", F.col("g.sid").alias("sid"),
         (F.col("g.qb") * F.col("question") + F.col("g.ab") * F.col("answer") + F.col("g.sb") * F.col("section")).alias("score"),
     ).filter(F.col("score") > 0)
     docs = corpus.select(F.col("rid").alias("doc_id"), "id", "question", "answer")
-    ranked = top_k(scored.join(docs, "doc_id"), ["qb", "ab", "sb", "query_id"], "score", k, ["id", "question", "answer", "doc_id"])
+    ranked = top_k(scored.join(docs, "doc_id"), ["sid", "query_id"], "score", k, ["id", "question", "answer", "doc_id"])
     rel = ranked.join(queries.select("query_id", "document"), "query_id").filter(F.col("id") == F.col("document"))
-    first = rel.groupBy("qb", "ab", "sb", "query_id").agg(F.min("rank").alias("first_rank"))
+    first = rel.groupBy("sid", "query_id").agg(F.min("rank").alias("first_rank"))
     n_q = queries.count()
-    per = first.groupBy("qb", "ab", "sb").agg(
-        F.count(F.lit(1)).alias("n_hit"), F.sum(F.lit(1.0) / F.col("first_rank")).alias("rr")
-    )
-    settings = spark.createDataFrame(
-        [(q, a, s) for q in QUESTION_BOOSTS for a in ANSWER_BOOSTS for s in SECTION_BOOSTS], "qb double, ab double, sb double"
+    per = first.groupBy("sid").agg(F.count(F.lit(1)).alias("n_hit"), F.sum(F.lit(1.0) / F.col("first_rank")).alias("rr"))
+    table = spark.createDataFrame(
+        [(int(i), float(q), float(a), float(s)) for i, q, a, s in settings], "sid int, qb double, ab double, sb double"
     )
-    res = settings.join(per, ["qb", "ab", "sb"], "left").select(
+    denom = F.lit(float(n_q)) if n_q else F.lit(None).cast("double")
+    return table.join(per, "sid", "left").select(
+        "sid",
         F.col("qb").alias("question_boost"),
         F.col("ab").alias("answer_boost"),
         F.col("sb").alias("section_boost"),
-        (F.coalesce(F.col("n_hit"), F.lit(0)) / F.lit(float(n_q)) if n_q else F.lit(None).cast("double")).alias("hit_rate"),
-        (F.coalesce(F.col("rr"), F.lit(0.0)) / F.lit(float(n_q)) if n_q else F.lit(None).cast("double")).alias("mrr"),
+        (F.coalesce(F.col("n_hit"), F.lit(0)) / denom).alias("hit_rate"),
+        (F.coalesce(F.col("rr"), F.lit(0.0)) / denom).alias("mrr"),
     )
+
+
+def boost_grid_search(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Hit rate and MRR for all 36 boost settings without the course filter, ranked by MRR."""
+    settings = [
+        (i, q, a, s)
+        for i, (q, a, s) in enumerate((q, a, s) for q in QUESTION_BOOSTS for a in ANSWER_BOOSTS for s in SECTION_BOOSTS)
+    ]
+    res = boost_settings_metrics(faq_corpus(spark, data_dir), faq_queries(spark, data_dir), settings, k)
     w = Window.orderBy(F.col("mrr").desc(), F.col("hit_rate").desc(), "question_boost", "answer_boost", "section_boost")
-    return res.withColumn("rank_no", F.row_number().over(w).cast("int"))
+    return res.drop("sid").withColumn("rank_no", F.row_number().over(w).cast("int"))
+
+
+def split_queries(queries: DataFrame, val_fraction: float = 0.2, seed: int = 7) -> DataFrame:
+    """A ``split`` column (validation or test) from a seeded hash of each query's values."""
+    u = F.pmod(F.xxhash64(F.lit(seed), "question", "course", "document"), F.lit(1_000_000)) / F.lit(1_000_000.0)
+    return queries.withColumn("split", F.when(u < val_fraction, F.lit("validation")).otherwise(F.lit("test")))
+
+
+def random_search_tuning(
+    spark: SparkSession, data_dir: str, n_iterations: int = 20, seed: int = 1, k: int = 5,
+    ranges=((0.0, 5.0), (0.0, 5.0), (0.0, 1.0)),
+) -> DataFrame:
+    """Random search of the three field boosts on validation queries, best then scored on test.
+
+    Settings are drawn from a seeded generator (a parameter table of
+    ``n_iterations`` rows). The first setting with the highest validation MRR
+    wins and is evaluated once on the test queries. Returns one row per
+    iteration with its validation metrics; the winner carries ``best`` and the
+    test metrics.
+    """
+    import numpy as np
+
+    rng = np.random.default_rng(seed)
+    settings = [
+        (i, *[round(float(rng.uniform(lo, hi)), 3) for lo, hi in ranges]) for i in range(n_iterations)
+    ]
+    corpus = faq_corpus(spark, data_dir)
+    queries = split_queries(faq_queries(spark, data_dir))
+    val = boost_settings_metrics(corpus, queries.filter(F.col("split") == "validation"), settings, k)
+    val_rows = val.orderBy("sid").collect()
+    best = max(val_rows, key=lambda r: (r["mrr"] if r["mrr"] is not None else -1.0, -r["sid"])) if val_rows else None
+    test = None
+    if best is not None:
+        test = boost_settings_metrics(corpus, queries.filter(F.col("split") == "test"), [settings[best["sid"]]], k).select(
+            "sid", F.col("hit_rate").alias("test_hit_rate"), F.col("mrr").alias("test_mrr")
+        )
+    res = val.withColumnRenamed("hit_rate", "val_hit_rate").withColumnRenamed("mrr", "val_mrr")
+    res = res.withColumn("best", F.col("sid") == F.lit(best["sid"] if best else -1))
+    if test is not None:
+        res = res.join(test, "sid", "left")
+    else:
+        res = res.withColumn("test_hit_rate", F.lit(None).cast("double")).withColumn("test_mrr", F.lit(None).cast("double"))
+    return res.select(
+        F.col("sid").alias("iteration"), "question_boost", "answer_boost", "section_boost",
+        "val_hit_rate", "val_mrr", "best", "test_hit_rate", "test_mrr",
+    )
 
 
 def _template_concat(template: str, values: dict) -> Column:
