@@ -1,0 +1,7 @@
+"""Reference SQL (DuckDB dialect) stating what some jobs return.
+
+Each statement reads the tables as views named after them and returns the
+same columns as the job of the same name, so tests can compare the two.
+"""
+
+ORACLE_SQL: dict[str, str] = {}
