@@ -330,3 +330,130 @@ def incremental_load(
     if newest is not None:
         write_text(spark, f"{state}/cursor.txt", str(int(newest)))
     return loaded
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the tables as views, stating what the jobs above
+# return; tests compare each job with its statement.
+
+CALL_COST_BY_PRICE_LIST_SQL = """
+WITH c AS (SELECT DISTINCT id, model, prompt_tokens, completion_tokens FROM llm_calls),
+m AS (
+  SELECT c.id, p.model AS pm, p.input_per_million AS ip, p.output_per_million AS op
+  FROM c JOIN price_list p ON c.model = p.model OR contains(c.model, p.model)
+  QUALIFY row_number() OVER (PARTITION BY c.id ORDER BY (c.model = p.model) DESC, length(p.model) DESC, p.model) = 1
+)
+SELECT c.id, c.model, m.pm IS NOT NULL AS priced,
+  CAST(coalesce((CAST(c.prompt_tokens AS DECIMAL(18,0)) * m.ip + CAST(c.completion_tokens AS DECIMAL(18,0)) * m.op)
+    * CAST(0.000001 AS DECIMAL(7,6)), 0) AS DECIMAL(38,10)) AS cost
+FROM c LEFT JOIN m ON c.id = m.id
+"""
+
+USAGE_HEADLINE_STATS_SQL = """
+WITH c AS (SELECT DISTINCT * FROM llm_calls)
+SELECT count(*) AS n_calls, avg(response_time) AS avg_response_time, sum(cost) AS total_cost,
+  avg(total_tokens)::DOUBLE AS avg_total_tokens
+FROM c
+"""
+
+CALLS_PER_MODEL_SQL = """
+WITH c AS (SELECT DISTINCT id, model FROM llm_calls)
+SELECT model, count(*) AS n_calls, count(*) / sum(count(*)) OVER () AS share FROM c GROUP BY model
+"""
+
+JUDGE_RELEVANCE_DISTRIBUTION_SQL = """
+WITH f AS (SELECT DISTINCT id, relevance FROM call_feedback WHERE source = 'judge')
+SELECT relevance, count(*) AS n, count(*) / sum(count(*)) OVER () AS share FROM f GROUP BY relevance
+"""
+
+THUMBS_UP_DOWN_SQL = """
+WITH f AS (SELECT DISTINCT id, score FROM call_feedback WHERE source = 'user')
+SELECT count(*) FILTER (WHERE score = 1) AS thumbs_up, count(*) FILTER (WHERE score = -1) AS thumbs_down FROM f
+"""
+
+USAGE_TIME_BUCKETS_SQL = """
+WITH c AS (SELECT DISTINCT id, timestamp, total_tokens, cost FROM llm_calls)
+SELECT date_trunc('hour', timestamp) AS bucket_start, count(*) AS n_calls,
+  avg(total_tokens)::DOUBLE AS avg_total_tokens, coalesce(sum(cost) FILTER (WHERE cost > 0), 0.0) AS cost
+FROM c GROUP BY 1
+"""
+
+CUMULATIVE_COST_SQL = """
+WITH c AS (SELECT DISTINCT id, timestamp, cost FROM llm_calls),
+d AS (SELECT CAST(timestamp AS DATE) AS day, sum(cost) AS day_cost FROM c GROUP BY 1)
+SELECT day, day_cost, sum(day_cost) OVER (ORDER BY day) AS cumulative_cost FROM d
+"""
+
+LATEST_CALLS_PREVIEW_SQL = """
+WITH c AS (SELECT DISTINCT id, timestamp, model, question, answer FROM llm_calls)
+SELECT CAST(row_number() OVER (ORDER BY timestamp DESC, id) AS INTEGER) AS rank_no, id, timestamp, model,
+  substring(question, 1, 100) AS question_preview, substring(answer, 1, 100) AS answer_preview
+FROM c ORDER BY timestamp DESC, id LIMIT 10
+"""
+
+RECENT_CALLS_WITH_FEEDBACK_SQL = """
+WITH c AS (SELECT DISTINCT id, timestamp, question FROM llm_calls),
+f AS (SELECT DISTINCT * FROM call_feedback)
+SELECT c.id, c.timestamp, c.question, f.id AS feedback_id, f.source, f.relevance, f.score
+FROM c LEFT JOIN f ON f.conversation_id = c.id
+ORDER BY c.timestamp DESC, c.id, f.id NULLS LAST LIMIT 5
+"""
+
+JUDGE_USER_AGREEMENT_SQL = """
+WITH f AS (SELECT DISTINCT * FROM call_feedback WHERE conversation_id IS NOT NULL),
+j AS (
+  SELECT conversation_id, relevance FROM f
+  WHERE source = 'judge' AND relevance IN ('RELEVANT', 'PARTLY_RELEVANT', 'NON_RELEVANT')
+  QUALIFY row_number() OVER (PARTITION BY conversation_id ORDER BY timestamp DESC, id DESC) = 1
+),
+u AS (
+  SELECT conversation_id, score FROM f WHERE source = 'user' AND score IN (1, -1)
+  QUALIFY row_number() OVER (PARTITION BY conversation_id ORDER BY timestamp DESC, id DESC) = 1
+)
+SELECT j.relevance AS judge, CASE WHEN u.score = 1 THEN 'up' ELSE 'down' END AS user_vote, count(*) AS n
+FROM j JOIN u USING (conversation_id) GROUP BY 1, 2
+"""
+
+RESPONSE_TIME_DISTRIBUTION_SQL = """
+WITH c AS (SELECT DISTINCT id, model, response_time FROM llm_calls),
+h AS (SELECT model, CAST(least(floor(response_time / 0.5), 20) AS INTEGER) AS bucket, count(*) AS n FROM c GROUP BY 1, 2),
+s AS (SELECT model, avg(response_time) AS model_mean, quantile_cont(response_time, 0.95) AS model_p95 FROM c GROUP BY 1)
+SELECT h.model, h.bucket, h.bucket * 0.5::DOUBLE AS lower_s, h.n, s.model_mean, s.model_p95
+FROM h JOIN s USING (model)
+"""
+
+VALIDATE_FEEDBACK_SQL = """
+WITH f AS (SELECT DISTINCT * FROM call_feedback),
+ids AS (SELECT DISTINCT id FROM llm_calls),
+r AS (
+  SELECT f.id, f.conversation_id, f.source,
+    CASE
+      WHEN f.conversation_id IS NULL OR ids.id IS NULL THEN 'no_parent'
+      WHEN f.source IS NULL OR f.source NOT IN ('user', 'judge') THEN 'bad_source'
+      WHEN f.source = 'user' AND (f.score IS NULL OR f.score NOT IN (1, -1)) THEN 'bad_score'
+      WHEN f.source = 'judge' AND (f.relevance IS NULL
+        OR f.relevance NOT IN ('RELEVANT', 'PARTLY_RELEVANT', 'NON_RELEVANT', 'UNKNOWN')) THEN 'bad_relevance'
+      WHEN f.timestamp IS NULL THEN 'no_time'
+    END AS reason
+  FROM f LEFT JOIN ids ON f.conversation_id = ids.id
+)
+SELECT id, conversation_id, source, reason IS NULL AS valid, reason FROM r
+"""
+
+TOKEN_ACCOUNTING_SQL = """
+WITH c AS (SELECT DISTINCT id, model, prompt FROM llm_calls),
+t AS (
+  SELECT model, count(*) AS n_calls, coalesce(sum(length(prompt)), 0)::BIGINT AS sum_chars,
+    coalesce(sum(len(regexp_extract_all(prompt, '[\\pL\\pN]+'))
+      + len(regexp_extract_all(prompt, '[^\\pL\\pN\\s\\pZ\\x{0B}\\x{85}]'))), 0)::BIGINT AS sum_tokens
+  FROM c GROUP BY model
+)
+SELECT t.model, t.n_calls, t.sum_chars, t.sum_tokens, t.sum_tokens / t.n_calls AS avg_tokens,
+  CAST(coalesce(CAST(t.sum_tokens AS DECIMAL(18,0)) * p.input_per_million * CAST(0.000001 AS DECIMAL(7,6)), 0)
+    AS DECIMAL(38,10)) AS input_cost
+FROM t LEFT JOIN price_list p ON t.model = p.model
+"""
+
+INCREMENTAL_LOAD_CURSOR_SQL = """
+SELECT DISTINCT id, timestamp, model, cost FROM llm_calls WHERE timestamp > TIMESTAMPTZ '2025-03-17 00:00:00+00'
+"""
