@@ -373,3 +373,206 @@ def text_index_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def text_index_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Postings (term, doc_id, tf, first_pos, doc_len) of the documents table, not persisted."""
     return postings_table(index_documents(load_documents(spark, data_dir)))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the tables as views, stating what the jobs above
+# return; tests compare each job with its statement. They share common table
+# expressions, assembled below.
+
+# BM25 (k1 1.2, b 0.75) of every benchmark item against documents.text.
+_BM25_CTES = r"""
+dt AS (SELECT doc_id, coalesce(regexp_extract_all(lower(text), '[\pL\pN_]{2,}'), []) AS toks FROM documents),
+stats AS (SELECT count(*) AS n, avg(len(toks)) AS avgdl FROM dt),
+post AS (SELECT doc_id, term, count(*) AS tf FROM (SELECT doc_id, unnest(toks) AS term FROM dt) GROUP BY ALL),
+dfs AS (SELECT term, count(*) AS df FROM post GROUP BY term),
+qt AS (SELECT DISTINCT query_id, term FROM (
+  SELECT item_id AS query_id, unnest(regexp_extract_all(lower(text), '[\pL\pN_]{2,}')) AS term FROM benchmark)),
+bm AS (
+  SELECT qt.query_id, post.doc_id, sum(ln(1 + (stats.n - dfs.df + 0.5) / (dfs.df + 0.5)) * post.tf * 2.2
+    / (post.tf + 1.2 * (0.25 + 0.75 * len(dt.toks) / stats.avgdl))) AS score
+  FROM qt JOIN post USING (term) JOIN dfs USING (term) JOIN dt USING (doc_id) CROSS JOIN stats
+  GROUP BY qt.query_id, post.doc_id
+),
+bm_ranked AS (
+  SELECT query_id, doc_id, CAST(row_number() OVER (PARTITION BY query_id ORDER BY round(score, 9) DESC, doc_id)
+    AS INTEGER) AS rank, score FROM bm
+)"""
+
+# Boosted TF-IDF cosine over question (first line), answer (the rest) and section (source).
+_TFIDF_CTES = r"""
+fields AS (
+  SELECT doc_id, 'question' AS field, CASE WHEN strpos(text, chr(10)) > 0 THEN substr(text, 1, strpos(text, chr(10)) - 1)
+    ELSE text END AS t FROM documents
+  UNION ALL
+  SELECT doc_id, 'answer', CASE WHEN strpos(text, chr(10)) > 0 THEN substr(text, strpos(text, chr(10)) + 1) ELSE '' END
+  FROM documents
+  UNION ALL
+  SELECT doc_id, 'section', source FROM documents
+),
+fp AS (SELECT doc_id, field, term, count(*) AS tf FROM (
+  SELECT doc_id, field, unnest(regexp_extract_all(lower(t), '[\pL\pN_]{2,}')) AS term FROM fields) GROUP BY ALL),
+fdf AS (SELECT field, term, count(*) AS df FROM fp GROUP BY ALL),
+nd AS (SELECT count(*) AS n FROM documents),
+dw AS (SELECT fp.doc_id, fp.field, fp.term, fp.tf * (ln((1 + nd.n) / (1 + fdf.df)) + 1) AS w
+  FROM fp JOIN fdf USING (field, term) CROSS JOIN nd),
+dn AS (SELECT doc_id, field, sqrt(sum(w * w)) AS norm FROM dw GROUP BY ALL),
+qtf AS (SELECT query_id, term, count(*) AS tf FROM (
+  SELECT item_id AS query_id, unnest(regexp_extract_all(lower(text), '[\pL\pN_]{2,}')) AS term FROM benchmark) GROUP BY ALL),
+qw AS (SELECT qtf.query_id, fdf.field, qtf.term, qtf.tf * (ln((1 + nd.n) / (1 + fdf.df)) + 1) AS w
+  FROM qtf JOIN fdf USING (term) CROSS JOIN nd),
+qn AS (SELECT query_id, field, sqrt(sum(w * w)) AS norm FROM qw GROUP BY ALL),
+fs AS (
+  SELECT qw.query_id, dw.doc_id, dw.field, sum(qw.w * dw.w) / (any_value(qn.norm) * any_value(dn.norm)) AS s
+  FROM qw JOIN dw USING (field, term) JOIN qn USING (query_id, field) JOIN dn USING (doc_id, field)
+  GROUP BY qw.query_id, dw.doc_id, dw.field
+),
+tf_scores AS (
+  SELECT query_id, doc_id, sum(CASE field WHEN 'question' THEN 3.0 WHEN 'answer' THEN 1.0 ELSE 0.5 END * s) AS score
+  FROM fs GROUP BY ALL
+),
+tf_ranked AS (
+  SELECT query_id, doc_id, CAST(row_number() OVER (PARTITION BY query_id ORDER BY round(score, 9) DESC, doc_id)
+    AS INTEGER) AS rank, score FROM tf_scores WHERE score > 0
+)"""
+
+# Relevant pairs: the item's text occurs verbatim in the document.
+_QRELS_CTES = r"""
+qrels AS (SELECT b.item_id AS query_id, d.doc_id FROM benchmark b JOIN documents d ON contains(d.text, b.text)),
+nrel AS (SELECT query_id, count(*) AS n FROM qrels GROUP BY 1),
+items AS (SELECT DISTINCT item_id AS query_id FROM benchmark)"""
+
+# The BM25 top-10 run labelled against the qrels, one row per hit.
+_LABELLED_CTES = _BM25_CTES + "," + _QRELS_CTES + r""",
+run AS (
+  SELECT r.query_id, r.rank, r.doc_id, q.doc_id IS NOT NULL AS rel
+  FROM bm_ranked r LEFT JOIN qrels q ON q.query_id = r.query_id AND q.doc_id = r.doc_id WHERE r.rank <= 10
+),
+per_q AS (
+  SELECT i.query_id, min(run.rank) FILTER (WHERE run.rel) AS first_rel,
+    coalesce(sum(1.0 / run.rank) FILTER (WHERE run.rel), 0) AS rr_all,
+    count(*) FILTER (WHERE run.rel) AS n_rel_hits, count(run.rank) AS n_hits, coalesce(any_value(nrel.n), 0) AS n_q
+  FROM items i LEFT JOIN run USING (query_id) LEFT JOIN nrel USING (query_id) GROUP BY i.query_id
+)"""
+
+BM25_SEARCH_SQL = "WITH " + _BM25_CTES + "\nSELECT query_id, doc_id, rank, score FROM bm_ranked WHERE rank <= 10"
+
+TFIDF_SEARCH_SQL = "WITH " + _TFIDF_CTES + "\nSELECT query_id, doc_id, rank, score FROM tf_ranked WHERE rank <= 5"
+
+LABEL_RUN_RELEVANCE_SQL = "WITH " + _LABELLED_CTES + r"""
+SELECT i.query_id, run.rank, run.doc_id, run.rel AS relevant, coalesce(nrel.n, 0) AS n_relevant
+FROM items i LEFT JOIN run USING (query_id) LEFT JOIN nrel USING (query_id)
+"""
+
+RETRIEVAL_HIT_RATE_MRR_SQL = "WITH " + _LABELLED_CTES + r"""
+SELECT count(*) AS n_queries, avg(CASE WHEN first_rel IS NOT NULL THEN 1.0 ELSE 0.0 END) AS hit_rate,
+  avg(coalesce(1.0 / first_rel, 0.0)) AS mrr FROM per_q
+"""
+
+MRR_ALL_HITS_SQL = "WITH " + _LABELLED_CTES + "\nSELECT count(*) AS n_queries, avg(rr_all) AS mrr_total FROM per_q"
+
+PRECISION_RECALL_AT_K_SQL = "WITH " + _LABELLED_CTES + r""",
+pr AS (SELECT n_q, n_rel_hits / 10.0 AS p, CASE WHEN n_q > 0 THEN n_rel_hits / n_q END AS r FROM per_q)
+SELECT 10 AS k, avg(p) AS precision, avg(r) FILTER (WHERE n_q > 0) AS recall,
+  avg(CASE WHEN p + r > 0 THEN 2 * p * r / (p + r) ELSE 0.0 END) FILTER (WHERE n_q > 0) AS f1,
+  count(*) FILTER (WHERE n_q > 0) AS n_judged FROM pr
+"""
+
+MEAN_AVERAGE_PRECISION_SQL = "WITH " + _LABELLED_CTES + r""",
+prec AS (SELECT query_id, rank, rel, sum(CASE WHEN rel THEN 1 ELSE 0 END) OVER (PARTITION BY query_id ORDER BY rank) AS k_rel
+  FROM run),
+ap AS (SELECT p.query_id, coalesce(sum(prec.k_rel / prec.rank) FILTER (WHERE prec.rel), 0) / least(any_value(p.n_q), 10) AS ap
+  FROM per_q p LEFT JOIN prec USING (query_id) WHERE p.n_q > 0 GROUP BY p.query_id)
+SELECT avg(ap) AS map, count(*) AS n_judged FROM ap
+"""
+
+NDCG_AT_K_SQL = "WITH " + _LABELLED_CTES + r""",
+d AS (SELECT p.query_id, any_value(p.n_q) AS n_q, coalesce(sum(1 / log2(run.rank + 1)) FILTER (WHERE run.rel), 0) AS dcg
+  FROM per_q p LEFT JOIN run USING (query_id) WHERE p.n_q > 0 GROUP BY p.query_id),
+i AS (SELECT d.query_id, d.dcg / sum(1 / log2(g.i + 1)) AS ndcg FROM d, range(1, 11) g(i) WHERE g.i <= d.n_q
+  GROUP BY d.query_id, d.dcg)
+SELECT avg(ndcg) AS ndcg, count(*) AS n_judged FROM i
+"""
+
+MEAN_FIRST_RELEVANT_RANK_SQL = "WITH " + _LABELLED_CTES + r"""
+SELECT avg(first_rel) AS mean_rank, count(first_rel) AS n_hit, count(*) - count(first_rel) AS n_miss FROM per_q
+"""
+
+EXPECTED_RECIPROCAL_RANK_SQL = "WITH " + _LABELLED_CTES + r""",
+e AS (SELECT query_id, rank, rel,
+  coalesce(sum(CASE WHEN rel THEN 1 ELSE 0 END) OVER (PARTITION BY query_id ORDER BY rank
+    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS before FROM run),
+q AS (SELECT i.query_id, coalesce(sum(0.5 * pow(0.5, e.before) / e.rank) FILTER (WHERE e.rel), 0) AS err
+  FROM items i LEFT JOIN e USING (query_id) GROUP BY i.query_id)
+SELECT avg(err) AS err, count(*) AS n_queries FROM q
+"""
+
+PER_QUERY_AUC_SQL = "WITH " + _LABELLED_CTES + r"""
+SELECT p.query_id, count(*) FILTER (WHERE p.rank < n.rank) / count(*) AS auc,
+  CAST(count(DISTINCT p.rank) AS INTEGER) AS n_pos, CAST(count(DISTINCT n.rank) AS INTEGER) AS n_neg
+FROM run p JOIN run n ON p.query_id = n.query_id AND p.rel AND NOT n.rel GROUP BY p.query_id
+"""
+
+# Both runs cut to 20, fused by reciprocal rank with constant k (rank from 1).
+_FUSION_CTES = _BM25_CTES + "," + _TFIDF_CTES + r""",
+lists AS (
+  SELECT query_id, doc_id, rank FROM bm_ranked WHERE rank <= 20
+  UNION ALL SELECT query_id, doc_id, rank FROM tf_ranked WHERE rank <= 20
+)"""
+
+RRF_FUSION_SQL = "WITH " + _FUSION_CTES + r""",
+fused AS (SELECT query_id, doc_id, sum(1.0 / (60 + rank - 1 + 1)) AS score FROM lists GROUP BY ALL)
+SELECT query_id, doc_id, rank, score FROM (
+  SELECT query_id, doc_id, CAST(row_number() OVER (PARTITION BY query_id ORDER BY round(score, 9) DESC, doc_id)
+    AS INTEGER) AS rank, score FROM fused) WHERE rank <= 10
+"""
+
+COMPARE_RETRIEVERS_SQL = "WITH " + _FUSION_CTES + "," + _QRELS_CTES + r""",
+fused AS (SELECT query_id, doc_id, sum(1.0 / (60 + rank)) AS score FROM lists GROUP BY ALL),
+rrf_ranked AS (SELECT query_id, doc_id, row_number() OVER (PARTITION BY query_id ORDER BY round(score, 9) DESC, doc_id)
+  AS rank FROM fused),
+runs AS (
+  SELECT 'bm25' AS system, query_id, doc_id, rank FROM bm_ranked WHERE rank <= 5
+  UNION ALL SELECT 'tfidf', query_id, doc_id, rank FROM tf_ranked WHERE rank <= 5
+  UNION ALL SELECT 'rrf', query_id, doc_id, rank FROM rrf_ranked WHERE rank <= 5
+),
+firsts AS (SELECT system, r.query_id, min(rank) AS first_rel FROM runs r JOIN qrels q USING (query_id, doc_id) GROUP BY ALL),
+systems AS (SELECT * FROM (VALUES ('bm25'), ('tfidf'), ('rrf')) s(system))
+SELECT s.system, count(*) AS n_queries, avg(CASE WHEN f.first_rel IS NOT NULL THEN 1.0 ELSE 0.0 END) AS hit_rate,
+  avg(coalesce(1.0 / f.first_rel, 0.0)) AS mrr
+FROM systems s CROSS JOIN items i LEFT JOIN firsts f ON f.system = s.system AND f.query_id = i.query_id
+GROUP BY s.system
+"""
+
+RRF_CONSTANT_SWEEP_SQL = "WITH " + _FUSION_CTES + "," + _QRELS_CTES + r""",
+ks AS (SELECT * FROM (VALUES (1), (50), (100), (200)) t(k)),
+fused AS (SELECT ks.k, query_id, doc_id, sum(1.0 / (ks.k + rank)) AS score FROM lists CROSS JOIN ks GROUP BY ALL),
+ranked AS (SELECT k, query_id, doc_id, row_number() OVER (PARTITION BY k, query_id ORDER BY round(score, 9) DESC, doc_id)
+  AS rank FROM fused),
+firsts AS (SELECT k, r.query_id, min(rank) AS first_rel FROM ranked r JOIN qrels q USING (query_id, doc_id)
+  WHERE rank <= 5 GROUP BY ALL),
+m AS (SELECT ks.k, avg(coalesce(1.0 / f.first_rel, 0.0)) AS mrr FROM ks CROSS JOIN items i
+  LEFT JOIN firsts f ON f.k = ks.k AND f.query_id = i.query_id GROUP BY ks.k)
+SELECT CAST(k AS INTEGER) AS k, mrr, row_number() OVER (ORDER BY mrr DESC, k) = 1 AS best FROM m
+"""
+
+RETRIEVER_OVERLAP_SQL = "WITH " + _BM25_CTES + "," + _TFIDF_CTES + r""",
+a AS (SELECT query_id, doc_id FROM bm_ranked WHERE rank <= 5),
+b AS (SELECT query_id, doc_id FROM tf_ranked WHERE rank <= 5),
+j AS (SELECT coalesce(a.query_id, b.query_id) AS query_id, coalesce(a.doc_id, b.doc_id) AS doc_id,
+  a.doc_id IS NOT NULL AS in_a, b.doc_id IS NOT NULL AS in_b FROM a FULL JOIN b USING (query_id, doc_id))
+SELECT query_id,
+  coalesce(list_sort(list(doc_id) FILTER (WHERE in_a AND NOT in_b)), []) AS only_bm25,
+  coalesce(list_sort(list(doc_id) FILTER (WHERE in_b AND NOT in_a)), []) AS only_tfidf,
+  coalesce(list_sort(list(doc_id) FILTER (WHERE in_a AND in_b)), []) AS both,
+  count(*) FILTER (WHERE in_a AND in_b) / count(*) AS jaccard
+FROM j GROUP BY query_id
+"""
+
+TEXT_INDEX_STATS_SQL = r"""
+WITH dt AS (SELECT doc_id, coalesce(regexp_extract_all(lower(text), '[\pL\pN_]{2,}'), []) AS toks FROM documents),
+stats AS (SELECT count(*) AS n_docs, avg(len(toks)) AS avg_len FROM dt),
+post AS (SELECT doc_id, term, count(*) AS tf FROM (SELECT doc_id, unnest(toks) AS term FROM dt) GROUP BY ALL)
+SELECT term, count(*) AS df, sum(tf)::BIGINT AS cf, any_value(stats.n_docs) AS n_docs, any_value(stats.avg_len) AS avg_len
+FROM post CROSS JOIN stats GROUP BY term
+"""
