@@ -338,7 +338,7 @@ def rrf_constant_sweep(spark: SparkSession, data_dir: str, ks=(1, 50, 100, 200),
     fused = rrf_sweep([bm25_run(docs, queries, depth), tfidf_run(docs, queries, depth)], ks, top)
     lab = M.label_run(fused, qrels(docs, queries), queries, ["k"], [(float(x),) for x in ks])
     res = M.hit_rate_mrr(lab, ["k"]).select(F.col("k").cast("int").alias("k"), "mrr")
-    w = Window.orderBy(F.col("mrr").desc(), F.col("k").asc())
+    w = Window.orderBy(F.round("mrr", 12).desc(), F.col("k").asc())
     return res.withColumn("best", F.row_number().over(w) == 1).select("k", "mrr", "best")
 
 
@@ -553,7 +553,7 @@ firsts AS (SELECT k, r.query_id, min(rank) AS first_rel FROM ranked r JOIN qrels
   WHERE rank <= 5 GROUP BY ALL),
 m AS (SELECT ks.k, avg(coalesce(1.0 / f.first_rel, 0.0)) AS mrr FROM ks CROSS JOIN items i
   LEFT JOIN firsts f ON f.k = ks.k AND f.query_id = i.query_id GROUP BY ks.k)
-SELECT CAST(k AS INTEGER) AS k, mrr, row_number() OVER (ORDER BY mrr DESC, k) = 1 AS best FROM m
+SELECT CAST(k AS INTEGER) AS k, mrr, row_number() OVER (ORDER BY round(mrr, 12) DESC, k) = 1 AS best FROM m
 """
 
 RETRIEVER_OVERLAP_SQL = "WITH " + _BM25_CTES + "," + _TFIDF_CTES + r""",

@@ -156,7 +156,10 @@ def boost_grid_search(spark: SparkSession, data_dir: str, k: int = 5) -> DataFra
         for i, (q, a, s) in enumerate((q, a, s) for q in QUESTION_BOOSTS for a in ANSWER_BOOSTS for s in SECTION_BOOSTS)
     ]
     res = boost_settings_metrics(faq_corpus(spark, data_dir), faq_queries(spark, data_dir), settings, k)
-    w = Window.orderBy(F.col("mrr").desc(), F.col("hit_rate").desc(), "question_boost", "answer_boost", "section_boost")
+    # Metrics equal up to summation order count as ties, broken by the boosts.
+    w = Window.orderBy(
+        F.round("mrr", 12).desc(), F.round("hit_rate", 12).desc(), "question_boost", "answer_boost", "section_boost"
+    )
     return res.drop("sid").withColumn("rank_no", F.row_number().over(w).cast("int"))
 
 
@@ -323,3 +326,135 @@ def flatten_nested_faq(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten nested per-course FAQ batches and write the flat table."""
     flat = flatten_nested(spread(read_table(spark, data_dir, "faq_nested")))
     return persist_parquet(flat, f"{new_run_dir(spark, 'flatten_nested_faq')}/flat")
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the tables as views, stating what the jobs above
+# return; tests compare each job with its statement.
+
+# Unicode white space as RE2 spells it, for trimming like the jobs do.
+_WS = r"[\t\n\x{0B}\f\r\x{85}\pZ]"
+
+
+def _clean_sql(col: str) -> str:
+    return f"regexp_replace(replace({col}, chr(65279), ''), '^{_WS}+|{_WS}+$', '', 'g')"
+
+
+# Cleaned corpus, cleaned queries and per-field TF-IDF cosines of every (query, record) pair.
+_FAQ_FIELD_CTES = rf"""
+corpus AS (
+  SELECT DISTINCT id, course, {_clean_sql('section')} AS section, {_clean_sql('question')} AS question,
+    {_clean_sql('answer')} AS answer FROM faq_docs
+),
+docs AS (
+  SELECT md5(CAST(struct_pack(id := id, course := course, section := section, question := question, answer := answer)
+    AS VARCHAR)) AS rid, * FROM corpus WHERE question IS NOT NULL AND length(question) > 0
+),
+queries AS (
+  SELECT md5(CAST(struct_pack(q := question, c := course, d := document) AS VARCHAR)) AS query_id, * FROM (
+    SELECT DISTINCT {_clean_sql('question')} AS question, course, document FROM ground_truth)
+  WHERE question IS NOT NULL AND length(question) > 0
+),
+fields AS (
+  SELECT rid, 'question' AS field, question AS t FROM docs
+  UNION ALL SELECT rid, 'answer', answer FROM docs
+  UNION ALL SELECT rid, 'section', section FROM docs
+),
+fp AS (SELECT rid, field, term, count(*) AS tf FROM (
+  SELECT rid, field, unnest(regexp_extract_all(lower(t), '[\pL\pN_]{{2,}}')) AS term FROM fields) GROUP BY ALL),
+fdf AS (SELECT field, term, count(*) AS df FROM fp GROUP BY ALL),
+nd AS (SELECT count(*) AS n FROM docs),
+dw AS (SELECT fp.rid, fp.field, fp.term, fp.tf * (ln((1 + nd.n) / (1 + fdf.df)) + 1) AS w
+  FROM fp JOIN fdf USING (field, term) CROSS JOIN nd),
+dn AS (SELECT rid, field, sqrt(sum(w * w)) AS norm FROM dw GROUP BY ALL),
+qtf AS (SELECT query_id, term, count(*) AS tf FROM (
+  SELECT query_id, unnest(regexp_extract_all(lower(question), '[\pL\pN_]{{2,}}')) AS term FROM queries) GROUP BY ALL),
+qw AS (SELECT qtf.query_id, fdf.field, qtf.term, qtf.tf * (ln((1 + nd.n) / (1 + fdf.df)) + 1) AS w
+  FROM qtf JOIN fdf USING (term) CROSS JOIN nd),
+qn AS (SELECT query_id, field, sqrt(sum(w * w)) AS norm FROM qw GROUP BY ALL),
+fs AS (
+  SELECT qw.query_id, dw.rid, dw.field, sum(qw.w * dw.w) / (any_value(qn.norm) * any_value(dn.norm)) AS s
+  FROM qw JOIN dw USING (field, term) JOIN qn USING (query_id, field) JOIN dn USING (rid, field)
+  GROUP BY qw.query_id, dw.rid, dw.field
+),
+piv AS (
+  SELECT query_id, rid, coalesce(sum(s) FILTER (WHERE field = 'question'), 0) AS sq,
+    coalesce(sum(s) FILTER (WHERE field = 'answer'), 0) AS sa, coalesce(sum(s) FILTER (WHERE field = 'section'), 0) AS ss
+  FROM fs GROUP BY ALL
+)"""
+
+# Top 5 records per query within its course with the default boosts.
+_FAQ_HITS_CTES = _FAQ_FIELD_CTES + r""",
+hits AS (
+  SELECT * FROM (
+    SELECT p.query_id, d.*, 3.0 * p.sq + p.sa + 0.5 * p.ss AS score,
+      row_number() OVER (PARTITION BY p.query_id ORDER BY round(3.0 * p.sq + p.sa + 0.5 * p.ss, 9) DESC, d.id, d.question,
+        d.answer) AS rank
+    FROM piv p JOIN docs d USING (rid) JOIN queries q USING (query_id)
+    WHERE d.course = q.course AND 3.0 * p.sq + p.sa + 0.5 * p.ss > 0
+  ) WHERE rank <= 5
+)"""
+
+EVALUATE_FAQ_SEARCH_SQL = "WITH " + _FAQ_HITS_CTES + r""",
+firsts AS (SELECT q.query_id, min(h.rank) FILTER (WHERE h.id = q.document) AS first_rel
+  FROM queries q LEFT JOIN hits h USING (query_id) GROUP BY q.query_id)
+SELECT count(*) AS n_queries, avg(CASE WHEN first_rel IS NOT NULL THEN 1.0 ELSE 0.0 END) AS hit_rate,
+  avg(coalesce(1.0 / first_rel, 0.0)) AS mrr FROM firsts
+"""
+
+BUILD_RAG_PROMPTS_SQL = "WITH " + _FAQ_HITS_CTES + rf""",
+ctx AS (
+  SELECT query_id, count(*) AS n_hits, string_agg(coalesce(section, '') || chr(10) || 'Q: ' || coalesce(question, '')
+    || chr(10) || 'A: ' || coalesce(answer, '') || chr(10), chr(10) ORDER BY rank) AS context
+  FROM hits GROUP BY query_id
+)
+SELECT q.question, q.course, q.document, CAST(coalesce(c.n_hits, 0) AS INTEGER) AS n_hits,
+  'QUESTION: ' || q.question || chr(10) || chr(10) || 'CONTEXT:' || chr(10)
+    || coalesce(regexp_replace(c.context, '^{_WS}+|{_WS}+$', '', 'g'), '') AS prompt
+FROM queries q LEFT JOIN ctx c USING (query_id)
+"""
+
+BOOST_GRID_SEARCH_SQL = "WITH " + _FAQ_FIELD_CTES + r""",
+grid AS (SELECT qb, ab, sb FROM (VALUES (1.0), (2.0), (5.0)) a(qb), (VALUES (1.0), (2.0), (4.0), (10.0)) b(ab),
+  (VALUES (0.1), (0.2), (0.5)) c(sb)),
+ranked AS (
+  SELECT * FROM (
+    SELECT g.qb, g.ab, g.sb, p.query_id, d.id,
+      row_number() OVER (PARTITION BY g.qb, g.ab, g.sb, p.query_id ORDER BY round(g.qb * p.sq + g.ab * p.sa + g.sb * p.ss, 9)
+        DESC, d.id, d.question, d.answer) AS rank
+    FROM piv p JOIN docs d USING (rid) CROSS JOIN grid g WHERE g.qb * p.sq + g.ab * p.sa + g.sb * p.ss > 0
+  ) WHERE rank <= 5
+),
+firsts AS (SELECT r.qb, r.ab, r.sb, r.query_id, min(r.rank) AS first_rel FROM ranked r JOIN queries q USING (query_id)
+  WHERE r.id = q.document GROUP BY ALL),
+m AS (
+  SELECT g.qb, g.ab, g.sb, count(f.first_rel) / (SELECT count(*) FROM queries) AS hit_rate,
+    coalesce(sum(1.0 / f.first_rel), 0) / (SELECT count(*) FROM queries) AS mrr
+  FROM grid g LEFT JOIN firsts f USING (qb, ab, sb) GROUP BY ALL
+)
+SELECT CAST(qb AS DOUBLE) AS question_boost, CAST(ab AS DOUBLE) AS answer_boost, CAST(sb AS DOUBLE) AS section_boost,
+  hit_rate, mrr, CAST(row_number() OVER (ORDER BY round(mrr, 12) DESC, round(hit_rate, 12) DESC, qb, ab, sb) AS INTEGER) AS rank_no FROM m
+"""
+
+CLEAN_FAQ_DOCUMENTS_SQL = rf"""
+WITH c AS (
+  SELECT course, {_clean_sql('section')} AS section, {_clean_sql('question')} AS question, {_clean_sql('answer')} AS answer
+  FROM faq_docs
+)
+SELECT DISTINCT substr(md5(course || '-' || question || '-' || coalesce(substr(answer, 1, 10), '')), 1, 8) AS id,
+  course, section, question, answer
+FROM c WHERE course IS NOT NULL AND length(course) > 0 AND question IS NOT NULL AND length(question) > 0
+"""
+
+AUDIT_DOC_ID_COLLISIONS_SQL = """
+WITH r AS (SELECT id, count(*) AS n_rows FROM faq_docs GROUP BY id),
+d AS (SELECT DISTINCT id, course, section, question, answer FROM faq_docs)
+SELECT d.id, count(*) AS n_records, any_value(r.n_rows) AS n_rows,
+  coalesce(list_sort(list(DISTINCT d.course) FILTER (WHERE d.course IS NOT NULL)), []) AS courses
+FROM d JOIN r USING (id) GROUP BY d.id HAVING count(*) >= 2
+"""
+
+FLATTEN_NESTED_FAQ_SQL = """
+SELECT course, CAST(pos - 1 AS INTEGER) AS pos, d.section, d.question, d.text FROM (
+  SELECT course, unnest(documents) AS d, generate_subscripts(documents, 1) AS pos FROM faq_nested)
+"""
