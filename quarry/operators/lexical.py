@@ -31,6 +31,16 @@ from quarry.operators.textindex import TextIndex
 K1 = 1.2
 B = 0.75
 
+# Query-term tables up to this many rows are broadcast to the postings, so the
+# postings stream through the join in their own partitions. Larger ones are
+# shuffled on the term, where adaptive execution splits hot-term partitions.
+MAX_BROADCAST_QUERY_TERMS = 2_000_000
+
+
+def _query_side(qf: DataFrame) -> DataFrame:
+    """Broadcast a query-term table when its checked size allows."""
+    return F.broadcast(qf) if qf.count() <= MAX_BROADCAST_QUERY_TERMS else qf
+
 
 def query_terms(queries: DataFrame, id_col: str, text_col, keys: Sequence[str] = (), distinct: bool = True) -> DataFrame:
     """(query_id, term, qtf[, keys]) from a query table; ``qtf`` counts repeats in the query."""
@@ -74,7 +84,7 @@ def bm25_term_scores(
         .withColumn("idf", bm25_idf(index.n_docs_col("field")))
         .drop("df")
     )
-    joined = qf.join(post.select("field", "term", "doc_id", "tf", "doc_len", *qk), ["field", "term", *qk])
+    joined = post.select("field", "term", "doc_id", "tf", "doc_len", *qk).join(_query_side(qf), ["field", "term", *qk])
     avg = index.avg_len_col("field")
     tf = F.col("tf").cast("double")
     norm = F.lit(k1) * (F.lit(1.0 - b) + F.lit(b) * F.col("doc_len") / F.when(avg > 0, avg).otherwise(F.lit(1.0)))
@@ -127,7 +137,7 @@ def tfidf_field_scores(qterms: DataFrame, index: TextIndex, weighted: DataFrame
     qn = q.join(qnorm, ["query_id", "field", *qk]).select(
         "query_id", "field", "term", *qk, (F.col("qw") / F.col("qnorm")).alias("qwn")
     )
-    joined = qn.join(w.select("field", "term", "doc_id", "w", *qk), ["field", "term", *qk])
+    joined = w.select("field", "term", "doc_id", "w", *qk).join(_query_side(qn), ["field", "term", *qk])
     return joined.groupBy("query_id", "doc_id", "field").agg(F.sum(F.col("qwn") * F.col("w")).alias("score"))
 
 

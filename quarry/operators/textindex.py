@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.text import tokens
+from quarry.session import new_run_dir, persist_parquet
 
 
 @dataclass
@@ -87,26 +88,52 @@ def text_fields(docs: DataFrame, id_col: str, fields: Mapping[str, str | Column]
     return token_fields(docs, id_col, toks, keys)
 
 
-def build_index(field_tokens: DataFrame, keys: Sequence[str] = ()) -> TextIndex:
+# Marker term appended to every (document, field) token list. Real tokens are
+# never empty, so the marker's posting carries the field's length and lets the
+# collection statistics come from the same pass as the postings.
+_MARK = ""
+
+
+def build_index(field_tokens: DataFrame, keys: Sequence[str] = (), vocabulary: DataFrame | None = None) -> TextIndex:
     """Build postings and statistics from the output of :func:`token_fields`.
 
-    Collection statistics are one small aggregate per field, brought to the
-    driver as scalars (one number per field), so scoring needs no cross join.
+    Text is tokenised once: the postings aggregate (one shuffle on
+    ``(field, term, doc_id)``, partially aggregated on the map side, so a hot
+    term spreads over many keys) is written as a table below the session's
+    checkpoint folder and read back. Term statistics, collection statistics
+    (one number per field, brought to the driver as scalars so scoring needs
+    no cross join) and every later join start from that table, which also
+    cuts the lineage for recovery after an executor loss.
+
+    With ``vocabulary`` (a DataFrame with a ``term`` column, such as the terms
+    of a query table) postings and term statistics are kept for those terms
+    only: a semi-join before the postings aggregate, so the shuffle carries
+    only the tokens a search can use. Document lengths and counts still cover
+    every token, so BM25 scores are unchanged. Scores that need whole document
+    vectors (TF-IDF cosine norms) must not restrict the vocabulary.
     """
+    spark = field_tokens.sparkSession
     with_len = field_tokens.withColumn("doc_len", F.size("toks"))
     exploded = with_len.select(
-        "field", "doc_id", *keys, "doc_len", F.posexplode("toks").alias("pos", "term")
+        "field", "doc_id", *keys, "doc_len",
+        F.posexplode(F.concat("toks", F.array(F.lit(_MARK)))).alias("pos", "term"),
     )
-    postings = exploded.groupBy("field", "term", "doc_id", *keys).agg(
+    if vocabulary is not None:
+        vocab = vocabulary.select("term").unionByName(spark.range(1).select(F.lit(_MARK).alias("term"))).distinct()
+        exploded = exploded.join(vocab, "term", "left_semi")
+    grouped = exploded.groupBy("field", "term", "doc_id", *keys).agg(
         F.count(F.lit(1)).cast("int").alias("tf"),
         F.min("pos").cast("int").alias("first_pos"),
         F.max("doc_len").cast("int").alias("doc_len"),
+        F.sum(F.when(F.col("term") == _MARK, F.col("doc_len"))).alias("len_sum"),
     )
+    grouped = persist_parquet(grouped, f"{new_run_dir(spark, 'text_index')}/postings")
+    postings = grouped.filter(F.col("term") != _MARK).drop("len_sum")
     terms = postings.groupBy("field", "term").agg(
         F.count(F.lit(1)).alias("df"), F.sum("tf").cast("long").alias("cf")
     )
-    stats = with_len.groupBy("field").agg(
-        F.count(F.lit(1)).alias("n"), F.avg("doc_len").alias("avg_len")
+    stats = grouped.filter(F.col("term") == _MARK).groupBy("field").agg(
+        F.sum("tf").alias("n"), (F.sum("len_sum") / F.sum("tf")).alias("avg_len")
     ).collect()
     n_docs = max((r["n"] for r in stats), default=0)
     avg = {r["field"]: float(r["avg_len"] or 0.0) for r in stats}
@@ -114,9 +141,12 @@ def build_index(field_tokens: DataFrame, keys: Sequence[str] = ()) -> TextIndex:
     return TextIndex(postings, terms, int(n_docs), avg, tuple(keys), n_by)
 
 
-def index_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", field: str = "text") -> TextIndex:
-    """Single-field index of a document table."""
-    return build_index(text_fields(docs, id_col, {field: text_col}))
+def index_documents(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", field: str = "text",
+    vocabulary: DataFrame | None = None,
+) -> TextIndex:
+    """Single-field index of a document table, optionally for a vocabulary only."""
+    return build_index(text_fields(docs, id_col, {field: text_col}), vocabulary=vocabulary)
 
 
 def postings_table(index: TextIndex) -> DataFrame:

@@ -68,9 +68,11 @@ def document_fields(docs: DataFrame) -> DataFrame:
     )
 
 
-def field_index(docs: DataFrame, keys=()):
+def field_index(docs: DataFrame, keys=(), vocabulary: DataFrame | None = None):
+    """Index of the question, answer and section fields (``vocabulary`` restricts terms, for BM25 only)."""
     f = document_fields(docs)
-    return build_index(text_fields(f, "doc_id", {"question": "question", "answer": "answer", "section": "section"}, keys), keys)
+    fields = text_fields(f, "doc_id", {"question": "question", "answer": "answer", "section": "section"}, keys)
+    return build_index(fields, keys, vocabulary)
 
 
 # ---------------------------------------------------------------- single runs
@@ -78,8 +80,8 @@ def field_index(docs: DataFrame, keys=()):
 
 def bm25_run(docs: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """BM25 over the whole text, top k per query."""
-    idx = index_documents(docs)
     qt = query_terms(queries, "query_id", "text")
+    idx = index_documents(docs, vocabulary=qt)
     scores = bm25_field_scores(qt, idx).groupBy("query_id", "doc_id").agg(F.sum("score").alias("score"))
     return rank_hits(scores, k)
 
@@ -113,8 +115,8 @@ def best_field_search(spark: SparkSession, data_dir: str, lang: str = "en", k: i
     applied before the top-k while statistics stay whole-collection.
     """
     docs = load_documents(spark, data_dir)
-    idx = field_index(docs, keys=("lang",))
     qt = query_terms(load_queries(spark, data_dir), "query_id", "text").withColumn("lang", F.lit(lang))
+    idx = field_index(docs, keys=("lang",), vocabulary=qt)
     scores = combine_fields(bm25_field_scores(qt, idx), {"question": 3.0, "answer": 1.0, "section": 1.0}, "max")
     return rank_hits(scores, k)
 
@@ -122,8 +124,8 @@ def best_field_search(spark: SparkSession, data_dir: str, lang: str = "en", k: i
 def most_fields_search(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Per-field BM25 with field statistics, boosted scores added."""
     docs = load_documents(spark, data_dir)
-    idx = field_index(docs)
     qt = query_terms(load_queries(spark, data_dir), "query_id", "text")
+    idx = field_index(docs, vocabulary=qt)
     scores = combine_fields(bm25_field_scores(qt, idx), {"question": 3.0, "answer": 1.0, "section": 1.0}, "sum")
     return rank_hits(scores, k)
 
@@ -136,8 +138,8 @@ def cross_fields_search(spark: SparkSession, data_dir: str, k: int = 5) -> DataF
     """
     f = document_fields(load_documents(spark, data_dir))
     blended = F.concat(tokens("question"), tokens("answer"), tokens("section"))
-    idx = build_index(token_fields(f, "doc_id", {"all": blended}))
     qt = query_terms(load_queries(spark, data_dir), "query_id", "text")
+    idx = build_index(token_fields(f, "doc_id", {"all": blended}), vocabulary=qt)
     scores = bm25_field_scores(qt, idx).groupBy("query_id", "doc_id").agg(F.sum("score").alias("score"))
     return rank_hits(scores, k)
 
@@ -157,8 +159,8 @@ def phrase_search(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """
     docs = load_documents(spark, data_dir)
     queries = load_queries(spark, data_dir).withColumn("qtoks", tokens("text")).filter(F.size("qtoks") > 0)
-    idx = index_documents(docs)
     qt = query_term_list(queries, "query_id", "qtoks")
+    idx = index_documents(docs, vocabulary=qt)
     n_terms = queries.select("query_id", F.size(F.array_distinct("qtoks")).alias("n_terms"))
     per_term = bm25_term_scores(qt, idx)
     cand = per_term.groupBy("query_id", "doc_id").agg(F.sum("score").alias("score"), F.count(F.lit(1)).alias("n_match"))
@@ -241,10 +243,10 @@ def multi_query_retrieval(spark: SparkSession, data_dir: str, n_keywords: int =
     keyword is searched once and shared by every query that uses it.
     """
     docs = load_documents(spark, data_dir)
-    idx = index_documents(docs)
     kw = load_queries(spark, data_dir).select(
         "query_id", F.posexplode(F.slice(F.array_distinct(tokens("text")), 1, n_keywords)).alias("pos", "term")
     ).withColumn("keyword_no", (F.col("pos") + 1).cast("int"))
+    idx = index_documents(docs, vocabulary=kw)
     distinct_kw = kw.select(F.col("term").alias("kw")).distinct()
     kq = distinct_kw.select(F.col("kw").alias("query_id"), F.col("kw").alias("term")).withColumn("qtf", F.lit(1))
     hits = rank_hits(bm25_field_scores(kq, idx).select("query_id", "doc_id", "score"), k)

@@ -219,8 +219,9 @@ def rerank_with_model(spark: SparkSession, data_dir: str, factory: Factory = def
     """BM25 candidates per benchmark query, rescored by a pair-scoring model, top k."""
     docs = load_documents(spark, data_dir)
     queries = load_queries(spark, data_dir)
+    qt = query_terms(queries, "query_id", "text")
     first = rank_hits(
-        bm25_field_scores(query_terms(queries, "query_id", "text"), index_documents(docs))
+        bm25_field_scores(qt, index_documents(docs, vocabulary=qt))
         .groupBy("query_id", "doc_id").agg(F.sum("score").alias("score")),
         depth,
     )
