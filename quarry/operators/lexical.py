@@ -104,41 +104,52 @@ def bm25_field_scores(
     return per_term.groupBy("query_id", "doc_id", "field").agg(F.sum("score").alias("score"))
 
 
-def tfidf_weighted_index(index: TextIndex) -> DataFrame:
-    """Postings with L2-normalised TF-IDF weights: field, term, doc_id, w[, keys], idf.
-
-    Computed once per index; the per-document norm is a grouped sum of squares.
-    """
+def tfidf_idf(index: TextIndex) -> DataFrame:
+    """Per (field, term): ``idf = ln((1 + N) / (1 + df)) + 1``."""
     n = index.n_docs_col("field")
     idf = F.log((F.lit(1.0) + n) / (F.lit(1.0) + F.col("df"))) + F.lit(1.0)
-    keys = list(index.keys)
-    p = index.postings.select("field", "term", "doc_id", "tf", *keys).join(
-        index.terms.select("field", "term", "df"), ["field", "term"]
-    ).withColumn("idf", idf).withColumn("tfidf", F.col("tf") * F.col("idf"))
-    norms = p.groupBy("field", "doc_id").agg(F.sqrt(F.sum(F.col("tfidf") * F.col("tfidf"))).alias("dnorm"))
-    return p.join(norms, ["field", "doc_id"]).select(
-        "field", "term", "doc_id", *keys, "idf", (F.col("tfidf") / F.col("dnorm")).alias("w")
+    return index.terms.select("field", "term", idf.alias("idf"))
+
+
+def tfidf_document_norms(index: TextIndex) -> DataFrame:
+    """L2 norm of each document's TF-IDF vector per field: field, doc_id, dnorm.
+
+    Needs every term of every document: one join of postings to term
+    statistics and one grouped sum of squares. The result has one row per
+    (field, document) and is joined only to per-pair dot products.
+    """
+    p = index.postings.select("field", "term", "doc_id", "tf").join(tfidf_idf(index), ["field", "term"])
+    return p.groupBy("field", "doc_id").agg(
+        F.sqrt(F.sum((F.col("tf") * F.col("idf")) ** 2)).alias("dnorm")
     )
 
 
-def tfidf_field_scores(qterms: DataFrame, index: TextIndex, weighted: DataFrame | None = None) -> DataFrame:
+def tfidf_field_scores(qterms: DataFrame, index: TextIndex) -> DataFrame:
     """Cosine between query and document TF-IDF vectors per field.
 
+    The document norm is per (field, document), so it divides the summed dot
+    product after aggregation: only postings of query terms are joined (to a
+    broadcast query side when its size allows), and the norms meet the much
+    smaller per-pair table. Query terms unknown to a field are ignored.
     Returns query_id, doc_id, field, score.
     """
-    w = weighted if weighted is not None else tfidf_weighted_index(index)
     keys = list(index.keys)
     qk = [k for k in keys if k in qterms.columns]
-    idf = w.select("field", "term", "idf").distinct()
-    q = qterms.select("query_id", "term", "qtf", *qk).join(idf, "term").withColumn(
+    q = qterms.select("query_id", "term", "qtf", *qk).join(tfidf_idf(index), "term").withColumn(
         "qw", F.col("qtf") * F.col("idf")
     )
     qnorm = q.groupBy("query_id", "field", *qk).agg(F.sqrt(F.sum(F.col("qw") * F.col("qw"))).alias("qnorm"))
+    # The query weight, normalised, times the term's idf: the document side then needs only tf.
     qn = q.join(qnorm, ["query_id", "field", *qk]).select(
-        "query_id", "field", "term", *qk, (F.col("qw") / F.col("qnorm")).alias("qwn")
+        "query_id", "field", "term", *qk, (F.col("qw") / F.col("qnorm") * F.col("idf")).alias("qwi")
+    )
+    post = index.postings.select("field", "term", "doc_id", "tf", *qk)
+    dots = post.join(_query_side(qn), ["field", "term", *qk]).groupBy("query_id", "doc_id", "field").agg(
+        F.sum(F.col("qwi") * F.col("tf")).alias("dot")
+    )
+    return dots.join(tfidf_document_norms(index), ["field", "doc_id"]).select(
+        "query_id", "doc_id", "field", (F.col("dot") / F.col("dnorm")).alias("score")
     )
-    joined = w.select("field", "term", "doc_id", "w", *qk).join(_query_side(qn), ["field", "term", *qk])
-    return joined.groupBy("query_id", "doc_id", "field").agg(F.sum(F.col("qwn") * F.col("w")).alias("score"))
 
 
 def pivot_fields(field_scores: DataFrame, fields: Sequence[str]) -> DataFrame:
