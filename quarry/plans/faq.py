@@ -109,28 +109,94 @@ def evaluate_faq_search(spark: SparkSession, data_dir: str, k: int = 5) -> DataF
     return persist_parquet(_hit_summary(per_query), f"{out}/summary")
 
 
+def _setting_score(setting: tuple, fields: tuple = FAQ_FIELDS) -> Column:
+    _, qb, ab, sb = setting
+    q, a, s = fields
+    return F.lit(float(qb)) * F.col(q) + F.lit(float(ab)) * F.col(a) + F.lit(float(sb)) * F.col(s)
+
+
+def _setting_thresholds(fields: DataFrame, docs: DataFrame, settings: list[tuple], k: int, score_cols: tuple) -> DataFrame:
+    """Per query, a lower bound on the k-th best rounded score of every setting.
+
+    The k best records of each single field form a small candidate set per
+    query; the k-th best score of a setting within any subset never exceeds
+    its k-th best over all records. A record scoring below the bound of every
+    setting cannot enter any top-k, so it is dropped before the settings are
+    multiplied out. The result is exact; only the work shrinks.
+    """
+    per_field = None
+    for f in score_cols:
+        top = top_k(fields.filter(F.col(f) > 0), ["query_id"], f, k, ["tie_no"]).select(
+            "query_id", "doc_id", *score_cols
+        )
+        per_field = top if per_field is None else per_field.unionByName(top)
+    cand = per_field.distinct()
+    scored = cand.select(
+        "query_id",
+        F.explode(F.array(*[
+            F.struct(F.lit(st[0]).alias("sid"), F.round(_setting_score(st, score_cols), 9).alias("s")) for st in settings
+        ])).alias("x"),
+    ).select("query_id", "x.sid", "x.s").filter(F.col("s") > 0)
+    kth = top_k(scored, ["query_id", "sid"], "s", k, []).groupBy("query_id", "sid").agg(
+        F.min("s").alias("bound"), F.count(F.lit(1)).alias("n")
+    )
+    # Fewer than k positive candidates give no bound beyond a positive score.
+    kth = kth.withColumn("bound", F.when(F.col("n") >= k, F.col("bound")).otherwise(F.lit(0.0)))
+    return kth.groupBy("query_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("sid", "bound"))).alias("bounds")
+    )
+
+
 def boost_settings_metrics(corpus: DataFrame, queries: DataFrame, settings: list[tuple], k: int = 5) -> DataFrame:
     """Hit rate and MRR of the boosted search for each (setting_id, question, answer, section boost).
 
-    Field scores are computed once per (query, record); the settings are a
-    literal array exploded next to them, and the top-k per (setting, query) is
-    cut on the map side before any shuffle. Settings where no query finds its
-    record still appear, with zeros.
+    Field scores are computed once per (query, record). Records that cannot
+    reach any setting's top-k are pruned with per-query bounds (see
+    :func:`_setting_thresholds`); only the rest are multiplied by the
+    settings, and the top-k per (setting, query) is cut on the map side before
+    any shuffle. Settings where no query finds its record still appear, with
+    zeros.
     """
     spark = corpus.sparkSession
+    out = new_run_dir(spark, "boost_settings")
     idx = _faq_index(corpus)
     qt = query_terms(queries, "query_id", "question")
     fields = pivot_fields(tfidf_field_scores(qt, idx), FAQ_FIELDS)
+    # The tie order (id, question, answer, record key) as one number: a
+    # distributed sort numbered in order, written once so every use agrees.
+    docs = persist_parquet(
+        corpus.select(F.col("rid").alias("doc_id"), "id", "question", "answer")
+        .orderBy("id", "question", "answer", "doc_id")
+        .select("doc_id", "id", F.monotonically_increasing_id().alias("tie_no")),
+        f"{out}/tie_order",
+    )
+    sfields = tuple(f"s_{f}" for f in FAQ_FIELDS)
+    # Field scores of every (query, record) pair feed four branches; they are
+    # written once instead of being recomputed per branch.
+    ranked_fields = persist_parquet(
+        fields.withColumnsRenamed({f: f"s_{f}" for f in FAQ_FIELDS}).join(docs.drop("id"), "doc_id"),
+        f"{out}/field_scores",
+    )
+    bounds = _setting_thresholds(ranked_fields, docs, settings, k, sfields)
+    bounded = ranked_fields.join(bounds, "query_id", "left")
+
+    def bound(sid: int) -> Column:
+        return F.coalesce(F.col("bounds")[F.lit(sid)], F.lit(0.0))
+
+    reach = None
+    for st in settings:
+        c = (F.round(_setting_score(st, sfields), 9) >= bound(st[0])) & (_setting_score(st, sfields) > 0)
+        reach = c if reach is None else reach | c
+    cand = bounded.filter(reach)
     grid = F.array(*[
-        F.struct(F.lit(i).alias("sid"), F.lit(float(q)).alias("qb"), F.lit(float(a)).alias("ab"), F.lit(float(s)).alias("sb"))
-        for i, q, a, s in settings
+        F.struct(F.lit(st[0]).alias("sid"), _setting_score(st, sfields).alias("score"), bound(st[0]).alias("b"))
+        for st in settings
     ])
-    scored = fields.select("*", F.explode(grid).alias("g")).select(
-        "query_id", "doc_id", F.col("g.sid").alias("sid"),
-        (F.col("g.qb") * F.col("question") + F.col("g.ab") * F.col("answer") + F.col("g.sb") * F.col("section")).alias("score"),
-    ).filter(F.col("score") > 0)
-    docs = corpus.select(F.col("rid").alias("doc_id"), "id", "question", "answer")
-    ranked = top_k(scored.join(docs, "doc_id"), ["sid", "query_id"], "score", k, ["id", "question", "answer", "doc_id"])
+    scored = cand.select("query_id", "doc_id", "tie_no", F.explode(grid).alias("g")).select(
+        "query_id", "doc_id", "tie_no", F.col("g.sid").alias("sid"), F.col("g.score").alias("score"),
+        F.col("g.b").alias("b"),
+    ).filter((F.col("score") > 0) & (F.round("score", 9) >= F.col("b")))
+    ranked = top_k(scored, ["sid", "query_id"], "score", k, ["tie_no"]).join(docs.select("doc_id", "id"), "doc_id")
     rel = ranked.join(queries.select("query_id", "document"), "query_id").filter(F.col("id") == F.col("document"))
     first = rel.groupBy("sid", "query_id").agg(F.min("rank").alias("first_rank"))
     n_q = queries.count()
