@@ -578,3 +578,97 @@ post AS (SELECT doc_id, term, count(*) AS tf FROM (SELECT doc_id, unnest(toks) A
 SELECT term, count(*) AS df, sum(tf)::BIGINT AS cf, any_value(stats.n_docs) AS n_docs, any_value(stats.avg_len) AS avg_len
 FROM post CROSS JOIN stats GROUP BY term
 """
+
+# Question (first line), answer (the rest) and section (source) token lists per document.
+_FIELD_TOKENS_CTES = r"""
+ft AS (
+  SELECT doc_id, lang,
+    coalesce(regexp_extract_all(lower(CASE WHEN strpos(text, chr(10)) > 0 THEN substr(text, 1, strpos(text, chr(10)) - 1)
+      ELSE text END), '[\pL\pN_]{2,}'), []) AS q_toks,
+    coalesce(regexp_extract_all(lower(CASE WHEN strpos(text, chr(10)) > 0 THEN substr(text, strpos(text, chr(10)) + 1)
+      ELSE '' END), '[\pL\pN_]{2,}'), []) AS a_toks,
+    coalesce(regexp_extract_all(lower(source), '[\pL\pN_]{2,}'), []) AS s_toks
+  FROM documents
+),
+fl AS (
+  SELECT doc_id, lang, 'question' AS field, q_toks AS toks FROM ft
+  UNION ALL SELECT doc_id, lang, 'answer', a_toks FROM ft
+  UNION ALL SELECT doc_id, lang, 'section', s_toks FROM ft
+),
+fstats AS (SELECT field, count(*) AS n, avg(len(toks)) AS avgdl FROM fl GROUP BY field),
+fpost AS (SELECT doc_id, field, term, count(*) AS tf FROM (SELECT doc_id, field, unnest(toks) AS term FROM fl) GROUP BY ALL),
+fdf AS (SELECT field, term, count(*) AS df FROM fpost GROUP BY ALL),
+qt AS (SELECT DISTINCT query_id, term FROM (
+  SELECT item_id AS query_id, unnest(regexp_extract_all(lower(text), '[\pL\pN_]{2,}')) AS term FROM benchmark)),
+fbm AS (
+  SELECT qt.query_id, fpost.doc_id, fpost.field, sum(ln(1 + (fstats.n - fdf.df + 0.5) / (fdf.df + 0.5)) * fpost.tf * 2.2
+    / (fpost.tf + 1.2 * (0.25 + 0.75 * len(fl.toks) / fstats.avgdl))) AS score
+  FROM qt JOIN fpost USING (term) JOIN fdf USING (field, term) JOIN fl USING (doc_id, field) JOIN fstats USING (field)
+  GROUP BY qt.query_id, fpost.doc_id, fpost.field
+)"""
+
+
+def _top_sql(scores: str, k: int) -> str:
+    return f"""
+SELECT query_id, doc_id, CAST(rank AS INTEGER) AS rank, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY round(score, 9) DESC, doc_id) AS rank FROM {scores}
+  WHERE score > 0) WHERE rank <= {k}
+"""
+
+
+BEST_FIELD_SEARCH_SQL = "WITH " + _FIELD_TOKENS_CTES + r""",
+s AS (SELECT query_id, doc_id, max(CASE field WHEN 'question' THEN 3 * score ELSE score END) AS score
+  FROM fbm JOIN documents d USING (doc_id) WHERE d.lang = 'en' GROUP BY ALL)""" + _top_sql("s", 5)
+
+MOST_FIELDS_SEARCH_SQL = "WITH " + _FIELD_TOKENS_CTES + r""",
+s AS (SELECT query_id, doc_id, sum(CASE field WHEN 'question' THEN 3 * score ELSE score END) AS score
+  FROM fbm GROUP BY ALL)""" + _top_sql("s", 5)
+
+CROSS_FIELDS_SEARCH_SQL = "WITH " + _FIELD_TOKENS_CTES + r""",
+blend AS (SELECT doc_id, list_concat(list_concat(q_toks, a_toks), s_toks) AS toks FROM ft),
+bstats AS (SELECT count(*) AS n, avg(len(toks)) AS avgdl FROM blend),
+bpost AS (SELECT doc_id, term, count(*) AS tf FROM (SELECT doc_id, unnest(toks) AS term FROM blend) GROUP BY ALL),
+bdf AS (SELECT term, count(*) AS df FROM bpost GROUP BY term),
+s AS (
+  SELECT qt.query_id, bpost.doc_id, sum(ln(1 + (bstats.n - bdf.df + 0.5) / (bdf.df + 0.5)) * bpost.tf * 2.2
+    / (bpost.tf + 1.2 * (0.25 + 0.75 * len(blend.toks) / bstats.avgdl))) AS score
+  FROM qt JOIN bpost USING (term) JOIN bdf USING (term) JOIN blend USING (doc_id) CROSS JOIN bstats
+  GROUP BY qt.query_id, bpost.doc_id
+)""" + _top_sql("s", 5)
+
+PHRASE_SEARCH_SQL = "WITH " + _BM25_CTES + r""",
+qp AS (SELECT item_id AS query_id, regexp_extract_all(lower(text), '[\pL\pN_]{2,}') AS qtoks FROM benchmark),
+m AS (
+  SELECT bm.query_id, bm.doc_id, bm.score FROM bm JOIN qp USING (query_id) JOIN dt USING (doc_id)
+  WHERE len(qp.qtoks) > 0
+    AND contains(' ' || array_to_string(dt.toks, ' ') || ' ', ' ' || array_to_string(qp.qtoks, ' ') || ' ')
+)
+SELECT query_id, doc_id, CAST(rank AS INTEGER) AS rank, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY round(score, 9) DESC, doc_id) AS rank FROM m)
+WHERE rank <= 10
+"""
+
+MULTI_QUERY_RETRIEVAL_SQL = r"""
+WITH dt AS (SELECT doc_id, coalesce(regexp_extract_all(lower(text), '[\pL\pN_]{2,}'), []) AS toks FROM documents),
+stats AS (SELECT count(*) AS n, avg(len(toks)) AS avgdl FROM dt),
+post AS (SELECT doc_id, term, count(*) AS tf FROM (SELECT doc_id, unnest(toks) AS term FROM dt) GROUP BY ALL),
+dfs AS (SELECT term, count(*) AS df FROM post GROUP BY term),
+toks AS (SELECT query_id, unnest(t) AS term, generate_subscripts(t, 1) AS pos FROM (
+  SELECT item_id AS query_id, regexp_extract_all(lower(text), '[\pL\pN_]{2,}') AS t FROM benchmark)),
+firsts AS (SELECT query_id, term, min(pos) AS p FROM toks GROUP BY ALL),
+kw AS (SELECT query_id, term, CAST(row_number() OVER (PARTITION BY query_id ORDER BY p) AS INTEGER) AS keyword_no
+  FROM firsts QUALIFY keyword_no <= 3),
+hits AS (
+  SELECT term, doc_id, row_number() OVER (PARTITION BY term ORDER BY round(score, 9) DESC, doc_id) AS hit_rank FROM (
+    SELECT post.term, post.doc_id, ln(1 + (stats.n - dfs.df + 0.5) / (dfs.df + 0.5)) * post.tf * 2.2
+      / (post.tf + 1.2 * (0.25 + 0.75 * len(dt.toks) / stats.avgdl)) AS score
+    FROM (SELECT DISTINCT term FROM kw) t JOIN post USING (term) JOIN dfs USING (term) JOIN dt USING (doc_id) CROSS JOIN stats)
+  QUALIFY hit_rank <= 5
+),
+pooled AS (
+  SELECT kw.query_id, hits.doc_id, kw.keyword_no, CAST(hits.hit_rank AS INTEGER) AS hit_rank FROM kw JOIN hits USING (term)
+  QUALIFY row_number() OVER (PARTITION BY kw.query_id, hits.doc_id ORDER BY kw.keyword_no, hits.hit_rank) = 1
+)
+SELECT query_id, CAST(row_number() OVER (PARTITION BY query_id ORDER BY keyword_no, hit_rank) AS INTEGER) AS position,
+  doc_id, keyword_no, hit_rank FROM pooled
+"""

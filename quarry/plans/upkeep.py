@@ -85,5 +85,17 @@ def build_text_index(spark: SparkSession, data_dir: str, root: str | None = None
     """
     root = root or new_run_dir(spark, "text_index")
     postings = postings_table(index_documents(load_documents(spark, data_dir)))
-    path = write_version(postings.repartition("term"), root)
+    path = write_version(postings, root)
     return spark.read.parquet(path)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statement over the tables as views, stating what the index build returns.
+
+BUILD_TEXT_INDEX_SQL = r"""
+WITH dt AS (SELECT doc_id, regexp_extract_all(lower(text), '[\pL\pN_]{2,}') AS toks FROM documents WHERE length(text) > 0),
+p AS (SELECT doc_id, len(toks) AS doc_len, unnest(toks) AS term, generate_subscripts(toks, 1) - 1 AS pos FROM dt)
+SELECT term, doc_id, CAST(count(*) AS INTEGER) AS tf, CAST(min(pos) AS INTEGER) AS first_pos,
+  CAST(any_value(doc_len) AS INTEGER) AS doc_len
+FROM p GROUP BY term, doc_id
+"""

@@ -29,3 +29,19 @@ CASES = [
 def test_matches_sql(spark, data_root, job, sql, folder, same_rows):
     data_dir = f"{data_root}/{folder}"
     same_rows(job(spark, data_dir), sql, data_dir)
+
+
+FIELD_CASES = [
+    (cs.best_field_search, cs.BEST_FIELD_SEARCH_SQL),
+    (cs.most_fields_search, cs.MOST_FIELDS_SEARCH_SQL),
+    (cs.cross_fields_search, cs.CROSS_FIELDS_SEARCH_SQL),
+    (cs.phrase_search, cs.PHRASE_SEARCH_SQL),
+    (cs.multi_query_retrieval, cs.MULTI_QUERY_RETRIEVAL_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", FIELD_CASES, ids=[c[0].__name__ for c in FIELD_CASES])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_field_and_phrase_searches_match_sql(spark, data_root, job, sql, folder, same_rows):
+    data_dir = f"{data_root}/{folder}"
+    same_rows(job(spark, data_dir), sql, data_dir)
