@@ -293,3 +293,41 @@ def background_judge_sample(spark: SparkSession, data_dir: str, fraction: float
 
     run_to_end(sample, f"{root}/verdicts", f"{root}/checkpoint", mode="append", writer=write)
     return spark.read.parquet(f"{root}/verdicts").drop("batch")
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the tables as views: the batch results each stream
+# must end with once the whole table has arrived.
+
+LIVE_USAGE_BUCKETS_SQL = """
+WITH c AS (SELECT DISTINCT id, timestamp, total_tokens, response_time, cost FROM llm_calls)
+SELECT to_timestamp(floor(epoch(timestamp) / 300) * 300) AS bucket_start, count(*) AS n_calls,
+  CAST(sum(total_tokens) AS BIGINT) AS sum_tokens, avg(response_time) AS avg_response_time,
+  coalesce(sum(cost) FILTER (WHERE cost > 0), 0.0) AS cost
+FROM c GROUP BY 1
+"""
+
+ATTACH_LATE_FEEDBACK_SQL = """
+WITH c AS (SELECT DISTINCT id, timestamp FROM llm_calls),
+f AS (SELECT DISTINCT id, conversation_id, score, timestamp FROM call_feedback WHERE source = 'user')
+SELECT c.id, c.timestamp, f.id AS feedback_id, f.score, f.timestamp AS feedback_time
+FROM c LEFT JOIN f ON f.conversation_id = c.id AND f.timestamp >= c.timestamp
+  AND f.timestamp <= c.timestamp + INTERVAL 24 HOUR
+"""
+
+THUMBS_DOWN_ALERTS_SQL = """
+WITH f AS (SELECT DISTINCT id, timestamp FROM call_feedback WHERE source = 'user' AND score = -1),
+w AS (
+  SELECT to_timestamp(floor(epoch(timestamp) / 300) * 300 - k * 300) AS window_start FROM f, range(0, 12) r(k)
+)
+SELECT window_start, window_start + INTERVAL 1 HOUR AS window_end, count(*) AS n_down FROM w
+GROUP BY window_start HAVING count(*) >= 5
+"""
+
+APPEND_CALL_LOG_SQL = """
+SELECT DISTINCT id, question, answer, course, model, prompt_tokens, completion_tokens, total_tokens, response_time, cost,
+  timestamp, CAST(timestamp AS DATE) AS day
+FROM llm_calls
+WHERE id IS NOT NULL AND question IS NOT NULL AND answer IS NOT NULL AND model IS NOT NULL AND course IS NOT NULL
+  AND coalesce(prompt_tokens, 0) >= 0 AND coalesce(completion_tokens, 0) >= 0 AND coalesce(total_tokens, 0) >= 0
+"""
