@@ -142,8 +142,16 @@ def _setting_thresholds(fields: DataFrame, docs: DataFrame, settings: list[tuple
     )
     # Fewer than k positive candidates give no bound beyond a positive score.
     kth = kth.withColumn("bound", F.when(F.col("n") >= k, F.col("bound")).otherwise(F.lit(0.0)))
-    return kth.groupBy("query_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("sid", "bound"))).alias("bounds")
+    # One array per query indexed by setting position, so each row reads its
+    # bounds by position instead of searching a map.
+    per_query = kth.groupBy("query_id").agg(F.collect_list(F.struct("sid", "bound")).alias("b"))
+    positions = F.array(*[F.lit(st[0]) for st in settings])
+    return per_query.select(
+        "query_id",
+        F.transform(
+            positions,
+            lambda sid: F.coalesce(F.filter("b", lambda x: x["sid"] == sid)[0]["bound"], F.lit(0.0)),
+        ).alias("bounds"),
     )
 
 
@@ -180,22 +188,26 @@ def boost_settings_metrics(corpus: DataFrame, queries: DataFrame, settings: list
     bounds = _setting_thresholds(ranked_fields, docs, settings, k, sfields)
     bounded = ranked_fields.join(bounds, "query_id", "left")
 
-    def bound(sid: int) -> Column:
-        return F.coalesce(F.col("bounds")[F.lit(sid)], F.lit(0.0))
+    def bound(pos: int) -> Column:
+        return F.coalesce(F.col("bounds")[pos], F.lit(0.0))
 
+    # A score rounds to at least a (rounded) bound only if it is within 1e-9
+    # below it; comparing with that slack keeps every record that could rank
+    # without rounding each of the 36 scores of every pair.
     reach = None
-    for st in settings:
-        c = (F.round(_setting_score(st, sfields), 9) >= bound(st[0])) & (_setting_score(st, sfields) > 0)
+    for pos, st in enumerate(settings):
+        sc = _setting_score(st, sfields)
+        c = (sc >= bound(pos) - F.lit(1e-9)) & (sc > 0)
         reach = c if reach is None else reach | c
     cand = bounded.filter(reach)
     grid = F.array(*[
-        F.struct(F.lit(st[0]).alias("sid"), _setting_score(st, sfields).alias("score"), bound(st[0]).alias("b"))
-        for st in settings
+        F.struct(F.lit(st[0]).alias("sid"), _setting_score(st, sfields).alias("score"), bound(pos).alias("b"))
+        for pos, st in enumerate(settings)
     ])
     scored = cand.select("query_id", "doc_id", "tie_no", F.explode(grid).alias("g")).select(
         "query_id", "doc_id", "tie_no", F.col("g.sid").alias("sid"), F.col("g.score").alias("score"),
         F.col("g.b").alias("b"),
-    ).filter((F.col("score") > 0) & (F.round("score", 9) >= F.col("b")))
+    ).filter((F.col("score") > 0) & (F.col("score") >= F.col("b") - F.lit(1e-9)))
     ranked = top_k(scored, ["sid", "query_id"], "score", k, ["tie_no"]).join(docs.select("doc_id", "id"), "doc_id")
     rel = ranked.join(queries.select("query_id", "document"), "query_id").filter(F.col("id") == F.col("document"))
     first = rel.groupBy("sid", "query_id").agg(F.min("rank").alias("first_rank"))
