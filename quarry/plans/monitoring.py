@@ -251,6 +251,21 @@ def response_time_distribution(spark: SparkSession, data_dir: str, width: float
     )
 
 
+def daily_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day and model as stored: calls, median, 95th and 99th percentile of response time.
+
+    Exact percentiles with linear interpolation, one grouped aggregate (one
+    shuffle on day and model), so latency regressions show per model and day.
+    """
+    c = calls(spark, data_dir).select(F.to_date("timestamp").alias("day"), "model", "response_time")
+    return c.groupBy("day", "model").agg(
+        F.count(F.lit(1)).alias("n_calls"),
+        F.percentile("response_time", F.lit(0.5)).alias("p50"),
+        F.percentile("response_time", F.lit(0.95)).alias("p95"),
+        F.percentile("response_time", F.lit(0.99)).alias("p99"),
+    )
+
+
 # ---------------------------------------------------------------- validation
 
 
@@ -457,3 +472,10 @@ FROM t LEFT JOIN price_list p ON t.model = p.model
 INCREMENTAL_LOAD_CURSOR_SQL = """
 SELECT DISTINCT id, timestamp, model, cost FROM llm_calls WHERE timestamp > TIMESTAMPTZ '2025-03-17 00:00:00+00'
 """
+
+DAILY_LATENCY_PERCENTILES_SQL = """
+WITH c AS (SELECT DISTINCT id, timestamp, model, response_time FROM llm_calls)
+SELECT CAST(timestamp AS DATE) AS day, model, count(*) AS n_calls, quantile_cont(response_time, 0.5) AS p50,
+  quantile_cont(response_time, 0.95) AS p95, quantile_cont(response_time, 0.99) AS p99
+FROM c GROUP BY 1, 2
+"""

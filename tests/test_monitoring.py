@@ -19,6 +19,7 @@ CASES = [
     (m.validate_feedback, m.VALIDATE_FEEDBACK_SQL),
     (m.token_accounting, m.TOKEN_ACCOUNTING_SQL),
     (m.incremental_load, m.INCREMENTAL_LOAD_CURSOR_SQL),
+    (m.daily_latency_percentiles, m.DAILY_LATENCY_PERCENTILES_SQL),
 ]
 
 
