@@ -672,3 +672,35 @@ pooled AS (
 SELECT query_id, CAST(row_number() OVER (PARTITION BY query_id ORDER BY keyword_no, hit_rank) AS INTEGER) AS position,
   doc_id, keyword_no, hit_rank FROM pooled
 """
+
+PHRASE_PREFIX_SEARCH_SQL = "WITH " + _BM25_CTES + r""",
+q AS (SELECT item_id AS query_id, regexp_extract_all(lower(text), '[\pL\pN_]{2,}') AS t FROM benchmark),
+q4 AS (SELECT query_id, list_slice(t, 1, 3) AS base, substring(t[4], 1, 3) AS prefix FROM q WHERE len(t) >= 4),
+vocab AS (SELECT DISTINCT term FROM post),
+ex AS (
+  SELECT prefix, term AS expansion FROM (
+    SELECT p.prefix, v.term, row_number() OVER (PARTITION BY p.prefix ORDER BY v.term) AS r
+    FROM (SELECT DISTINCT prefix FROM q4) p JOIN vocab v ON starts_with(v.term, p.prefix))
+  WHERE r <= 50
+),
+cand AS (SELECT q4.query_id, q4.base, ex.expansion, list_append(q4.base, ex.expansion) AS phrase FROM q4 JOIN ex USING (prefix)),
+m AS (
+  SELECT cand.query_id, cand.phrase, dt.doc_id FROM cand JOIN post ON post.term = cand.base[1] JOIN dt USING (doc_id)
+  WHERE contains(' ' || array_to_string(dt.toks, ' ') || ' ', ' ' || array_to_string(cand.phrase, ' ') || ' ')
+),
+contrib AS (
+  SELECT post.doc_id, post.term, ln(1 + (stats.n - dfs.df + 0.5) / (dfs.df + 0.5)) * post.tf * 2.2
+    / (post.tf + 1.2 * (0.25 + 0.75 * len(dt.toks) / stats.avgdl)) AS c
+  FROM post JOIN dfs USING (term) JOIN dt USING (doc_id) CROSS JOIN stats
+),
+ms AS (
+  SELECT m.query_id, m.doc_id, m.phrase, sum(contrib.c) AS score
+  FROM (SELECT query_id, doc_id, phrase, unnest(list_distinct(phrase)) AS term FROM m) m
+  JOIN contrib ON contrib.doc_id = m.doc_id AND contrib.term = m.term
+  GROUP BY m.query_id, m.doc_id, m.phrase
+),
+best AS (SELECT query_id, doc_id, max(score) AS score FROM ms GROUP BY ALL)
+SELECT query_id, doc_id, CAST(rank AS INTEGER) AS rank, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY round(score, 9) DESC, doc_id) AS rank FROM best)
+WHERE rank <= 10
+"""

@@ -37,6 +37,7 @@ FIELD_CASES = [
     (cs.cross_fields_search, cs.CROSS_FIELDS_SEARCH_SQL),
     (cs.phrase_search, cs.PHRASE_SEARCH_SQL),
     (cs.multi_query_retrieval, cs.MULTI_QUERY_RETRIEVAL_SQL),
+    (cs.phrase_prefix_search, cs.PHRASE_PREFIX_SEARCH_SQL),
 ]
 
 
