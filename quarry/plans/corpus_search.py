@@ -43,7 +43,7 @@ from quarry.operators.textindex import (
     text_fields,
     token_fields,
 )
-from quarry.session import read_table, spread
+from quarry.session import new_run_dir, persist_parquet, read_table, spread
 
 FIELD_BOOSTS = {"question": 3.0, "answer": 1.0, "section": 0.5}
 
@@ -320,8 +320,11 @@ def compare_retrievers(spark: SparkSession, data_dir: str, k: int = 5) -> DataFr
     """Hit rate and MRR of BM25, TF-IDF and their fusion on the same queries and qrels."""
     docs = load_documents(spark, data_dir)
     queries = load_queries(spark, data_dir)
-    bm = bm25_run(docs, queries, 20)
-    tf = tfidf_run(docs, queries, 20)
+    # Each run feeds both its own evaluation and the fusion; written once
+    # (at most 20 rows per query) instead of being scored twice.
+    out = new_run_dir(spark, "compare_retrievers")
+    bm = persist_parquet(bm25_run(docs, queries, 20), f"{out}/bm25")
+    tf = persist_parquet(tfidf_run(docs, queries, 20), f"{out}/tfidf")
     fused = rrf([bm, tf], k=60.0, base=1, top=k)
     runs = (
         bm.filter(F.col("rank") <= k).withColumn("system", F.lit("bm25"))
