@@ -27,6 +27,19 @@ def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
+@pytest.fixture(scope="session")
+def tables(data_root):
+    """Path of a table folder below the data root; the test is skipped when it is absent."""
+
+    def path(name: str) -> str:
+        p = f"{data_root}/{name}"
+        if not os.path.isdir(p):
+            pytest.skip(f"no table folder {name}")
+        return p
+
+    return path
+
+
 @pytest.fixture(scope="session")
 def sf_dir(data_root) -> str:
     return f"{data_root}/sf0.01"
