@@ -28,3 +28,14 @@ CASES = [
 def test_matches_sql(spark, tables, job, sql, folder, same_rows):
     data_dir = tables(folder)
     same_rows(job(spark, data_dir), sql, data_dir)
+
+
+def test_seeded_sample_depends_only_on_ids_and_seed(spark, sf_dir):
+    first = sorted(r["id"] for r in m.seeded_sample(spark, sf_dir, n=50, seed=3).collect())
+    again = sorted(r["id"] for r in m.seeded_sample(spark, sf_dir, n=50, seed=3).collect())
+    other = sorted(r["id"] for r in m.seeded_sample(spark, sf_dir, n=50, seed=4).collect())
+    assert first == again
+    assert len(first) == len(set(first)) == 50
+    assert first != other
+    n_calls = spark.read.parquet(f"{sf_dir}/llm_calls.parquet").select("id").distinct().count()
+    assert m.seeded_sample(spark, sf_dir, n=n_calls + 10).count() == n_calls
