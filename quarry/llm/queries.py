@@ -16,6 +16,7 @@ from quarry.llm.mixing import mix_sources
 from quarry.llm.neighbours import nearest_neighbours
 from quarry.llm.quality import score_quality
 from quarry.llm.simhash import near_duplicates
+from quarry.llm.suffix_dedup import remove_repeats
 from quarry.llm.text import crc_fold
 from quarry.llm.url_filter import judge_urls
 from quarry.session import read_table
@@ -72,3 +73,10 @@ def score_document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = crc_fold(F.col("doc_id"), 5) == 0
     labels = read_table(spark, data_dir, "labels").where(~held_out).select("doc_id", "quality")
     return score_quality(docs, labels).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the 200-byte strings that occur more than once."""
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return remove_repeats(read_table(spark, data_dir, "documents"), length=200).select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
