@@ -325,9 +325,9 @@ def judged_contexts(found: DataFrame, length: int) -> DataFrame:
         return pa.RecordBatch.from_arrays(
             [table.column(1).filter(pa.array(hit)), pa.array(-low[hit]), pa.array(high[hit])], names=["context", "low", "high"])
 
-    merged = found.where("kind = 0").groupBy("gram", "context").agg(
+    merged = found.where("kind = 0").select("gram", "context", "before", "around", "n").repartition("gram").groupBy("gram", "context").agg(
         F.first("before").alias("before"), F.first("around").alias("around"), F.sum("n").alias("n"))
-    return merged.repartition("gram").sortWithinPartitions("gram").mapInArrow(judge, "context long, low long, high long")
+    return merged.sortWithinPartitions("gram").mapInArrow(judge, "context long, low long, high long")
 
 
 def remove_repeats(docs: DataFrame, length: int = 200, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
