@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.bpe import decode, default_rank_file, encode, read_vocabulary
+from quarry.llm.bpe import decode, default_rank_file, encode, read_ranks
 from quarry.llm.exact_dedup import exact_duplicates
 from quarry.llm.language import UNKNOWN, fit_language_model, identify_language
 from quarry.llm.mixing import mix_sources
@@ -63,8 +63,8 @@ def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def encoded(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of every document, with digests of the ids and of the text they decode to."""
-    vocabulary = read_vocabulary(spark, default_rank_file())
-    return decode(encode(docs, vocabulary), vocabulary).select(
+    ranks = read_ranks(spark, default_rank_file())
+    return decode(encode(docs, ranks), ranks).select(
         "doc_id", "n_tokens", "ids", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 

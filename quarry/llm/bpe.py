@@ -1,24 +1,22 @@
 """Byte-level byte-pair encoding and decoding.
 
 A text is cut into pieces by the tokenizer's split pattern. Each distinct piece
-of a batch of texts is encoded once: Spark's higher-order functions start with
-its bytes and fold in the neighbours that merge at the lowest rank until none
-is left. The rank map travels with each batch as one array, so encoding needs
-neither a join nor a shuffle.
+is encoded once per task: starting with its bytes, the neighbours that merge at
+the lowest rank are folded together until none is left. Decoding joins the
+tokens' bytes.
 """
 
 from __future__ import annotations
 
 import base64
 import os
-from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.text import decoded
@@ -26,59 +24,14 @@ from quarry.llm.text import decoded
 #: The split pattern that belongs to the rank files.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: A merge is at one of two places of the rank map: its key modulo one of these primes.
-PLACES = (400_009, 300_007)
+#: Encoded pieces that a task remembers; when there are more, it starts anew.
+REMEMBERED = 500_000
 
-ID_BITS = 17
 
-#: Stands for "no merge" among ranks.
-NO_MERGE = 1 << 30
-
-#: A batch of texts ends at this many distinct pieces, or pieces in all.
-BATCH_DISTINCT, BATCH_PIECES = 100_000, 2_000_000
-
-
-@dataclass
-class Vocabulary:
-    """Ids by token, which are also the merge ranks, and the rank map as ``rank_map`` lays it out."""
-
-    ranks: dict[bytes, int]
-    merges: np.ndarray
-
-
-def rank_map(ranks: dict[bytes, int]) -> np.ndarray:
-    """All merges in one array, each as left id, right id and merged id + 1 in one number.
-
-    Two neighbours merge if their bytes together are a token, so every cut of
-    every token counts. An entry that finds its place taken moves the other one
-    on to its second place.
-    """
-    table = [0] * max(PLACES)
-    for token, rank in ranks.items():
-        for cut in range(1, len(token)):
-            left, right = ranks.get(token[:cut]), ranks.get(token[cut:])
-            if left is None or right is None:
-                continue
-            entry = ((left << ID_BITS) + right << ID_BITS) + rank + 1
-            at, moves = (entry >> ID_BITS) % PLACES[0], 0
-            while True:
-                table[at], entry = entry, table[at]
-                if not entry:
-                    break
-                first, second = ((entry >> ID_BITS) % p for p in PLACES)
-                at, moves = second if at == first else first, moves + 1
-                if moves > 10_000:
-                    raise ValueError("the rank map is too small for this vocabulary")
-    return np.array(table, np.int64)
-
-
-def read_vocabulary(spark: SparkSession, path: str) -> Vocabulary:
-    """Read a rank file: per line a token in base64 and its rank. Vocabularies hold up to 131,071 tokens."""
+def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
+    """Read a rank file: per line a token in base64 and its rank, which is also its id."""
     lines = (r["value"].split() for r in spark.read.text(path).where("trim(value) <> ''").collect())
-    ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    if max(ranks.values()) >= (1 << ID_BITS) - 1:
-        raise ValueError("the vocabulary has too many tokens")
-    return Vocabulary(ranks, rank_map(ranks))
+    return {base64.b64decode(token): int(rank) for token, rank in lines}
 
 
 def default_rank_file() -> str:
@@ -86,122 +39,79 @@ def default_rank_file() -> str:
     return "file://" + os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
 
 
-def merge_rank(left: Column, right: Column, merges: Column) -> Column:
-    """Rank, which is the merged id, of two neighbours; ``NO_MERGE`` if they do not merge."""
-    key = F.shiftleft(left.cast("long"), ID_BITS) + right
-    rank = F.lit(NO_MERGE)
-    for places in PLACES:
-        entry = F.get(merges, (key % places).cast("int"))
-        rank = F.when(F.shiftright(entry, ID_BITS) == key, entry.bitwiseAND((1 << ID_BITS) - 1).cast("int") - 1).otherwise(rank)
-    return rank
-
+def merged(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """The token ids of one piece.
 
-def merged(piece: Column, merges: Column) -> Column:
-    """Fold a piece, given as the ids of its bytes, into its tokens.
-
-    The state keeps the rank of each part with the next. A step replaces the
-    first pair of lowest rank and ranks the new part with its two neighbours.
+    A heap holds the mergeable neighbours by rank, then place. Entries whose
+    parts have merged with others meanwhile are skipped, so a piece of n bytes
+    takes about n log n steps however long it is.
     """
-    ranks = F.zip_with(piece, F.slice(piece, F.lit(2), F.size(piece)), lambda a, b: F.when(
-        b.isNotNull(), merge_rank(a, b, merges)).otherwise(NO_MERGE))
-    none = F.array().cast("array<int>")
-
-    def step(state: Column, _: Column) -> Column:
-        parts, ranks = state["parts"], state["ranks"]
-
-        def merge_at(i: Column) -> Column:
-            new = F.get(ranks, i - 1)
-            before = F.when(i > 1, F.array(merge_rank(F.get(parts, i - 2), new, merges))).otherwise(none)
-            after = F.when(i + 1 < F.size(parts), merge_rank(new, F.get(parts, i + 1), merges)).otherwise(NO_MERGE)
-            return F.struct(
-                F.concat(F.slice(parts, F.lit(1), i - 1), F.array(new), F.slice(parts, i + 2, F.size(parts))).alias("parts"),
-                F.concat(F.slice(ranks, F.lit(1), F.greatest(i - 2, F.lit(0))), before, F.array(after),
-                         F.slice(ranks, i + 2, F.size(ranks))).alias("ranks"))
-
-        first = F.array_position(ranks, F.array_min(ranks)).cast("int")
-        return F.when(F.array_min(ranks) < NO_MERGE, F.get(F.transform(F.array(first), merge_at), 0)).otherwise(state)
-
-    start = F.struct(piece.alias("parts"), ranks.alias("ranks"))
-    return F.aggregate(F.slice(piece, F.lit(2), F.size(piece)), start, step, lambda state: state["parts"])
-
-
-def encode(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    if piece in ranks:
+        return [ranks[piece]]
+    n = len(piece)
+    end = list(range(1, n + 1))
+    before = list(range(-1, n))
+    heap = [(ranks[pair], i, i + 2) for i in range(n - 1) if (pair := piece[i:i + 2]) in ranks]
+    heapify(heap)
+    while heap:
+        _, start, stop = heappop(heap)
+        middle = end[start]
+        if not middle or middle >= n or end[middle] != stop:
+            continue
+        end[start], end[middle], before[stop] = stop, 0, start
+        left = before[start]
+        if left >= 0 and (pair := piece[left:stop]) in ranks:
+            heappush(heap, (ranks[pair], left, stop))
+        if stop < n and (pair := piece[start:end[stop]]) in ranks:
+            heappush(heap, (ranks[pair], start, end[stop]))
+    ids, start = [], 0
+    while start < n:
+        ids.append(ranks[piece[start:end[start]]])
+        start = end[start]
+    return ids
+
+
+class Pieces(dict):
+    """Ids of pieces as little-endian unsigned 32-bit numbers; a new piece is encoded when it is looked up."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        super().__init__()
+        self.ranks = ranks
+
+    def __missing__(self, piece: str) -> bytes:
+        if len(self) >= REMEMBERED:
+            self.clear()
+        self[piece] = ids = np.array(merged(piece.encode(), self.ranks), "<u4").tobytes()
+        return ids
+
+
+def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, n_tokens, ids`` of every whole text, one row per document.
 
     ``ids`` is binary: the token ids as little-endian unsigned 32-bit numbers.
     Control strings of chat templates are ordinary text. Null texts are empty
     and have no tokens. Repeated rows stay, and other columns are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((vocabulary.ranks, vocabulary.merges))
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
-    id_type = rows.schema["doc_id"].dataType
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ranks, split = shared.value[0], regex.compile(SPLIT).findall
-        merges = pa.array(shared.value[1])
-        single = [ranks[bytes([b])] for b in range(256)]
-
-        def start():
-            number = defaultdict()
-            number.default_factory = number.__len__
-            return [], [], [], number
-
-        def packed():
-            pieces = []
-            for piece in number:
-                raw = piece.encode()
-                whole = ranks.get(raw)
-                pieces.append([single[b] for b in raw] if whole is None else [whole])
-            columns = [pa.concat_arrays(ids), pa.array(np.array(counts, np.int32)), pa.array(np.concatenate(order)), pa.array(pieces, pa.list_(pa.int32())), merges]
-            return pa.RecordBatch.from_arrays(
-                [pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), c) for c in columns],
-                names=["ids", "counts", "order", "pieces", "merges"])
-
-        ids, counts, order, number = start()
-        held = 0
-        for batch in batches:
-            for k, text in enumerate(decoded(batch.column(1))):
-                found = split(text)
-                ids.append(batch.column(0).slice(k, 1))
-                counts.append(len(found))
-                order.append(np.fromiter(map(number.__getitem__, found), np.int32, len(found)))
-                held += len(found)
-                if len(number) >= BATCH_DISTINCT or held >= BATCH_PIECES:
-                    yield packed()
-                    ids, counts, order, number = start()
-                    held = 0
-        if ids:
-            yield packed()
-
-    def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    types = rows.select("doc_id", F.lit(0).cast("long").alias("n_tokens"), F.col("text").alias("ids")).schema
+
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids_of, split = Pieces(shared.value).__getitem__, regex.compile(SPLIT).findall
         for batch in batches:
-            for row in range(batch.num_rows):
-                ids, counts, order, tokens = (batch.column(c).slice(row, 1).flatten() for c in range(4))
-                bounds = tokens.offsets.to_numpy()
-                values, order = tokens.values.to_numpy(), order.to_numpy()
-                length = np.diff(bounds)[order]
-                ends = np.cumsum(length, dtype=np.int64)
-                at = np.arange(ends[-1] if len(ends) else 0) + np.repeat(bounds[:-1][order] - (ends - length), length)
-                stream = values[at].astype("<u4")
-                last = np.r_[0, ends][np.cumsum(counts.to_numpy())]
-                sizes = np.diff(np.r_[0, last])
-                raw = pa.Array.from_buffers(pa.large_binary(), len(last), [None, pa.py_buffer(np.r_[0, 4 * last].astype(np.int64)), pa.py_buffer(stream)])
-                yield pa.RecordBatch.from_arrays([ids, pa.array(sizes.astype(np.int64)), raw.cast(pa.binary())], names=["doc_id", "n_tokens", "ids"])
-
-    list_of = f"array<{id_type.simpleString()}>"
-    batches = rows.mapInArrow(cut, f"ids {list_of}, counts array<int>, order array<int>, pieces array<array<int>>, merges array<bigint>")
-    tokens = F.transform("pieces", lambda piece: merged(piece, F.col("merges")))
-    return batches.select("ids", "counts", "order", tokens.alias("tokens")).mapInArrow(
-        joined, f"doc_id {id_type.simpleString()}, n_tokens long, ids binary")
-
-
-def decode(encoded: DataFrame, vocabulary: Vocabulary, ids_col: str = "ids", text_name: str = "decoded") -> DataFrame:
+            ids = [b"".join(map(ids_of, split(text))) for text in decoded(batch.column(1))]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary())], names=["doc_id", "n_tokens", "ids"])
+
+    return rows.mapInArrow(encoded, types)
+
+
+def decode(encoded: DataFrame, ranks: dict[bytes, int], ids_col: str = "ids", text_name: str = "decoded") -> DataFrame:
     """Add the bytes that the ids stand for: their tokens' bytes one after the other.
 
     Null ids give empty bytes. An id that the vocabulary lacks is an error.
     """
-    tokens = {rank: token for token, rank in vocabulary.ranks.items()}
-    shared = encoded.sparkSession.sparkContext.broadcast(tokens)
+    shared = encoded.sparkSession.sparkContext.broadcast({rank: token for token, rank in ranks.items()})
     rows = encoded.withColumn(text_name, F.col(ids_col))
     place = rows.columns.index(text_name)
 

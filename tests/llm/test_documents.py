@@ -118,12 +118,12 @@ def test_quality_of_odd_texts(spark, odd_docs, no_docs):
 
 @pytest.fixture(scope="module")
 def vocabulary(spark):
-    return bpe.read_vocabulary(spark, bpe.default_rank_file())
+    return bpe.read_ranks(spark, bpe.default_rank_file())
 
 
 @pytest.fixture(scope="module")
 def tokenizer(vocabulary):
-    return tiktoken.Encoding("test", pat_str=bpe.SPLIT, mergeable_ranks=vocabulary.ranks, special_tokens={})
+    return tiktoken.Encoding("test", pat_str=bpe.SPLIT, mergeable_ranks=vocabulary, special_tokens={})
 
 
 def test_encoding_odd_texts(odd_docs, no_docs, vocabulary, tokenizer):
