@@ -22,6 +22,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarry.functions.time import utc_bucket, utc_day
 from quarry.functions.text import preview
 from quarry.session import list_dirs, new_run_dir, persist_parquet, read_table, read_text, run_stamp, write_text
 
@@ -174,7 +175,7 @@ def thumbs_up_down(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def usage_time_buckets(spark: SparkSession, data_dir: str, unit: str = "hour") -> DataFrame:
     """Calls, mean tokens and positive cost per aligned time bucket [start, start + 1 unit)."""
-    c = calls(spark, data_dir).withColumn("bucket_start", F.date_trunc(unit, "timestamp"))
+    c = calls(spark, data_dir).withColumn("bucket_start", utc_bucket("timestamp", unit))
     return c.groupBy("bucket_start").agg(
         F.count(F.lit(1)).alias("n_calls"),
         F.avg("total_tokens").cast("double").alias("avg_total_tokens"),
@@ -184,7 +185,7 @@ def usage_time_buckets(spark: SparkSession, data_dir: str, unit: str = "hour") -
 
 def cumulative_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily cost and its running total; the window runs over one row per day."""
-    daily = calls(spark, data_dir).groupBy(F.to_date("timestamp").alias("day")).agg(F.sum("cost").alias("day_cost"))
+    daily = calls(spark, data_dir).groupBy(utc_day("timestamp").alias("day")).agg(F.sum("cost").alias("day_cost"))
     w = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     return daily.withColumn("cumulative_cost", F.sum("day_cost").over(w))
 
@@ -257,7 +258,7 @@ def daily_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     Exact percentiles with linear interpolation, one grouped aggregate (one
     shuffle on day and model), so latency regressions show per model and day.
     """
-    c = calls(spark, data_dir).select(F.to_date("timestamp").alias("day"), "model", "response_time")
+    c = calls(spark, data_dir).select(utc_day("timestamp").alias("day"), "model", "response_time")
     return c.groupBy("day", "model").agg(
         F.count(F.lit(1)).alias("n_calls"),
         F.percentile("response_time", F.lit(0.5)).alias("p50"),

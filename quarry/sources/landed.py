@@ -28,14 +28,15 @@ def _join(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
-def read_manifest_json(spark: SparkSession, manifest_path: str, path_field: str = "path") -> DataFrame:
+def read_manifest_json(spark: SparkSession, manifest_path: str, path_field: str = "path", multi_line: bool = False) -> DataFrame:
     """Read every JSON part listed in a manifest and concatenate them.
 
     The manifest is JSON lines with one ``path`` per part, absolute or
     relative to the folder that holds the manifest (a manifest file, or a
     folder of manifest parts as Spark writes it). A missing part fails the read with the list
-    of missing paths, before any data is read. Parts may hold one document per
-    line or be multi-line JSON arrays.
+    of missing paths, before any data is read. Parts hold one document, or one
+    array of documents, per line; with ``multi_line`` each part is one document
+    or array over many lines. A malformed part fails the read.
     """
     base = manifest_path.rsplit("/", 1)[0]
     listed = [r[0] for r in spark.read.json(manifest_path).select(path_field).distinct().collect()]
@@ -45,7 +46,7 @@ def read_manifest_json(spark: SparkSession, manifest_path: str, path_field: str
         raise FileNotFoundError(f"manifest lists {len(missing)} missing part(s): {missing[:10]}")
     if not paths:
         raise FileNotFoundError(f"manifest {manifest_path} lists no parts")
-    return spark.read.option("multiLine", "true").json(paths)
+    return spark.read.json(paths, multiLine=multi_line, mode="FAILFAST")
 
 
 def flatten_documents(nested: DataFrame, parent: str = "course", children: str = "documents") -> DataFrame:

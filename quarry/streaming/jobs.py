@@ -18,6 +18,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarry.functions.time import utc_day
 from quarry.operators.textindex import index_documents, postings_table
 from quarry.session import list_dirs, new_run_dir, path_exists, read_table, write_text
 
@@ -29,18 +30,17 @@ def _table_path(data_dir: str, name: str) -> str:
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """A table folder's Parquet table as a file stream with the table's own schema.
+    """A Parquet table as a file stream with the table's own schema.
 
-    The folder is watched and only files named like the table are taken, so
-    new files landing next to it (``<name>.parquet`` parts) join the stream.
+    A table stored as a folder of part files is watched as such. For a table
+    that is one file, the folder that holds it is watched and only files of its
+    name are taken.
     """
     schema = spark.read.parquet(_table_path(data_dir, name)).schema
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("pathGlobFilter", f"{name}.parquet")
-        .parquet(data_dir.rstrip("/"))
-    )
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    if f"{name}.parquet" in list_dirs(spark, data_dir):
+        return stream.parquet(_table_path(data_dir, name))
+    return stream.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir.rstrip("/"))
 
 
 def _batch_writer(sink: str) -> Callable[[DataFrame, int], None]:
@@ -257,7 +257,7 @@ def append_to_call_log(spark: SparkSession, batch: DataFrame, batch_id: int, roo
         if path_exists(spark, log):
             known = spark.read.parquet(log).select("id")
             new = new.join(known, "id", "left_anti")
-        new.withColumn("day", F.to_date("timestamp")).write.mode("overwrite").parquet(stage)
+        new.withColumn("day", utc_day("timestamp")).write.mode("overwrite").parquet(stage)
     staged = spark.read.parquet(stage)
     if path_exists(spark, log):
         staged = staged.join(spark.read.parquet(log).select("id"), "id", "left_anti")
