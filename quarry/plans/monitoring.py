@@ -24,11 +24,8 @@ from pyspark.sql import functions as F
 
 from quarry.functions.time import utc_bucket, utc_day
 from quarry.functions.text import preview
-from quarry.session import list_dirs, new_run_dir, persist_parquet, read_table, read_text, run_stamp, write_text
-
-# A price list is shipped inside a column expression; more rows than this
-# would rather be joined.
-MAX_PRICE_ROWS = 10_000
+from quarry.plans.upkeep import read_latest
+from quarry.session import new_run_dir, persist_parquet, read_table, read_text, run_stamp, write_text
 
 RELEVANCE_VALUES = ("RELEVANT", "PARTLY_RELEVANT", "NON_RELEVANT")
 JUDGE_VALUES = ("RELEVANT", "PARTLY_RELEVANT", "NON_RELEVANT", "UNKNOWN")
@@ -47,47 +44,27 @@ def feedback(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- cost
 
 
-def _price_rows(prices: DataFrame) -> list:
-    n = prices.count()
-    if n > MAX_PRICE_ROWS:
-        raise ValueError(f"price list has {n} rows; at most {MAX_PRICE_ROWS} are supported")
-    return prices.select("model", "input_per_million", "output_per_million").collect()
-
-
-def price_match(model: Column, price_models: list[str]) -> Column:
-    """The price-list model for a logged model name.
+def model_prices(models: DataFrame, prices: DataFrame, exact_only: bool = False) -> DataFrame:
+    """The price row of each model name: model, price_model, in_price, out_price.
 
-    An exact name wins; otherwise the longest price-list name contained in the
-    logged name (case-sensitive); otherwise null.
+    The longest price-list name contained in the model name wins (case counts;
+    equal lengths: first by code points), so its own name comes first. Each
+    distinct name's substrings are joined to the list by equality, which holds
+    for price lists of any size. With ``exact_only`` only the own name counts.
     """
-    expr = None
-    for m in price_models:
-        cond = model == F.lit(m)
-        expr = F.when(cond, F.lit(m)) if expr is None else expr.when(cond, F.lit(m))
-    for m in sorted(price_models, key=lambda s: (-len(s), s)):
-        cond = F.instr(model, m) > 0
-        expr = F.when(cond, F.lit(m)) if expr is None else expr.when(cond, F.lit(m))
-    return expr if expr is not None else F.lit(None).cast("string")
+    names, n = models.where("model IS NOT NULL").select("model").distinct(), F.length("model")
+    within = F.flatten(F.transform(
+        F.sequence(F.lit(1), n), lambda i: F.transform(F.sequence(F.lit(1), n - i + 1), lambda k: F.col("model").substr(i, k))))
+    pieces = F.array("model") if exact_only else F.when(n > 0, F.array_distinct(within)).otherwise(F.array("model"))
+    listed = prices.select(
+        F.col("model").alias("price_model"), F.col("input_per_million").alias("in_price"), F.col("output_per_million").alias("out_price"))
+    best = F.min_by(F.struct(*listed.columns), F.struct(-F.length("price_model"), "price_model")).alias("p")
+    return names.select("model", F.explode(pieces).alias("price_model")).join(listed, "price_model").groupBy("model").agg(best).select("model", "p.*")
 
 
 def priced_calls(call_df: DataFrame, prices: DataFrame, exact_only: bool = False) -> DataFrame:
-    """Calls with ``price_model``, ``in_price`` and ``out_price`` (null when unpriced).
-
-    The price list size is checked; it is matched by an in-line expression and
-    attached with a broadcast equi-join.
-    """
-    rows = _price_rows(prices)
-    names = [r["model"] for r in rows]
-    if exact_only:
-        match = F.when(F.col("model").isin(names), F.col("model")) if names else F.lit(None).cast("string")
-    else:
-        match = price_match(F.col("model"), names)
-    p = F.broadcast(prices.select(
-        F.col("model").alias("price_model"),
-        F.col("input_per_million").alias("in_price"),
-        F.col("output_per_million").alias("out_price"),
-    ))
-    return call_df.withColumn("price_model", match).join(p, "price_model", "left")
+    """Calls with ``price_model``, ``in_price`` and ``out_price`` (null when unpriced)."""
+    return call_df.join(model_prices(call_df, prices, exact_only), "model", "left")
 
 
 def token_cost(prompt_tokens: Column, completion_tokens: Column, in_price: Column, out_price: Column) -> Column:
@@ -336,10 +313,8 @@ def incremental_load(
     ).dropDuplicates(["id"])
     stamp = run_stamp()
     loaded = persist_parquet(loaded, f"{state}/loads/{stamp}")
-    versions = [v for v in list_dirs(spark, f"{state}/table") if v.startswith("v=")]
-    merged = loaded
-    if versions:
-        old = spark.read.parquet(f"{state}/table/{versions[-1]}")
+    old, merged = read_latest(spark, f"{state}/table"), loaded
+    if old is not None:
         merged = old.join(loaded.select("id"), "id", "left_anti").unionByName(loaded)
     merged.write.parquet(f"{state}/table/v={stamp}")
     newest = loaded.agg(F.unix_micros(F.max("timestamp")).alias("us")).first()["us"]

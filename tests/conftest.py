@@ -18,7 +18,7 @@ from pyspark.sql import Row, SparkSession
 TABLES = (
     "faq_docs faq_nested doc_vectors ground_truth llm_calls call_feedback price_list rag_answers "
     "answer_verdicts agent_runs math_problems math_responses documents embeddings conversations "
-    "pages benchmark labels"
+    "pages benchmark labels paragraphs"
 ).split()
 
 
