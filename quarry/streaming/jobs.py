@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.time import utc_day
 from quarry.operators.textindex import index_documents, postings_table
-from quarry.session import list_dirs, new_run_dir, path_exists, read_table, write_text
+from quarry.session import list_dirs, new_run_dir, path_exists, read_table, read_text, run_stamp, write_text
 
 LATE_BOUND = "3 days"
 
@@ -174,37 +174,51 @@ def thumbs_down_alerts(spark: SparkSession, data_dir: str, threshold: int = 5, s
 # ---------------------------------------------------------------- index upkeep
 
 
+def index_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str) -> None:
+    """Write the postings and the ids of one batch, then the marker that makes them visible.
+
+    Every attempt has folders of its own and the marker names the attempt, so
+    readers never see half of a replayed batch.
+    """
+    part = f"batch={batch_id}/attempt={run_stamp()}"
+    postings_table(index_documents(batch.select("doc_id", "text"))).write.parquet(f"{root}/postings/{part}")
+    batch.select("doc_id").write.parquet(f"{root}/documents/{part}")
+    write_text(spark, f"{root}/commits/{batch_id}", part)
+
+
 def streaming_index_upsert(spark: SparkSession, data_dir: str, sink_root: str | None = None) -> DataFrame:
     """Index documents as they arrive; the final index equals a full rebuild.
 
-    Each micro-batch writes the postings of its documents to its own folder
-    and then a commit marker; readers use committed batches only and, per
-    document, the postings of the latest batch that carried it, so a replayed
-    or repeated batch changes nothing.
+    Readers may open the index at any time with :func:`read_streamed_index`;
+    the term statistics of the final index are written beside it.
     """
     root = sink_root or new_run_dir(spark, "streaming_index_upsert")
-    postings_dir, commits = f"{root}/postings", f"{root}/commits"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        p = postings_table(index_documents(batch.select("doc_id", "text")))
-        p.write.mode("overwrite").parquet(f"{postings_dir}/batch={batch_id}")
-        write_text(spark, f"{commits}/{batch_id}", "committed")
+        index_batch(spark, batch, batch_id, root)
 
-    docs = read_stream(spark, data_dir, "documents")
-    run_to_end(docs, postings_dir, f"{root}/checkpoint", mode="append", writer=write)
-    return read_streamed_index(spark, root)
+    run_to_end(read_stream(spark, data_dir, "documents"), root, f"{root}/checkpoint", mode="append", writer=write)
+    index = read_streamed_index(spark, root)
+    index_term_stats(index).write.parquet(f"{root}/terms/v={run_stamp()}")
+    return index
 
 
 def read_streamed_index(spark: SparkSession, root: str) -> DataFrame:
-    """The current index: committed batches only, latest batch per document."""
-    schema = "term string, doc_id long, tf int, first_pos int, doc_len int"
-    committed = []
-    for b in list_dirs(spark, f"{root}/postings"):
-        bid = b.split("=", 1)[1]
-        if path_exists(spark, f"{root}/commits/{bid}"):
-            committed.append(int(bid))
-    rows = read_sink(spark, f"{root}/postings", schema).filter(F.col("batch").isin(committed))
-    latest = rows.groupBy("doc_id").agg(F.max("batch").alias("batch"))
+    """The current index: whole batches only and, per document, the latest batch that carried it.
+
+    A document whose latest text has no terms has no postings any more.
+    """
+    marks = [read_text(spark, f"{root}/commits/{b.split('=')[1]}") for b in list_dirs(spark, f"{root}/documents")]
+    parts = [m for m in marks if m]
+
+    def read(table: str, schema: str) -> DataFrame:
+        if not parts:
+            return spark.createDataFrame([], f"{schema}, batch int")
+        reader = spark.read.schema(f"{schema}, batch int, attempt string").option("basePath", f"{root}/{table}")
+        return reader.parquet(*[f"{root}/{table}/{p}" for p in parts]).drop("attempt")
+
+    latest = read("documents", "doc_id long").groupBy("doc_id").agg(F.max("batch").alias("batch"))
+    rows = read("postings", "term string, doc_id long, tf int, first_pos int, doc_len int")
     return rows.join(latest, ["doc_id", "batch"]).select("term", "doc_id", "tf", "first_pos", "doc_len")
 
 
@@ -242,6 +256,14 @@ def split_valid_calls(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
     return valid, b.filter(F.col("reason").isNotNull())
 
 
+def read_call_log(spark: SparkSession, root: str, calls: DataFrame) -> DataFrame:
+    """The log below ``root``, with the columns of ``calls`` and the day; empty when nothing was logged yet."""
+    schema = calls.select(*CALL_COLUMNS, F.lit(None).cast("date").alias("day")).schema
+    if not path_exists(spark, f"{root}/log"):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{root}/log")
+
+
 def append_to_call_log(spark: SparkSession, batch: DataFrame, batch_id: int, root: str) -> None:
     """Append one batch of calls to the day-partitioned log, each id once.
 
@@ -253,14 +275,9 @@ def append_to_call_log(spark: SparkSession, batch: DataFrame, batch_id: int, roo
     valid, invalid = split_valid_calls(batch.select(*CALL_COLUMNS))
     invalid.write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}")
     if not path_exists(spark, f"{stage}/_SUCCESS"):
-        new = valid.dropDuplicates(["id"])
-        if path_exists(spark, log):
-            known = spark.read.parquet(log).select("id")
-            new = new.join(known, "id", "left_anti")
+        new = valid.dropDuplicates(["id"]).join(read_call_log(spark, root, batch).select("id"), "id", "left_anti")
         new.withColumn("day", utc_day("timestamp")).write.mode("overwrite").parquet(stage)
-    staged = spark.read.parquet(stage)
-    if path_exists(spark, log):
-        staged = staged.join(spark.read.parquet(log).select("id"), "id", "left_anti")
+    staged = spark.read.parquet(stage).join(read_call_log(spark, root, batch).select("id"), "id", "left_anti")
     staged.write.mode("append").partitionBy("day").parquet(log)
 
 
@@ -272,8 +289,7 @@ def append_call_log(spark: SparkSession, data_dir: str, sink_root: str | None =
         append_to_call_log(spark, batch, batch_id, root)
 
     run_to_end(read_stream(spark, data_dir, "llm_calls"), f"{root}/log", f"{root}/checkpoint", mode="append", writer=write)
-    log = spark.read.parquet(f"{root}/log")
-    return log.select(
+    return read_call_log(spark, root, read_table(spark, data_dir, "llm_calls")).select(
         "id", "question", "answer", "course", "model", "prompt_tokens", "completion_tokens", "total_tokens",
         "response_time", "cost", "timestamp", "day",
     )

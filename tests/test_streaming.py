@@ -1,6 +1,7 @@
 """Streaming jobs end with the same tables as the batch statements."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.plans import upkeep
 from quarry.streaming import jobs
@@ -27,3 +28,47 @@ def test_restart_adds_nothing(spark, sf_dir, tmp_path, same_rows):
     again = jobs.append_call_log(spark, sf_dir, sink_root=root)
     assert again.count() == first
     assert again.select("id").distinct().count() == first
+
+
+@pytest.fixture(scope="module")
+def in_parts(spark, small_dir, tmp_path_factory):
+    """The small call and feedback logs as folders of four part files, oldest rows first, some copies in the next part."""
+    root = tmp_path_factory.mktemp("parts")
+    for table in ("llm_calls", "call_feedback"):
+        rows = spark.read.parquet(f"{small_dir}/{table}.parquet")
+        cuts = [None, *rows.selectExpr("percentile_approx(timestamp, array(0.25, 0.5, 0.75)) AS p").first()["p"], None]
+        for low, high in zip(cuts, cuts[1:]):
+            part = rows if low is None else rows.where(F.col("timestamp") >= F.lit(low) - F.expr("INTERVAL 1 HOUR"))
+            part = part if high is None else part.where(F.col("timestamp") < F.lit(high))
+            part.coalesce(1).write.mode("append").parquet(f"{root}/{table}.parquet")
+    return str(root)
+
+
+@pytest.mark.parametrize("job,sql", CASES[:4], ids=[c[0].__name__ for c in CASES[:4]])
+def test_many_batches_end_like_batch(spark, small_dir, in_parts, job, sql, same_rows):
+    same_rows(job(spark, in_parts), sql, small_dir)
+
+
+def test_index_shows_whole_batches_and_latest_texts(spark, tmp_path):
+    root = str(tmp_path)
+
+    def batch(*rows):
+        return spark.createDataFrame(rows, "doc_id long, text string")
+
+    def index():
+        return {(r["doc_id"], r["term"]) for r in jobs.read_streamed_index(spark, root).collect()}
+
+    assert index() == set()
+    jobs.index_batch(spark, batch((1, "alpha beta"), (2, "gamma")), 0, root)
+    for _ in range(2):  # the second time as a replay
+        jobs.index_batch(spark, batch((1, ""), (3, "delta")), 1, root)
+        assert index() == {(2, "gamma"), (3, "delta")}
+    # A batch whose write stopped before its marker stays invisible.
+    batch((2, "epsilon")).select("doc_id").write.parquet(f"{root}/documents/batch=2/attempt=a")
+    assert index() == {(2, "gamma"), (3, "delta")}
+
+
+def test_log_without_valid_calls_is_empty(spark, small_dir, tmp_path):
+    calls = spark.read.parquet(f"{small_dir}/llm_calls.parquet").limit(5)
+    calls.withColumn("question", F.lit(None).cast("string")).write.parquet(f"{tmp_path}/llm_calls.parquet")
+    assert jobs.append_call_log(spark, str(tmp_path)).count() == 0
