@@ -262,6 +262,11 @@ def agentic_retrieval_loop(
         if rnd == max_rounds:
             step = step.withColumn("a", F.struct(F.lit("answer").alias("action"), F.lit(None).cast("string").alias("query"), F.col("a.answer").alias("answer")))
         step = persist_parquet(step, f"{root}/steps/round={rnd}")
+        if rnd == max_rounds:  # nothing is searched any more
+            traces.append(step.select(
+                "query_id", F.lit(rnd).alias("round"), F.col("a.action").alias("action"), F.col("a.query").alias("search_query"),
+                F.lit(0).cast("long").alias("n_hits"), F.col("a.answer").alias("answer")))
+            break
         searching = step.filter(F.col("a.action") == "search").select("query_id", "course", F.col("a.query").alias("sq"))
         hits = faq_search(corpus, searching.select("query_id", "course", F.col("sq").alias("question")), k, by_course=True)
         new_found = hits.groupBy("query_id").agg(
