@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import ahocorasick
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,36 +20,20 @@ from pyspark.sql import functions as F
 # Patterns per broadcast block: keeps each automaton well within executor memory.
 PATTERN_BLOCK = 50_000
 
-try:
-    import ahocorasick as _ac
-except ImportError:
-    _ac = None
-
 
 def _matcher(patterns: list[tuple[int, str]]):
-    nonempty = [(pid, p) for pid, p in patterns if p]
-    empty_ids = [pid for pid, p in patterns if p == ""]
-    if _ac is not None and nonempty:
-        auto = _ac.Automaton()
-        for pid, p in nonempty:
-            ids = auto.get(p, None)
-            if ids is None:
-                auto.add_word(p, [pid])
-            else:
-                ids.append(pid)
-        auto.make_automaton()
-
-        def find(text: str) -> set[int]:
-            hits: set[int] = set(empty_ids)
-            for _, ids in auto.iter(text):
-                hits.update(ids)
-            return hits
-    else:
-
-        def find(text: str) -> set[int]:
-            return set(empty_ids) | {pid for pid, p in nonempty if p in text}
-
-    return find
+    """A function from a text to the ids of the patterns it contains."""
+    everywhere = {pid for pid, p in patterns if p == ""}
+    automaton = ahocorasick.Automaton()
+    for pid, p in patterns:
+        if p and p in automaton:
+            automaton.get(p).append(pid)
+        elif p:
+            automaton.add_word(p, [pid])
+    if not len(automaton):
+        return lambda text: everywhere
+    automaton.make_automaton()
+    return lambda text: everywhere.union(*(ids for _, ids in automaton.iter(text)))
 
 
 def _scan_frame(pdf: pd.DataFrame, find) -> pd.DataFrame:

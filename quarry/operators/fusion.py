@@ -1,12 +1,12 @@
-"""Fusing ranked lists: reciprocal rank fusion and weighted score mixing.
+"""Fusing ranked lists by reciprocal rank.
 
-Both are a ``unionByName`` of run tables followed by one grouped sum per
+The fusion is a ``unionByName`` of run tables followed by one grouped sum per
 (query, document), so any number of lists costs one shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -49,13 +49,3 @@ def rrf_sweep(runs: Sequence[DataFrame], ks: Sequence[float], top: int, base: in
     return top_k(fused, ["k", "query_id"], "score", top, ["doc_id"]).select(
         "k", "query_id", "doc_id", F.col("rank").cast("int").alias("rank"), "score"
     )
-
-
-def weighted_sum(runs: Mapping[str, DataFrame], weights: Mapping[str, float], top: int | None) -> DataFrame:
-    """Mix scored runs: sum of weight * score over the union; a missing side counts 0."""
-    union = None
-    for name, r in runs.items():
-        part = r.select("query_id", "doc_id", (F.col("score") * F.lit(float(weights[name]))).alias("score"))
-        union = part if union is None else union.unionByName(part)
-    fused = union.groupBy("query_id", "doc_id").agg(F.sum("score").alias("score"))
-    return rank_hits(fused, top, positive_only=False)

@@ -9,8 +9,7 @@ Results keep row order within a batch.
 A model is any object with ``complete(prompt: str) -> str``. A factory maps a
 model name to a model, so one table can route rows to several models; it is
 called once per task and model name. Model output is not repeatable and calls
-cost money, so jobs write results out before reusing them and can skip rows
-already done (see ``skip_done``).
+cost money, so jobs write results out before reusing them.
 
 The models defined here are small deterministic local stand-ins so the jobs
 run offline and repeatably; plug a served model in through the factory.
@@ -24,8 +23,7 @@ from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 WORD_RE = r"[\p{L}\p{N}_]{2,}"
 
@@ -171,22 +169,6 @@ def default_factory(name: str):
     }.get(name, ExtractiveAnswerer)()
 
 
-class FlakyModel:
-    """Wraps a model so that the first ``fail_times`` calls per prompt raise (for retry checks)."""
-
-    def __init__(self, inner, fail_times: int = 2):
-        self.inner = inner
-        self.fail_times = fail_times
-        self.seen: dict[str, int] = {}
-
-    def complete(self, prompt: str) -> str:
-        n = self.seen.get(prompt, 0)
-        self.seen[prompt] = n + 1
-        if n < self.fail_times:
-            raise RuntimeError("temporarily unavailable")
-        return self.inner.complete(prompt)
-
-
 OUTPUT_COLUMNS = "answer string, prompt_tokens int, completion_tokens int, latency_s double, attempts int, error string"
 
 
@@ -253,12 +235,6 @@ def model_map(
     return df.mapInPandas(run, schema)
 
 
-def json_fields(text_col: str, ddl: str, strict: bool = True) -> Column:
-    """Parse model JSON into a struct; malformed text gives null fields."""
-    opts = {"allowSingleQuotes": "false"} if strict else {}
-    return F.from_json(F.col(text_col), ddl, opts)
-
-
 def valid_json(required: Sequence[str], enums: dict[str, Sequence[str]] | None = None) -> Callable[[str], bool]:
     """A validator: the text is a JSON object with the required keys and allowed values."""
 
@@ -275,10 +251,3 @@ def valid_json(required: Sequence[str], enums: dict[str, Sequence[str]] | None =
         return True
 
     return check
-
-
-def skip_done(todo: DataFrame, done: DataFrame | None, keys: Sequence[str]) -> DataFrame:
-    """Rows of ``todo`` whose keys are not in ``done`` (resume a partly finished job)."""
-    if done is None:
-        return todo
-    return todo.join(done.select(*keys).distinct(), list(keys), "left_anti")

@@ -89,14 +89,15 @@ def token_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Tokens are runs of letters and digits plus every other non-space character.
     """
-    c = calls(spark, data_dir).select("id", "model", "prompt")
     tok = F.regexp_count(F.coalesce("prompt", F.lit("")), F.lit(r"[\p{L}\p{N}]+")) + F.regexp_count(
         F.coalesce("prompt", F.lit("")), F.lit(r"(?U)[^\p{L}\p{N}\s]")
     )
-    per_model = c.groupBy("model").agg(
+    # Counted before copies are dropped, so that no prompt is shuffled.
+    counted = read_table(spark, data_dir, "llm_calls").select("id", "model", F.length("prompt").alias("chars"), tok.alias("tokens"))
+    per_model = counted.dropDuplicates(["id"]).groupBy("model").agg(
         F.count(F.lit(1)).alias("n_calls"),
-        F.coalesce(F.sum(F.length("prompt")), F.lit(0)).cast("long").alias("sum_chars"),
-        F.coalesce(F.sum(tok), F.lit(0)).cast("long").alias("sum_tokens"),
+        F.coalesce(F.sum("chars"), F.lit(0)).cast("long").alias("sum_chars"),
+        F.coalesce(F.sum("tokens"), F.lit(0)).cast("long").alias("sum_tokens"),
     )
     pm = priced_calls(per_model, read_table(spark, data_dir, "price_list"), exact_only=True)
     cost = (F.col("sum_tokens").cast("decimal(20,0)") * F.col("in_price") / F.lit(1_000_000).cast("decimal(20,0)")).cast(

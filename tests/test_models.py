@@ -129,3 +129,14 @@ def test_most_topic_chunks_span_several_sentences(spark, small_dir):
     chunks = chunking.semantic_chunking(spark, small_dir).cache()
     sizes = chunks.agg(F.count(F.lit(1)).alias("n"), F.avg("n_sentences").alias("mean"), F.avg((F.col("n_sentences") == 1).cast("int")).alias("single")).first()
     assert sizes["single"] < 0.5, sizes
+
+
+def test_map_keeps_every_vector(spark, tmp_path):
+    points = np.random.default_rng(5).normal(size=(40, 6)) * [9, 5, 1, 1, 1, 1]
+    odd = [None, [], [1.0], [float("nan")] * 6, [None] * 6]
+    rows = [(k, "a", v) for k, v in enumerate(points.tolist() + odd)]
+    write(spark, tmp_path, "embeddings", rows, "vec_id long, label string, embedding array<double>")
+    got = {r["vec_id"]: (r["x"], r["y"]) for r in vectors.project_vectors_2d(spark, str(tmp_path)).collect()}
+    assert len(got) == 45 and all(got[k] == (None, None) for k in range(40, 45))
+    axes = np.linalg.svd(points - points.mean(axis=0), full_matrices=False)[2][:2]
+    assert np.allclose(np.abs([got[k] for k in range(40)]), np.abs(points @ axes.T), atol=1e-6)
