@@ -26,6 +26,12 @@ GRAM = 32
 #: Bytes that are hashed at a time, anchors of a run, and contexts that are compared at a time.
 BLOCK_BYTES, RUN_ANCHORS, BLOCK_CONTEXTS = 1 << 20, 1 << 20, 10_000
 
+#: Places that pass by the merge together.
+SETTLED_PLACES = 1 << 16
+
+#: Contexts of one gram that one task compares; those of commoner grams are spread over all tasks.
+CROWD = 50_000
+
 #: Rolling hash: a random number per byte value, times a power of an odd base.
 BASE = 0x9E3779B97F4A7C15
 BYTE_CODES = np.random.default_rng(1).integers(1, 1 << 63, 256, np.uint64)
@@ -145,7 +151,12 @@ class LoserTree:
 
 
 def repeated_anchors(docs: DataFrame, length: int) -> DataFrame:
-    """``doc_id, at`` of every anchor whose gram occurs more than once."""
+    """``doc_id, at`` of every anchor whose gram occurs more than once; some appear twice.
+
+    Places of grams that repeat inside a run are settled and pass by the merge,
+    to which every run gives a gram once. So a gram that is everywhere weighs no
+    more in its range than the number of runs.
+    """
     ranges = 4 * docs.rdd.getNumPartitions()
 
     def sorted_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,11 +174,13 @@ def repeated_anchors(docs: DataFrame, length: int) -> DataFrame:
             rows = []
             edges = np.flatnonzero(np.r_[True, part[1:] != part[:-1], True])
             for a, b in zip(edges, edges[1:]):
-                own = np.flatnonzero(new[a:b])
-                shared, rest = front_coded(grams[a:b][own])
-                counts = np.diff(np.r_[own, b - a]).astype(np.int32)
-                rows.append((int(part[a]), shared.tobytes(), rest.tobytes(), counts.tobytes(), ids[a:b].tobytes(), at[a:b].astype(np.int32).tobytes()))
-            return pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=["part", "shared", "rest", "counts", "ids", "at"]).cast(run_schema)
+                own = a + np.flatnonzero(new[a:b])
+                shared, rest = front_coded(grams[own])
+                rows.append((int(part[a]), shared.tobytes(), rest.tobytes(), ids[own].tobytes(), at[own].astype(np.int32).tobytes()))
+            again = np.flatnonzero(~new | ~np.r_[new[1:], True])
+            for some in np.array_split(again, -(-len(again) // SETTLED_PLACES)) if len(again) else ():
+                rows.append((-1 - int(ids[some[0]] % ranges), b"", b"", ids[some].tobytes(), at[some].astype(np.int32).tobytes()))
+            return pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=["part", "shared", "rest", "ids", "at"]).cast(run_schema)
 
         for batch in batches:
             offsets, raw = binary_buffers(batch.column(1))
@@ -181,23 +194,25 @@ def repeated_anchors(docs: DataFrame, length: int) -> DataFrame:
         now, runs = None, []
         for batch in batches:
             for part, *run in zip(*(c.to_pylist() for c in batch.columns)):
+                if part < 0:
+                    yield places_of(run, slice(None))
+                    continue
                 if part != now and runs:
-                    yield repeats(runs)
+                    yield from repeats(runs)
                     runs = []
                 now = part
                 runs.append(run)
         if runs:
-            yield repeats(runs)
+            yield from repeats(runs)
 
-    run_schema = pa.schema([("part", pa.int32())] + [(c, pa.binary()) for c in ("shared", "rest", "counts", "ids", "at")])
-    runs = docs.mapInArrow(sorted_runs, "part int, shared binary, rest binary, counts binary, ids binary, at binary")
+    run_schema = pa.schema([("part", pa.int32())] + [(c, pa.binary()) for c in ("shared", "rest", "ids", "at")])
+    runs = docs.mapInArrow(sorted_runs, "part int, shared binary, rest binary, ids binary, at binary")
     return runs.repartition("part").sortWithinPartitions("part").mapInArrow(merged, "doc_id long, at int")
 
 
-def repeats(runs: list[list[bytes]]) -> pa.RecordBatch:
-    """Merge the runs of one range and return the places of all grams that occur twice."""
-    counts = [np.frombuffer(run[2], np.int32) for run in runs]
-    twice = [(c > 1).tolist() for c in counts]
+def repeats(runs: list[list[bytes]]) -> Iterator[pa.RecordBatch]:
+    """Merge the runs of one range and return the places of all grams that more than one of them has."""
+    twice = [bytearray(len(run[0])) for run in runs]
     place, last = [0] * len(runs), (0, 0)
     for run, equal in LoserTree([(run[0], run[1]) for run in runs]):
         here = run, place[run]
@@ -205,9 +220,13 @@ def repeats(runs: list[list[bytes]]) -> pa.RecordBatch:
         if equal:
             twice[run][here[1]] = twice[last[0]][last[1]] = True
         last = here
-    chosen = [np.repeat(np.array(t, bool), c) for t, c in zip(twice, counts)]
-    ids = np.concatenate([np.frombuffer(run[3], np.int64)[c] for run, c in zip(runs, chosen)])
-    at = np.concatenate([np.frombuffer(run[4], np.int32)[c] for run, c in zip(runs, chosen)])
+    for run, chosen in zip(runs, twice):
+        yield places_of(run, np.frombuffer(chosen, bool))
+
+
+def places_of(run: list[bytes], chosen: slice | np.ndarray) -> pa.RecordBatch:
+    """The chosen ids and positions of a run."""
+    ids, at = np.frombuffer(run[2], np.int64)[chosen], np.frombuffer(run[3], np.int32)[chosen]
     return pa.RecordBatch.from_arrays([pa.array(ids), pa.array(at)], names=["doc_id", "at"])
 
 
@@ -271,6 +290,33 @@ def contexts(docs: DataFrame, places: DataFrame, length: int) -> DataFrame:
         gather, "kind int, doc_id long, start long, end long, context long, gram long, before int, around binary, n long")
 
 
+def merged_contexts(found: DataFrame) -> DataFrame:
+    """Every context of a gram once, with the number of anchors that have it."""
+    return found.groupBy("gram", "context").agg(F.first("before").alias("before"), F.first("around").alias("around"), F.sum("n").alias("n"))
+
+
+def judged_in_crowds(found: DataFrame, length: int) -> DataFrame:
+    """What ``judged_contexts`` returns, for any number of contexts of one gram: every stretch is a row and meets its equals.
+
+    Equals have the gram at the same place; a stretch with two anchors has them at different ones, so it does not meet itself.
+    """
+    def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(0, len(batch), 500):
+                rows = []
+                for context, before, around, n in zip(*(c.to_pylist() for c in batch.slice(k, 500).columns)):
+                    rows += [(xxhash.xxh3_128_digest(around[i:i + length]), context, before - i, n)
+                             for i in range(min(before, len(around) - length) + 1)]
+                if rows:
+                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=["stretch", "context", "shift", "n"])
+
+    types = [pa.binary(), pa.int64(), pa.int32(), pa.int64()]
+    cut = merged_contexts(found).select("context", "before", "around", "n").mapInArrow(stretches, "stretch binary, context long, shift int, n long")
+    again = cut.groupBy("stretch", "shift").agg(F.sum("n").alias("places")).where("places > 1")
+    return cut.join(again, ["stretch", "shift"], "left_semi").groupBy("context").agg(
+        (-F.max("shift")).cast("long").alias("low"), (F.lit(length) - F.min("shift")).cast("long").alias("high"))
+
+
 def judged_contexts(found: DataFrame, length: int) -> DataFrame:
     """``context, low, high``: the span around an anchor that repeated stretches cover, relative to the anchor."""
     reach = length - GRAM
@@ -325,9 +371,7 @@ def judged_contexts(found: DataFrame, length: int) -> DataFrame:
         return pa.RecordBatch.from_arrays(
             [table.column(1).filter(pa.array(hit)), pa.array(-low[hit]), pa.array(high[hit])], names=["context", "low", "high"])
 
-    merged = found.where("kind = 0").select("gram", "context", "before", "around", "n").repartition("gram").groupBy("gram", "context").agg(
-        F.first("before").alias("before"), F.first("around").alias("around"), F.sum("n").alias("n"))
-    return merged.sortWithinPartitions("gram").mapInArrow(judge, "context long, low long, high long")
+    return merged_contexts(found.repartition("gram")).sortWithinPartitions("gram").mapInArrow(judge, "context long, low long, high long")
 
 
 def remove_repeats(docs: DataFrame, length: int = 200, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -346,7 +390,10 @@ def remove_repeats(docs: DataFrame, length: int = 200, id_col: str = "doc_id", t
     known = rows.where(F.col("doc_id").isNotNull())
     places = repeated_anchors(known, length)
     found = persist_parquet(contexts(known, places, length), f"{path}/contexts")
-    judged = judged_contexts(found, length)
+    around = found.where("kind = 0").select("gram", "context", "before", "around", "n")
+    crowded = persist_parquet(around.groupBy("gram").count().where(F.col("count") > CROWD).select("gram"), f"{path}/crowded")
+    judged = judged_contexts(around.join(crowded, "gram", "left_anti"), length).union(
+        judged_in_crowds(around.join(crowded, "gram", "left_semi"), length))
     open_ = found.where("kind = 1").select("doc_id", "start", "context")
     spans = open_.join(judged, "context").select("doc_id", (F.col("start") + F.col("low")).alias("start"), (F.col("start") + F.col("high")).alias("end"))
     per_text = spans.union(found.where("kind = 2").select("doc_id", "start", "end")).groupBy("doc_id").agg(

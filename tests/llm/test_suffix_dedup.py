@@ -3,6 +3,7 @@
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from quarry.llm import suffix_dedup
 from quarry.llm.suffix_dedup import LoserTree, front_coded, remove_repeats
@@ -46,8 +47,13 @@ def test_odd_texts(odd_docs, no_docs):
     assert remove_repeats(no_docs).count() == 0
 
 
-def test_edges_of_matches(spark):
-    """Made-up passages of just under and just over the length, cut and joined in many ways."""
+@pytest.mark.parametrize("crowd", [suffix_dedup.CROWD, 2])
+def test_edges_of_matches(spark, monkeypatch, crowd):
+    """Made-up passages of just under and just over the length, cut and joined in many ways.
+
+    The result is the same if nearly every gram counts as a crowded one.
+    """
+    monkeypatch.setattr(suffix_dedup, "CROWD", crowd)
     rng = np.random.default_rng(5)
     passages = ["".join(rng.choice(list("abcdefgh "), size=n)) for n in (60, 99, 100, 101, 150, 220, 400)]
     texts = []
