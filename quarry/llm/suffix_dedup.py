@@ -151,10 +151,10 @@ class LoserTree:
 
 
 def repeated_anchors(docs: DataFrame, length: int) -> DataFrame:
-    """``doc_id, at`` of every anchor whose gram occurs more than once; some appear twice.
+    """``doc_id, at`` of every anchor whose gram occurs more than once.
 
-    Places of grams that repeat inside a run are settled and pass by the merge,
-    to which every run gives a gram once. So a gram that is everywhere weighs no
+    A run gives the merge each gram once, at its first place, marked if it has
+    more; those are settled and pass by the merge. So a gram that is everywhere weighs no
     more in its range than the number of runs.
     """
     ranges = 4 * docs.rdd.getNumPartitions()
@@ -176,11 +176,11 @@ def repeated_anchors(docs: DataFrame, length: int) -> DataFrame:
             for a, b in zip(edges, edges[1:]):
                 own = a + np.flatnonzero(new[a:b])
                 shared, rest = front_coded(grams[own])
-                rows.append((int(part[a]), shared.tobytes(), rest.tobytes(), ids[own].tobytes(), at[own].astype(np.int32).tobytes()))
-            again = np.flatnonzero(~new | ~np.r_[new[1:], True])
+                rows.append((int(part[a]), shared.tobytes(), rest.tobytes(), (np.diff(np.r_[own, b]) > 1).tobytes(), ids[own].tobytes(), at[own].astype(np.int32).tobytes()))
+            again = np.flatnonzero(~new)
             for some in np.array_split(again, -(-len(again) // SETTLED_PLACES)) if len(again) else ():
-                rows.append((-1 - int(ids[some[0]] % ranges), b"", b"", ids[some].tobytes(), at[some].astype(np.int32).tobytes()))
-            return pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=["part", "shared", "rest", "ids", "at"]).cast(run_schema)
+                rows.append((-1 - int(ids[some[0]] % ranges), b"", b"", b"", ids[some].tobytes(), at[some].astype(np.int32).tobytes()))
+            return pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=["part", "shared", "rest", "again", "ids", "at"]).cast(run_schema)
 
         for batch in batches:
             offsets, raw = binary_buffers(batch.column(1))
@@ -205,14 +205,14 @@ def repeated_anchors(docs: DataFrame, length: int) -> DataFrame:
         if runs:
             yield from repeats(runs)
 
-    run_schema = pa.schema([("part", pa.int32())] + [(c, pa.binary()) for c in ("shared", "rest", "ids", "at")])
-    runs = docs.mapInArrow(sorted_runs, "part int, shared binary, rest binary, ids binary, at binary")
+    run_schema = pa.schema([("part", pa.int32())] + [(c, pa.binary()) for c in ("shared", "rest", "again", "ids", "at")])
+    runs = docs.mapInArrow(sorted_runs, "part int, shared binary, rest binary, again binary, ids binary, at binary")
     return runs.repartition("part").sortWithinPartitions("part").mapInArrow(merged, "doc_id long, at int")
 
 
 def repeats(runs: list[list[bytes]]) -> Iterator[pa.RecordBatch]:
-    """Merge the runs of one range and return the places of all grams that more than one of them has."""
-    twice = [bytearray(len(run[0])) for run in runs]
+    """Merge the runs of one range and return the first places of all grams that occur twice."""
+    twice = [bytearray(run[2]) for run in runs]
     place, last = [0] * len(runs), (0, 0)
     for run, equal in LoserTree([(run[0], run[1]) for run in runs]):
         here = run, place[run]
@@ -226,7 +226,7 @@ def repeats(runs: list[list[bytes]]) -> Iterator[pa.RecordBatch]:
 
 def places_of(run: list[bytes], chosen: slice | np.ndarray) -> pa.RecordBatch:
     """The chosen ids and positions of a run."""
-    ids, at = np.frombuffer(run[2], np.int64)[chosen], np.frombuffer(run[3], np.int32)[chosen]
+    ids, at = np.frombuffer(run[3], np.int64)[chosen], np.frombuffer(run[4], np.int32)[chosen]
     return pa.RecordBatch.from_arrays([pa.array(ids), pa.array(at)], names=["doc_id", "at"])
 
 
@@ -391,9 +391,11 @@ def remove_repeats(docs: DataFrame, length: int = 200, id_col: str = "doc_id", t
     places = repeated_anchors(known, length)
     found = persist_parquet(contexts(known, places, length), f"{path}/contexts")
     around = found.where("kind = 0").select("gram", "context", "before", "around", "n")
-    crowded = persist_parquet(around.groupBy("gram").count().where(F.col("count") > CROWD).select("gram"), f"{path}/crowded")
-    judged = judged_contexts(around.join(crowded, "gram", "left_anti"), length).union(
-        judged_in_crowds(around.join(crowded, "gram", "left_semi"), length))
+    # Grams are counted in groups of a tenth of a crowd on average, so few of them go with a crowded one.
+    grouped = around.withColumn("group", F.pmod("gram", F.lit(1 + 10 * around.count() // CROWD)))
+    crowded = persist_parquet(grouped.groupBy("group").count().where(F.col("count") > CROWD).select("group"), f"{path}/crowded")
+    judged = judged_contexts(grouped.join(crowded, "group", "left_anti").drop("group"), length).union(
+        judged_in_crowds(grouped.join(crowded, "group", "left_semi").drop("group"), length))
     open_ = found.where("kind = 1").select("doc_id", "start", "context")
     spans = open_.join(judged, "context").select("doc_id", (F.col("start") + F.col("low")).alias("start"), (F.col("start") + F.col("high")).alias("end"))
     per_text = spans.union(found.where("kind = 2").select("doc_id", "start", "end")).groupBy("doc_id").agg(
