@@ -59,9 +59,18 @@ def faq_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     return gt.withColumn("query_id", _row_key("question", "course", "document"))
 
 
-def _faq_index(corpus: DataFrame, keys=()):
-    f = text_fields(corpus, "rid", {f: f for f in FAQ_FIELDS}, keys)
-    return build_index(f, keys)
+def numbered_records(corpus: DataFrame) -> DataFrame:
+    """The corpus written once, with ``record_no`` counting up by id, question, answer and record key.
+
+    The number stands for the record in the index and breaks ties, so texts are
+    joined to the final hits only.
+    """
+    ordered = corpus.orderBy("id", "question", "answer", "rid").withColumn("record_no", F.monotonically_increasing_id())
+    return persist_parquet(ordered, f"{new_run_dir(corpus.sparkSession, 'faq_records')}/records")
+
+
+def _faq_index(records: DataFrame, keys=()):
+    return build_index(text_fields(spread(records), "record_no", {f: f for f in FAQ_FIELDS}, keys), keys)
 
 
 def faq_search(corpus: DataFrame, queries: DataFrame, k: int = 5, by_course: bool = True, boosts=FAQ_BOOSTS) -> DataFrame:
@@ -72,13 +81,13 @@ def faq_search(corpus: DataFrame, queries: DataFrame, k: int = 5, by_course: boo
     query with a null course matches nothing and the filter precedes the top-k.
     """
     keys = ("course",) if by_course else ()
-    idx = _faq_index(corpus, keys)
+    records = numbered_records(corpus)
+    idx = _faq_index(records, keys)
     qt = query_terms(queries, "query_id", "question", keys=list(keys))
     scores = combine_fields(tfidf_field_scores(qt, idx), boosts, "sum").filter(F.col("score") > 0)
-    docs = corpus.select(F.col("rid").alias("doc_id"), "id", "course", "section", "question", "answer")
-    ranked = top_k(scores.join(docs, "doc_id"), ["query_id"], "score", k, ["id", "question", "answer", "doc_id"])
-    return ranked.select(
-        "query_id", F.col("doc_id").alias("rid"), "id", "course", "section", "question", "answer",
+    ranked = top_k(scores, ["query_id"], "score", k, ["doc_id"]).withColumnRenamed("doc_id", "record_no")
+    return ranked.join(records, "record_no").select(
+        "query_id", "rid", "id", "course", "section", "question", "answer",
         F.col("rank").cast("int").alias("rank"), "score",
     )
 
@@ -115,7 +124,7 @@ def _setting_score(setting: tuple, fields: tuple = FAQ_FIELDS) -> Column:
     return F.lit(float(qb)) * F.col(q) + F.lit(float(ab)) * F.col(a) + F.lit(float(sb)) * F.col(s)
 
 
-def _setting_thresholds(fields: DataFrame, docs: DataFrame, settings: list[tuple], k: int, score_cols: tuple) -> DataFrame:
+def _setting_thresholds(fields: DataFrame, settings: list[tuple], k: int, score_cols: tuple) -> DataFrame:
     """Per query, a lower bound on the k-th best rounded score of every setting.
 
     The k best records of each single field form a small candidate set per
@@ -126,7 +135,7 @@ def _setting_thresholds(fields: DataFrame, docs: DataFrame, settings: list[tuple
     """
     per_field = None
     for f in score_cols:
-        top = top_k(fields.filter(F.col(f) > 0), ["query_id"], f, k, ["tie_no"]).select(
+        top = top_k(fields.filter(F.col(f) > 0), ["query_id"], f, k, ["doc_id"]).select(
             "query_id", "doc_id", *score_cols
         )
         per_field = top if per_field is None else per_field.unionByName(top)
@@ -167,25 +176,18 @@ def boost_settings_metrics(corpus: DataFrame, queries: DataFrame, settings: list
     """
     spark = corpus.sparkSession
     out = new_run_dir(spark, "boost_settings")
-    idx = _faq_index(corpus)
+    records = numbered_records(corpus)
+    idx = _faq_index(records)
     qt = query_terms(queries, "query_id", "question")
     fields = pivot_fields(tfidf_field_scores(qt, idx), FAQ_FIELDS)
-    # The tie order (id, question, answer, record key) as one number: a
-    # distributed sort numbered in order, written once so every use agrees.
-    docs = persist_parquet(
-        corpus.select(F.col("rid").alias("doc_id"), "id", "question", "answer")
-        .orderBy("id", "question", "answer", "doc_id")
-        .select("doc_id", "id", F.monotonically_increasing_id().alias("tie_no")),
-        f"{out}/tie_order",
-    )
     sfields = tuple(f"s_{f}" for f in FAQ_FIELDS)
     # Field scores of every (query, record) pair feed four branches; they are
     # written once instead of being recomputed per branch.
     ranked_fields = persist_parquet(
-        fields.withColumnsRenamed({f: f"s_{f}" for f in FAQ_FIELDS}).join(docs.drop("id"), "doc_id"),
+        fields.withColumnsRenamed({f: f"s_{f}" for f in FAQ_FIELDS}),
         f"{out}/field_scores",
     )
-    bounds = _setting_thresholds(ranked_fields, docs, settings, k, sfields)
+    bounds = _setting_thresholds(ranked_fields, settings, k, sfields)
     bounded = ranked_fields.join(bounds, "query_id", "left")
 
     def bound(pos: int) -> Column:
@@ -204,11 +206,11 @@ def boost_settings_metrics(corpus: DataFrame, queries: DataFrame, settings: list
         F.struct(F.lit(st[0]).alias("sid"), _setting_score(st, sfields).alias("score"), bound(pos).alias("b"))
         for pos, st in enumerate(settings)
     ])
-    scored = cand.select("query_id", "doc_id", "tie_no", F.explode(grid).alias("g")).select(
-        "query_id", "doc_id", "tie_no", F.col("g.sid").alias("sid"), F.col("g.score").alias("score"),
+    scored = cand.select("query_id", "doc_id", F.explode(grid).alias("g")).select(
+        "query_id", "doc_id", F.col("g.sid").alias("sid"), F.col("g.score").alias("score"),
         F.col("g.b").alias("b"),
     ).filter((F.col("score") > 0) & (F.col("score") >= F.col("b") - F.lit(1e-9)))
-    ranked = top_k(scored, ["sid", "query_id"], "score", k, ["tie_no"]).join(docs.select("doc_id", "id"), "doc_id")
+    ranked = top_k(scored, ["sid", "query_id"], "score", k, ["doc_id"]).join(records.select(F.col("record_no").alias("doc_id"), "id"), "doc_id")
     rel = ranked.join(queries.select("query_id", "document"), "query_id").filter(F.col("id") == F.col("document"))
     first = rel.groupBy("sid", "query_id").agg(F.min("rank").alias("first_rank"))
     n_q = queries.count()
