@@ -14,14 +14,16 @@ fields (``rid``); the stored id stays a column and decides relevance.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.text import content_id, strip_bom_and_space
 from quarry.operators.lexical import combine_fields, pivot_fields, query_terms, tfidf_field_scores
 from quarry.operators.ranking import top_k
-from quarry.operators.textindex import build_index, text_fields
-from quarry.session import new_run_dir, persist_parquet, read_table, spread
+from quarry.operators.textindex import TextIndex, build_index, text_fields
+from quarry.session import new_run_dir, persist_parquet, read_table, read_text, spread, work_root, write_text
 
 FAQ_FIELDS = ("question", "answer", "section")
 FAQ_BOOSTS = {"question": 3.0, "answer": 1.0, "section": 0.5}
@@ -80,10 +82,37 @@ def faq_search(corpus: DataFrame, queries: DataFrame, k: int = 5, by_course: boo
     The course is an equi-join key between query terms and postings, so a
     query with a null course matches nothing and the filter precedes the top-k.
     """
-    keys = ("course",) if by_course else ()
     records = numbered_records(corpus)
-    idx = _faq_index(records, keys)
-    qt = query_terms(queries, "query_id", "question", keys=list(keys))
+    return search_records(records, _faq_index(records, ("course",) if by_course else ()), queries, k, boosts)
+
+
+def stored_faq_index(spark: SparkSession, data_dir: str) -> tuple[DataFrame, TextIndex]:
+    """Numbered records and their index by course, opened if an earlier run stored them for the same FAQ records.
+
+    A file named after the records' digest names the folder of the finished
+    index, so a changed FAQ gets a new index and half-written ones are never read.
+    """
+    columns = ("id", "course", "section", "question", "answer")
+    digest = read_table(spark, data_dir, "faq_docs").agg(
+        F.count(F.lit(1)), *[F.sum(F.xxhash64(F.lit(seed), *columns).cast("decimal(38,0)")) for seed in (1, 2)]).first()
+    entry = f"{work_root(spark)}/quarry/faq_index/" + "_".join(str(x or 0) for x in digest)
+    known = read_text(spark, entry)
+    if known is None:
+        path = new_run_dir(spark, "stored_faq_index")
+        records = numbered_records(faq_corpus(spark, data_dir))
+        idx = _faq_index(records, ("course",))
+        for name, table in (("records", records), ("postings", idx.postings), ("terms", idx.terms)):
+            table.write.parquet(f"{path}/{name}")
+        known = json.dumps({"path": path, "n_docs": idx.n_docs, "avg_len": idx.avg_len, "n_by_field": idx.n_by_field})
+        write_text(spark, entry, known)
+    found = json.loads(known)
+    records, postings, terms = (spark.read.parquet(f"{found['path']}/{name}") for name in ("records", "postings", "terms"))
+    return records, TextIndex(postings, terms, found["n_docs"], found["avg_len"], ("course",), found["n_by_field"])
+
+
+def search_records(records: DataFrame, idx: TextIndex, queries: DataFrame, k: int = 5, boosts=FAQ_BOOSTS) -> DataFrame:
+    """``faq_search`` over numbered records that are indexed already."""
+    qt = query_terms(queries, "query_id", "question", keys=list(idx.keys))
     scores = combine_fields(tfidf_field_scores(qt, idx), boosts, "sum").filter(F.col("score") > 0)
     ranked = top_k(scores, ["query_id"], "score", k, ["doc_id"]).withColumnRenamed("doc_id", "record_no")
     return ranked.join(records, "record_no").select(

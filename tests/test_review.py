@@ -2,7 +2,7 @@
 
 import pytest
 
-from quarry.plans import answers, chunking, monitoring, paragraphs, review, vectors
+from quarry.plans import answers, chunking, faq, monitoring, paragraphs, review, vectors
 
 CASES = [
     (review.build_labelling_set, review.BUILD_LABELLING_SET_SQL),
@@ -76,3 +76,22 @@ def test_exported_vectors_read_back_unchanged(spark, tables, folder):
     stored = spark.read.parquet(f"{data_dir}/doc_vectors.parquet").where("size(embedding) = 384 AND NOT exists(embedding, x -> x IS NULL OR isnan(x))")
     want = {r["id"]: (r["doc_id"], r["course"], r["embedding"]) for r in stored.collect()}
     assert {r["id"]: (r["doc_id"], r["course"], r["embedding"]) for r in vectors.export_vectors(spark, data_dir).collect()} == want
+
+
+def test_votes_per_faq_record(spark, small_dir, monkeypatch):
+    """Votes equal a count over single searches, and a second run opens the stored index."""
+    got = {(r["course"], r["id"]): (r["n_up"], r["n_down"]) for r in review.votes_per_faq_record(spark, small_dir).collect()}
+    last = {}
+    for r in spark.read.parquet(f"{small_dir}/call_feedback.parquet").where("source = 'user' AND score IN (1, -1)").orderBy("timestamp", "id").collect():
+        last[r["conversation_id"]] = r["score"]
+    asked = {r["id"]: r for r in spark.read.parquet(f"{small_dir}/llm_calls.parquet").select("id", "course", "question").collect() if r["id"] in last}
+    queries = spark.createDataFrame([(str(k), r["course"], f"{r['question'] or ''} ".upper() * 2) for k, r in asked.items()], "query_id string, course string, question string")
+    best = {int(r["query_id"]): r["id"] for r in faq.faq_search(faq.faq_corpus(spark, small_dir), queries, k=1).collect()}
+    want = {}
+    for k, r in asked.items():
+        up, down = want.get((r["course"], best.get(k)), (0, 0))
+        want[r["course"], best.get(k)] = (up + (last[k] == 1), down + (last[k] == -1))
+    assert got == want
+    monkeypatch.setattr(faq, "build_index", None)
+    again = review.votes_per_faq_record(spark, small_dir).collect()
+    assert {(r["course"], r["id"]): (r["n_up"], r["n_down"]) for r in again} == got
