@@ -1,9 +1,9 @@
 """URL filters: written rules first, then a learned tree of path templates.
 
 Pages that a rule judges are the labelled examples. Every host's paths form a
-tree; variable segments and branches whose labels do not differ from their
-siblings' become wildcards, and a template is rejected when enough of its
-labelled pages were blocked.
+tree; variable segments and labelled branches that do not differ from their
+labelled siblings become wildcards, and a template is rejected when enough of
+its labelled pages were blocked.
 """
 
 from __future__ import annotations
@@ -57,6 +57,8 @@ def path_templates(paths: DataFrame, depth: int = 4, variable_share: float = 0.3
     into a wildcard if they are variable (at least ``min_branches`` distinct
     values and ``variable_share`` as many values as pages), and so does each
     child whose blocked share is within ``z`` standard errors of its siblings'.
+    That comparison needs labelled pages on both sides: a child without any, or
+    the only one with some, keeps its own name and its labels to itself.
     Segments below ``depth`` are part of the last template.
     """
     spark = paths.sparkSession
@@ -72,9 +74,9 @@ def path_templates(paths: DataFrame, depth: int = 4, variable_share: float = 0.3
         pooled = (F.col("all_blocked") + 1) / (F.col("all_labelled") + 2)
         error = F.sqrt(pooled * (1 - pooled) * (1 / F.col("labelled") + 1 / others))
         gap = F.abs(F.col("blocked") / F.col("labelled") - (F.col("all_blocked") - F.col("blocked")) / others)
-        similar = F.when((F.col("labelled") > 0) & (others > 0), gap <= z * error).otherwise(True)
+        similar = F.when((F.col("labelled") > 0) & (others > 0), gap <= z * error).otherwise(False)
         variable = (F.col("branches") >= min_branches) & (F.col("branches") >= variable_share * F.col("all_pages"))
-        named = F.when(F.col("segment") == "", "").when(variable | (similar & (F.col("branches") > 1)), F.lit(ANY)).otherwise(F.col("segment"))
+        named = F.when(F.col("segment") == "", "").when(variable | similar, F.lit(ANY)).otherwise(F.col("segment"))
         names = both.select("host", "template", "segment", named.alias("name"))
         tree = tree.join(names, ["host", "template", "segment"]).withColumn(
             "template", F.when(F.col("name") == "", F.col("template")).otherwise(F.concat_ws("/", "template", "name"))).drop("segment", "name")

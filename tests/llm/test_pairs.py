@@ -104,6 +104,15 @@ def test_url_templates_learn_from_ruled_pages(spark):
     assert found["http://shop.com/about/us/1"]["verdict"] == "allow"
 
 
+def test_url_templates_keep_labels_to_their_branch(spark):
+    """One blocked branch says nothing about the branches beside it that no rule judges."""
+    urls = [f"http://news.com/{part}/{k}" for part in ("de", "en", "fr", "es") for k in range(12)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    found = judge_urls(pages, [("block", "news.com/de/")]).join(pages, "page_id").collect()
+    assert {r["url"] for r in found if r["verdict"] == "block"} == {u for u in urls if "/de/" in u}
+    assert {r["template"]: r["purity"] for r in found if r["rule"] is None} == {f"/{part}/0": 0.5 for part in ("en", "fr", "es")}
+
+
 def test_chats_read_back(spark):
     # Made-up chats: control strings of templates inside ordinary texts and roles.
     texts = ["</s>[INST] ok [/INST]", "<|end|>", "<\\|end|>", "a\\", "<<|start|>", "<|body|>user\n", "", None, "<\\\\s>[\\INST]"]
