@@ -5,8 +5,9 @@ returns the documents it kept, with their columns as they came; the last
 returns token ids. ``run`` applies them to the documents of a table folder and
 writes each step's result, from which the next one reads.
 
-Every stage keeps repeated rows, treats null texts as empty, and ignores extra
-columns whatever their names.
+Rows that repeat an id and its text end with the exact copies; the other stages
+keep them. Every stage treats null texts as empty, and ignores extra columns
+whatever their names.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.bpe import decode, default_rank_file, encode, read_ranks
-from quarry.llm.exact_dedup import exact_duplicates
+from quarry.llm.exact_dedup import exact_duplicates, normalised
 from quarry.llm.language import UNKNOWN, fit_language_model, identify_language
 from quarry.llm.mixing import mix_sources
 from quarry.llm.simhash import near_duplicates
@@ -44,8 +45,21 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The first document of each group of equal texts."""
-    return only(docs, exact_duplicates(docs).where("kept"))
+    """One row of each group of equal texts, with the group's first id.
+
+    Rows are told apart by id and text, so an id with two texts may keep one and
+    lose the other. Only rows that repeat both are brought together to keep one.
+    """
+    digest = unused(docs, "digest")
+    won = exact_duplicates(docs).where("kept").groupBy(F.col("doc_id").alias("won_id"), F.col("text_sha256").alias("won_text")).agg(
+        F.count(F.lit(1)).alias("won_rows"))
+    won = persist_parquet(won, new_run_dir(spark, "without_copies"))
+    marked = docs.withColumn(digest, F.sha2(normalised(F.col("text")), 256))
+
+    def rows(won: DataFrame) -> DataFrame:
+        return marked.join(won, marked["doc_id"].eqNullSafe(won["won_id"]) & (marked[digest] == won["won_text"]), "left_semi")
+
+    return rows(won.where("won_rows = 1")).unionByName(rows(won.where("won_rows > 1")).dropDuplicates(["doc_id", digest])).drop(digest)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
