@@ -13,4 +13,7 @@ vectors; ``queries`` applies them to whole table folders:
 * ``bpe``           byte-level byte-pair encoding and decoding
 * ``neighbours``    nearest neighbours by cosine
 * ``quality``       a quality classifier over document statistics
+* ``resampling``    documents drawn for their likeness to target texts
+* ``secrets``       credentials, by patterns and by how random a string looks
+* ``hard_negatives``  vectors of other labels that score nearly as high as positives
 """

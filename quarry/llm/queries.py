@@ -6,7 +6,7 @@ summary of the operator's result per row: digests instead of long texts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.bpe import decode, default_rank_file, encode, read_ranks
@@ -15,6 +15,8 @@ from quarry.llm.language import fit_language_model, identify_language
 from quarry.llm.mixing import mix_sources
 from quarry.llm.neighbours import nearest_neighbours
 from quarry.llm.quality import score_quality
+from quarry.llm.resampling import resample_towards
+from quarry.llm.secrets import ACCESS, ASSIGN, HEX, find_secrets, listed
 from quarry.llm.simhash import near_duplicates
 from quarry.llm.suffix_dedup import remove_repeats
 from quarry.llm.text import crc_fold
@@ -80,3 +82,18 @@ def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     return remove_repeats(read_table(spark, data_dir, "documents"), length=200).select(
         "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def draw_benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn for their likeness to the benchmark texts."""
+    drawn = resample_towards(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), length=1, buckets=10_000, percent=10)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def scan_document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets of every document: counts by written pattern, and the places of all."""
+    def count(kind: str) -> Column:
+        return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return find_secrets(read_table(spark, data_dir, "documents")).select(
+        "doc_id", *map(count, (ASSIGN, ACCESS, HEX)), F.sha2(listed(F.col("base")), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
