@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -24,8 +24,8 @@ from quarry.llm.text import decoded
 #: The split pattern that belongs to the rank files.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Encoded pieces that a task remembers; when there are more, it starts anew.
-REMEMBERED = 500_000
+#: Bytes of encoded pieces that a task remembers, and what an entry takes beside its text; beyond that it starts anew.
+REMEMBERED_BYTES, ENTRY_BYTES = 48 << 20, 200
 
 
 def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
@@ -76,32 +76,46 @@ class Pieces(dict):
 
     def __init__(self, ranks: dict[bytes, int]):
         super().__init__()
-        self.ranks = ranks
+        self.ranks, self.bytes = ranks, 0
 
     def __missing__(self, piece: str) -> bytes:
-        if len(self) >= REMEMBERED:
+        ids = np.array(merged(piece.encode(), self.ranks), "<u4").tobytes()
+        self.bytes += ENTRY_BYTES + 4 * len(piece) + len(ids)
+        if self.bytes > REMEMBERED_BYTES:
             self.clear()
-        self[piece] = ids = np.array(merged(piece.encode(), self.ranks), "<u4").tobytes()
+            self.bytes = 0
+        self[piece] = ids
         return ids
 
 
-def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def joined_tokens(ids: bytes, token: Callable[[int], bytes]) -> bytes:
+    """The bytes that ids in their binary form stand for."""
+    return b"".join(map(token, np.frombuffer(ids, "<u4").tolist()))
+
+
+def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text", decoded_name: str | None = None) -> DataFrame:
     """``doc_id, n_tokens, ids`` of every whole text, one row per document.
 
     ``ids`` is binary: the token ids as little-endian unsigned 32-bit numbers.
+    With ``decoded_name``, a column of that name has the bytes that they decode
+    to, read back in the same step.
     Control strings of chat templates are ordinary text. Null texts are empty
     and have no tokens. Repeated rows stay, and other columns are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
-    types = rows.select("doc_id", F.lit(0).cast("long").alias("n_tokens"), F.col("text").alias("ids")).schema
+    types = rows.select("doc_id", F.lit(0).cast("long").alias("n_tokens"), F.col("text").alias("ids"),
+                        *([F.col("text").alias(decoded_name)] if decoded_name else [])).schema
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids_of, split = Pieces(shared.value).__getitem__, regex.compile(SPLIT).findall
+        token = {rank: token for token, rank in shared.value.items()}.__getitem__ if decoded_name else None
         for batch in batches:
             ids = [b"".join(map(ids_of, split(text))) for text in decoded(batch.column(1))]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary())], names=["doc_id", "n_tokens", "ids"])
+            columns = [batch.column(0), pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary())]
+            if token:
+                columns.append(pa.array([joined_tokens(x, token) for x in ids], pa.binary()))
+            yield pa.RecordBatch.from_arrays(columns, names=types.names)
 
     return rows.mapInArrow(encoded, types)
 
@@ -118,7 +132,7 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int], ids_col: str = "ids", te
     def back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         token = shared.value.__getitem__
         for batch in batches:
-            texts = [b"".join(map(token, np.frombuffer(v.as_buffer() or b"", "<u4").tolist())) for v in batch.column(place)]
+            texts = [joined_tokens(v.as_buffer() or b"", token) for v in batch.column(place)]
             yield batch.set_column(place, text_name, pa.array(texts, pa.binary()))
 
     return rows.mapInArrow(back, rows.schema)

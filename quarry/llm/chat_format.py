@@ -39,13 +39,25 @@ def text_part(text: Column) -> Column:
 
 
 def flattened(parts: Column) -> Column:
-    """The parts of a message in order as one string, attachments as placeholders."""
-    def visit(part: Column) -> Column:
-        shown = escaped(F.coalesce(part["text"], F.lit("")))
-        for kind, mark in PLACEHOLDERS.items():
-            shown = F.when(part["kind"] == kind, F.lit(mark)).otherwise(shown)
-        return shown
-    return F.array_join(F.transform(F.coalesce(parts, F.array().cast(PART_TYPE)), visit), "")
+    """The parts of a message in order as one string, attachments as placeholders.
+
+    Texts that follow each other are joined before they are escaped, so no
+    control string can arise where they meet.
+    """
+    held = F.coalesce(parts, F.array().cast(PART_TYPE))
+    places = F.filter(F.transform(held, lambda p, i: F.when(p["kind"].isin(*PLACEHOLDERS), i)), lambda i: i.isNotNull())
+    edges = F.concat(F.array(F.lit(-1)), places, F.array(F.size(held)))
+
+    def visit(before: Column, k: Column) -> Column:
+        """The texts after one attachment, and the placeholder of the next."""
+        end = F.get(edges, k + 1)
+        texts = F.transform(F.slice(held, before + 2, end - before - 1), lambda p: F.coalesce(p["text"], F.lit("")))
+        mark = F.lit("")
+        for kind, placeholder in PLACEHOLDERS.items():
+            mark = F.when(F.get(held, end)["kind"] == kind, F.lit(placeholder)).otherwise(mark)
+        return F.concat(escaped(F.array_join(texts, "")), mark)
+
+    return F.array_join(F.transform(F.slice(edges, F.lit(1), F.size(edges) - 1), visit), "")
 
 
 def format_chats(turns: DataFrame, conv_col: str = "conv_id", turn_col: str = "turn", role_col: str = "role",

@@ -34,9 +34,10 @@ class LanguageModel:
 def ngram_blocks(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Hashed n-grams of lower-cased texts as (text number, bucket) arrays, in bounded blocks.
 
-    Two zero characters stand before each text, so n-grams at its edges are
-    kept and none spans two texts. Texts longer than a block are cut with
-    enough overlap that every n-gram appears once.
+    Two zero characters stand before and after each text, so n-grams at its edges
+    are kept and none spans two texts. Texts longer than a block are cut with
+    enough overlap that every n-gram appears once. The last characters of each
+    part start none, so what a text yields does not depend on its neighbours.
     """
     width = max(LENGTHS)
     codes, owner, size = [], [], 0
@@ -44,20 +45,22 @@ def ngram_blocks(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     def hashed():
         chars, owners = np.concatenate(codes), np.concatenate(owner)
         n = len(chars) - width + 1
+        starts = np.flatnonzero(owners[:n] >= 0)
+        owners = owners[starts]
         for length in LENGTHS:
             h = chars[:n].astype(np.uint32) + np.uint32(length)
             for k in range(1, length):
                 h = h * np.uint32(0x9E3779B1) + chars[k:n + k]
             h ^= h >> np.uint32(15)
             h *= np.uint32(0x85EBCA6B)
-            yield owners[:n], (h >> np.uint32(17)).astype(np.int32)
+            yield owners, (h[starts] >> np.uint32(17)).astype(np.int32)
 
     for number, text in enumerate(texts):
         chars = np.frombuffer(("\0" * (width - 1) + text.lower() + "\0" * (width - 1)).encode("utf-32-le", "replace"), np.uint32)
         for start in range(0, len(chars) - width + 1, BLOCK_CHARS):
             part = chars[start:start + BLOCK_CHARS + width - 1]
             codes.append(part)
-            owner.append(np.full(len(part), number, np.int32))
+            owner.append(np.r_[np.full(len(part) - width + 1, number, np.int32), np.full(width - 1, -1, np.int32)])
             size += len(part)
             if size >= BLOCK_CHARS:
                 yield from hashed()
@@ -112,20 +115,22 @@ def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "te
     Null texts and those without any letter are ``und`` with score 0, as is
     everything if the model knows no language. Of equally likely languages the
     first by name wins. Columns of ``docs`` that have the names of the two new
-    ones are replaced; all others stay as they are.
+    ones, in any case, are replaced; all others stay as they are.
     """
     languages, log_prior = model.languages, model.log_prior
     shared = docs.sparkSession.sparkContext.broadcast(model.log_prob)
-    kept = [c for c in docs.columns if c not in (lang_name, score_name)]
-    rest = docs.select(*[docs[f"`{c}`"] for c in kept], docs[f"`{text_col}`"].cast("binary"))
+    kept = [c for c in docs.columns if c.lower() not in (lang_name.lower(), score_name.lower())]
     names = [f"c{k}" for k in range(len(kept))] + ["lang", "score"]
-    inner = rest.toDF(*names[:-2], "text")
+    # The text goes to the tasks once: as the column that stays, or else as one more.
+    sent = kept if text_col in kept else [*kept, text_col]
+    place = sent.index(text_col)
+    inner = docs.select(*[docs[f"`{c}`"].alias(f"c{k}") for k, c in enumerate(sent)])
     types = inner.select(*names[:-2], F.lit("").alias("lang"), F.lit(0.0).alias("score")).schema
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         log_prob = shared.value
         for batch in batches:
-            texts = list(decoded(batch.column(batch.num_columns - 1)))
+            texts = list(decoded(batch.column(place).cast(pa.binary())))
             total = np.tile(log_prior, (len(texts), 1))
             for owners, buckets in ngram_blocks(texts) if languages else ():
                 first = np.flatnonzero(np.r_[True, owners[1:] != owners[:-1]])
@@ -137,7 +142,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "te
                 odds = np.exp(some - some.max(axis=1, keepdims=True))
                 best[lettered] = np.array(languages, object)[some.argmax(axis=1)]
                 sure[lettered] = 1 / odds.sum(axis=1)
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(best, pa.string()), pa.array(sure)], names=names)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:len(kept)], pa.array(best, pa.string()), pa.array(sure)], names=names)
 
     return inner.mapInArrow(score, types).toDF(*kept, lang_name, score_name)
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.bpe import decode, default_rank_file, encode, read_ranks
+from quarry.llm.bpe import default_rank_file, encode, read_ranks
 from quarry.llm.exact_dedup import exact_duplicates
 from quarry.llm.language import fit_language_model, identify_language
 from quarry.llm.mixing import mix_sources
@@ -59,8 +59,7 @@ def predict_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_documents(spark: SparkSession, data_dir: str, rank_file: str | None = None) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     ranks = read_ranks(spark, rank_file or default_rank_file())
-    encoded = encode(read_table(spark, data_dir, "documents"), ranks)
-    return decode(encoded, ranks).select(
+    return encode(read_table(spark, data_dir, "documents"), ranks, decoded_name="decoded").select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 

@@ -151,7 +151,7 @@ class LoserTree:
 
 
 def repeated_anchors(docs: DataFrame, length: int) -> DataFrame:
-    """``doc_id, at`` of every anchor whose gram occurs more than once.
+    """``key, at`` of every anchor whose gram occurs more than once, from rows of (``key``, ``text``).
 
     A run gives the merge each gram once, at its first place, marked if it has
     more; those are settled and pass by the merge. So a gram that is everywhere weighs no
@@ -207,7 +207,7 @@ def repeated_anchors(docs: DataFrame, length: int) -> DataFrame:
 
     run_schema = pa.schema([("part", pa.int32())] + [(c, pa.binary()) for c in ("shared", "rest", "again", "ids", "at")])
     runs = docs.mapInArrow(sorted_runs, "part int, shared binary, rest binary, again binary, ids binary, at binary")
-    return runs.repartition("part").sortWithinPartitions("part").mapInArrow(merged, "doc_id long, at int")
+    return runs.repartition("part").sortWithinPartitions("part").mapInArrow(merged, "key long, at int")
 
 
 def repeats(runs: list[list[bytes]]) -> Iterator[pa.RecordBatch]:
@@ -227,7 +227,7 @@ def repeats(runs: list[list[bytes]]) -> Iterator[pa.RecordBatch]:
 def places_of(run: list[bytes], chosen: slice | np.ndarray) -> pa.RecordBatch:
     """The chosen ids and positions of a run."""
     ids, at = np.frombuffer(run[3], np.int64)[chosen], np.frombuffer(run[4], np.int32)[chosen]
-    return pa.RecordBatch.from_arrays([pa.array(ids), pa.array(at)], names=["doc_id", "at"])
+    return pa.RecordBatch.from_arrays([pa.array(ids), pa.array(at)], names=["key", "at"])
 
 
 def binary_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -250,7 +250,8 @@ def contexts(docs: DataFrame, places: DataFrame, length: int) -> DataFrame:
 
     One table with three kinds of rows: distinct contexts of a batch, anchors
     whose context is yet to be judged, and spans that are settled because the
-    same context occurs twice in the batch.
+    same context occurs twice in the batch. A context is known by its hash and
+    its gram's.
     """
     reach = length - GRAM
 
@@ -258,36 +259,36 @@ def contexts(docs: DataFrame, places: DataFrame, length: int) -> DataFrame:
         for batch in batches:
             known: dict[int, list] = {}
             found = []
-            for doc_id, text, spots in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
+            for own, doc_id, text, spots in zip(*(batch.column(c).to_pylist() for c in (0, 1)), batch.column(2), batch.column(3)):
                 raw = text.as_buffer().to_pybytes()
                 spots = np.unique(spots.values.to_numpy())
                 keys = []
                 for at in spots.tolist():
                     start = max(at - reach, 0)
                     around = raw[start:at + length]
-                    key = xxhash.xxh3_64_intdigest(around, at - start) >> 1
+                    key = xxhash.xxh3_64_intdigest(raw[at:at + GRAM]) >> 1, xxhash.xxh3_64_intdigest(around, at - start) >> 1
                     keys.append(key)
                     if key in known:
-                        known[key][3] += 1
+                        known[key][2] += 1
                     else:
-                        known[key] = [xxhash.xxh3_64_intdigest(raw[at:at + GRAM]) >> 1, at - start, around, 1]
-                found.append((doc_id, len(raw), spots, keys))
-            rows = [(0, None, None, None, key, *value) for key, value in known.items()]
-            for doc_id, size, spots, keys in found:
-                settled = np.array([known[k][3] > 1 and len(known[k][2]) >= length for k in keys], bool)
-                rows += [(1, doc_id, at, None, key, None, None, None, None) for at, key, s in zip(spots.tolist(), keys, settled) if not s]
+                        known[key] = [at - start, around, 1]
+                found.append((own, doc_id, len(raw), spots, keys))
+            rows = [(0, None, None, None, None, *key, *value) for key, value in known.items()]
+            for own, doc_id, size, spots, keys in found:
+                settled = np.array([known[k][2] > 1 and len(known[k][1]) >= length for k in keys], bool)
+                rows += [(1, own, doc_id, at, None, *key, None, None, None) for at, key, s in zip(spots.tolist(), keys, settled) if not s]
                 if settled.any():
                     at = spots[settled].astype(np.int64)
                     spans = joined_spans(np.c_[np.maximum(at - reach, 0), np.minimum(at + length, size)])
-                    rows += [(2, doc_id, a, b, None, None, None, None, None) for a, b in spans.tolist()]
+                    rows += [(2, own, doc_id, a, b, None, None, None, None, None) for a, b in spans.tolist()]
             for k in range(0, len(rows), 50_000):
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows[k:k + 50_000]), types)], names=names)
 
-    types = [pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.int64()]
-    names = ["kind", "doc_id", "start", "end", "context", "gram", "before", "around", "n"]
-    spots = places.groupBy("doc_id").agg(F.collect_list("at").alias("spots"))
-    return docs.join(spots, "doc_id").mapInArrow(
-        gather, "kind int, doc_id long, start long, end long, context long, gram long, before int, around binary, n long")
+    types = [pa.int32(), *[pa.int64()] * 6, pa.int32(), pa.binary(), pa.int64()]
+    names = ["kind", "key", "doc_id", "start", "end", "gram", "context", "before", "around", "n"]
+    spots = places.groupBy("key").agg(F.collect_list("at").alias("spots"))
+    return docs.join(spots, "key").select("key", "doc_id", "text", "spots").mapInArrow(
+        gather, "kind int, key long, doc_id long, start long, end long, gram long, context long, before int, around binary, n long")
 
 
 def merged_contexts(found: DataFrame) -> DataFrame:
@@ -304,21 +305,21 @@ def judged_in_crowds(found: DataFrame, length: int) -> DataFrame:
         for batch in batches:
             for k in range(0, len(batch), 500):
                 rows = []
-                for context, before, around, n in zip(*(c.to_pylist() for c in batch.slice(k, 500).columns)):
-                    rows += [(xxhash.xxh3_128_digest(around[i:i + length]), context, before - i, n)
+                for gram, context, before, around, n in zip(*(c.to_pylist() for c in batch.slice(k, 500).columns)):
+                    rows += [(xxhash.xxh3_128_digest(around[i:i + length]), gram, context, before - i, n)
                              for i in range(min(before, len(around) - length) + 1)]
                 if rows:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=["stretch", "context", "shift", "n"])
+                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=["stretch", "gram", "context", "shift", "n"])
 
-    types = [pa.binary(), pa.int64(), pa.int32(), pa.int64()]
-    cut = merged_contexts(found).select("context", "before", "around", "n").mapInArrow(stretches, "stretch binary, context long, shift int, n long")
+    types = [pa.binary(), pa.int64(), pa.int64(), pa.int32(), pa.int64()]
+    cut = merged_contexts(found).mapInArrow(stretches, "stretch binary, gram long, context long, shift int, n long")
     again = cut.groupBy("stretch", "shift").agg(F.sum("n").alias("places")).where("places > 1")
-    return cut.join(again, ["stretch", "shift"], "left_semi").groupBy("context").agg(
+    return cut.join(again, ["stretch", "shift"], "left_semi").groupBy("gram", "context").agg(
         (-F.max("shift")).cast("long").alias("low"), (F.lit(length) - F.min("shift")).cast("long").alias("high"))
 
 
 def judged_contexts(found: DataFrame, length: int) -> DataFrame:
-    """``context, low, high``: the span around an anchor that repeated stretches cover, relative to the anchor."""
+    """``gram, context, low, high``: the span around an anchor that repeated stretches cover, relative to the anchor."""
     reach = length - GRAM
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -369,9 +370,9 @@ def judged_contexts(found: DataFrame, length: int) -> DataFrame:
                 low[again] = shift
         hit = low >= 0
         return pa.RecordBatch.from_arrays(
-            [table.column(1).filter(pa.array(hit)), pa.array(-low[hit]), pa.array(high[hit])], names=["context", "low", "high"])
+            [*(table.column(c).filter(pa.array(hit)) for c in (0, 1)), pa.array(-low[hit]), pa.array(high[hit])], names=["gram", "context", "low", "high"])
 
-    return merged_contexts(found.repartition("gram")).sortWithinPartitions("gram").mapInArrow(judge, "context long, low long, high long")
+    return merged_contexts(found.repartition("gram")).sortWithinPartitions("gram").mapInArrow(judge, "gram long, context long, low long, high long")
 
 
 def remove_repeats(docs: DataFrame, length: int = 200, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -382,13 +383,15 @@ def remove_repeats(docs: DataFrame, length: int = 200, id_col: str = "doc_id", t
     so do overlapping strings; no string spans two texts. All strings are judged
     on the texts as they came.
 
-    Null texts are empty. Ids are whole numbers and unique; a text with a null id
-    is kept whole. Other columns are ignored.
+    Null texts are empty. Ids are whole numbers; rows are told apart by id and
+    text, so an id may have several texts, and a text that is there twice is
+    elsewhere, too. A text with a null id is kept whole. Other columns are ignored.
     """
     path = new_run_dir(docs.sparkSession, "remove_repeats")
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
+    rows = rows.withColumn("key", F.xxhash64("doc_id", "text"))
     known = rows.where(F.col("doc_id").isNotNull())
-    places = repeated_anchors(known, length)
+    places = repeated_anchors(known.select("key", "text"), length)
     found = persist_parquet(contexts(known, places, length), f"{path}/contexts")
     around = found.where("kind = 0").select("gram", "context", "before", "around", "n")
     # Grams are counted in groups of a tenth of a crowd on average, so few of them go with a crowded one.
@@ -396,9 +399,9 @@ def remove_repeats(docs: DataFrame, length: int = 200, id_col: str = "doc_id", t
     crowded = persist_parquet(grouped.groupBy("group").count().where(F.col("count") > CROWD).select("group"), f"{path}/crowded")
     judged = judged_contexts(grouped.join(crowded, "group", "left_anti").drop("group"), length).union(
         judged_in_crowds(grouped.join(crowded, "group", "left_semi").drop("group"), length))
-    open_ = found.where("kind = 1").select("doc_id", "start", "context")
-    spans = open_.join(judged, "context").select("doc_id", (F.col("start") + F.col("low")).alias("start"), (F.col("start") + F.col("high")).alias("end"))
-    per_text = spans.union(found.where("kind = 2").select("doc_id", "start", "end")).groupBy("doc_id").agg(
+    open_ = found.where("kind = 1").select("key", "doc_id", "start", "gram", "context")
+    spans = open_.join(judged, ["gram", "context"]).select("key", "doc_id", (F.col("start") + F.col("low")).alias("start"), (F.col("start") + F.col("high")).alias("end"))
+    per_text = spans.union(found.where("kind = 2").select("key", "doc_id", "start", "end")).groupBy("key", "doc_id").agg(
         F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
     per_text = persist_parquet(per_text, f"{path}/spans")
 
@@ -415,5 +418,5 @@ def remove_repeats(docs: DataFrame, length: int = 200, id_col: str = "doc_id", t
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(removed, span), pa.array(kept, pa.binary())],
                                              names=["doc_id", "n_bytes", "spans", "kept"])
 
-    return rows.join(per_text, "doc_id", "left").mapInArrow(
+    return rows.join(per_text, ["key", "doc_id"], "left").select("doc_id", "text", "spans").mapInArrow(
         cut, "doc_id long, n_bytes long, spans array<struct<start: bigint, end: bigint>>, kept binary")

@@ -1,9 +1,9 @@
 """URL filters: written rules first, then a learned tree of path templates.
 
-Pages that a rule judges are the labelled examples. Every host's paths form a
-tree; variable segments and labelled branches that do not differ from their
-labelled siblings become wildcards, and a template is rejected when enough of
-its labelled pages were blocked.
+Pages that a rule judges are labelled examples, and more can be given. Every
+host's paths form a tree; variable segments and labelled branches that do not
+differ from their labelled siblings become wildcards, and a template is rejected
+when enough of its labelled pages were blocked.
 """
 
 from __future__ import annotations
@@ -53,13 +53,13 @@ def path_templates(paths: DataFrame, depth: int = 4, variable_share: float = 0.3
     """Give each path shape of a host its template.
 
     ``paths`` has one row per ``host`` and ``shape`` with ``pages``, ``labelled``
-    and ``blocked`` counts. Level by level, the children of a template merge
-    into a wildcard if they are variable (at least ``min_branches`` distinct
-    values and ``variable_share`` as many values as pages), and so does each
-    child whose blocked share is within ``z`` standard errors of its siblings'.
-    That comparison needs labelled pages on both sides: a child without any, or
-    the only one with some, keeps its own name and its labels to itself.
-    Segments below ``depth`` are part of the last template.
+    and ``blocked`` counts. Level by level, children of a template merge into a
+    wildcard. One with labelled pages does so only if other children have some,
+    too, and its blocked share is within ``z`` standard errors of theirs; the only
+    labelled child keeps its name and its labels to itself. Children without labels
+    join if the children are variable: at least ``min_branches`` distinct values,
+    and ``variable_share`` as many values as pages. Segments below ``depth`` are
+    part of the last template.
     """
     spark = paths.sparkSession
     tree = persist_parquet(paths.withColumn("template", F.lit("")), new_run_dir(spark, "path_templates"))
@@ -74,9 +74,10 @@ def path_templates(paths: DataFrame, depth: int = 4, variable_share: float = 0.3
         pooled = (F.col("all_blocked") + 1) / (F.col("all_labelled") + 2)
         error = F.sqrt(pooled * (1 - pooled) * (1 / F.col("labelled") + 1 / others))
         gap = F.abs(F.col("blocked") / F.col("labelled") - (F.col("all_blocked") - F.col("blocked")) / others)
-        similar = F.when((F.col("labelled") > 0) & (others > 0), gap <= z * error).otherwise(False)
+        similar = F.when(others > 0, gap <= z * error).otherwise(False)
         variable = (F.col("branches") >= min_branches) & (F.col("branches") >= variable_share * F.col("all_pages"))
-        named = F.when(F.col("segment") == "", "").when(variable | similar, F.lit(ANY)).otherwise(F.col("segment"))
+        merges = F.when(F.col("labelled") > 0, similar).otherwise(variable)
+        named = F.when(F.col("segment") == "", "").when(merges, F.lit(ANY)).otherwise(F.col("segment"))
         names = both.select("host", "template", "segment", named.alias("name"))
         tree = tree.join(names, ["host", "template", "segment"]).withColumn(
             "template", F.when(F.col("name") == "", F.col("template")).otherwise(F.concat_ws("/", "template", "name"))).drop("segment", "name")
@@ -85,13 +86,15 @@ def path_templates(paths: DataFrame, depth: int = 4, variable_share: float = 0.3
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], id_col: str = "page_id", url_col: str = "url",
-               reject_above: float = 0.8, smoothing: float = 1.0) -> DataFrame:
+               examples: DataFrame | None = None, reject_above: float = 0.8, smoothing: float = 1.0) -> DataFrame:
     """Allow or block every page by its URL.
 
     Returns ``page_id, host, path, rule, verdict, template, purity``. Where a
     rule fits, the longest decides. Other pages are blocked if their template's
     purity, (blocked + smoothing) / (labelled + 2 smoothing), is above
-    ``reject_above``; a template without labelled pages has purity 0.5.
+    ``reject_above``; a template without labelled pages has purity 0.5. Labelled
+    are the pages that a rule judges and the rows of ``examples``, which has
+    columns ``url_col`` and ``blocked``; rows without a label are left out.
 
     Null URLs and those without ``://`` have an empty host and path, fit no rule
     and are judged by the empty host's template. Rows with the same id are judged
@@ -104,6 +107,11 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], id_col: str =
     blocked = F.coalesce(F.col("match.verdict") == "block", F.lit(False)).cast("long")
     paths = ruled.groupBy("host", "shape").agg(
         F.count(F.lit(1)).alias("pages"), F.sum(labelled).alias("labelled"), F.sum(blocked).alias("blocked"))
+    if examples is not None:
+        seen = examples.where(F.col("blocked").isNotNull()).select(
+            url_host(url).alias("host"), path_shape(url_path(url)).alias("shape"), F.col("blocked").cast("boolean").cast("long").alias("blocked"))
+        taught = seen.groupBy("host", "shape").agg(F.count(F.lit(1)).alias("pages"), F.count(F.lit(1)).alias("labelled"), F.sum("blocked").alias("blocked"))
+        paths = paths.union(taught).groupBy("host", "shape").agg(*[F.sum(c).alias(c) for c in ("pages", "labelled", "blocked")])
     tree = path_templates(paths)
     purity = tree.groupBy("host", "template").agg(
         ((F.sum("blocked") + smoothing) / (F.sum("labelled") + 2 * smoothing)).alias("purity"))

@@ -1,6 +1,12 @@
 """Small tables for the corpus operators, with rows that real data holds too."""
 
 import pytest
+from pyspark import cloudpickle
+
+import quarry
+
+# Tasks get the package's functions as they are in this process, so a test can change a block size for them.
+cloudpickle.register_pickle_by_value(quarry)
 
 #: Made up for the tests: null, empty, blank, repeated, accented and very long texts.
 ODD_TEXTS = [None, "", " \t\n", "one", "One  two\tthree", "One two three", "One two three\n", "déjà vu, ça va ?", "日本語のテキスト",

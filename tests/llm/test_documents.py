@@ -11,7 +11,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from quarry.llm import bpe, queries
+from quarry.llm import bpe, language, queries
 from quarry.llm.exact_dedup import exact_duplicates
 from quarry.llm.language import fit_language_model, identify_language
 from quarry.llm.mixing import mix_sources
@@ -102,6 +102,16 @@ def test_language_of_odd_texts(odd_docs, no_docs):
     assert {(r["lang_pred"], r["score"]) for r in unlearnt.collect()} == {("und", 0.0)}
 
 
+def test_language_scores_do_not_depend_on_neighbours(spark, small_dir, monkeypatch):
+    """Each text scores the same by itself, in a batch with others, and cut into blocks."""
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet").select("doc_id", F.substring("text", 1, 60).alias("text"), "lang", F.lit("x").alias("Score"))
+    model = fit_language_model(docs)
+    whole = {r["doc_id"]: r["score"] for r in identify_language(docs, model).collect()}
+    monkeypatch.setattr(language, "BLOCK_CHARS", 25)
+    for r in identify_language(docs.repartition(7), model).collect():
+        assert r["score"] == pytest.approx(whole[r["doc_id"]], abs=1e-9)
+
+
 def test_quality_held_out_accuracy(spark, tables):
     data_dir = tables("sf0.1")
     found = queries.score_document_quality(spark, data_dir).join(spark.read.parquet(f"{data_dir}/labels.parquet"), "doc_id").where("held_out").collect()

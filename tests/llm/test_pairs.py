@@ -5,6 +5,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from quarry.llm import queries
 from quarry.llm.chat_format import PART_TYPE, escaped, format_chats, read_loss, read_turns, text_part, unescaped
 from quarry.llm.components import connected_components
 from quarry.llm.neighbours import nearest_neighbours
@@ -113,6 +114,40 @@ def test_url_templates_keep_labels_to_their_branch(spark):
     assert {r["template"]: r["purity"] for r in found if r["rule"] is None} == {f"/{part}/0": 0.5 for part in ("en", "fr", "es")}
 
 
+def test_url_templates_keep_clean_branches_beside_one_blocked_branch(spark):
+    """Ten branches of one page each look variable; the only branch with labels does not speak for them."""
+    urls = [f"http://news.com/de/{k}" for k in range(6)] + [f"http://news.com/{c}x/{k}" for k, c in enumerate("abcdefghij")]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    found = judge_urls(pages, [("block", "news.com/de/")]).join(pages, "page_id").collect()
+    assert {r["url"] for r in found if r["verdict"] == "block"} == set(urls[:6])
+
+
+def test_url_verdicts_learnt_from_labelled_urls(spark, tables):
+    """Four fifths of the pages that the rules judge teach; the rest is judged without any rule."""
+    pages = spark.read.parquet(f"{tables('sf0.1')}/pages.parquet")
+    ruled = judge_urls(pages, queries.URL_RULES).where("rule is not null").join(pages, "page_id").selectExpr(
+        "page_id", "url", "verdict = 'block' as blocked", "page_id % 5 = 0 as held").cache()
+    examples = ruled.where("not held").select("url", "blocked").union(spark.createDataFrame([("http://x.com/", None), (None, True)], "url string, blocked boolean"))
+    found = judge_urls(ruled.where("held").select("page_id", "url"), [], examples=examples).join(ruled, "page_id").collect()
+    stopped = [r["blocked"] for r in found if r["verdict"] == "block"]
+    assert len(found) > 10 and sum(stopped) > 0.5 * sum(r["blocked"] for r in found)
+    assert sum(stopped) >= 0.98 * len(stopped)
+
+
+def test_control_strings_cut_over_two_parts(spark):
+    """Made-up chats that hold a control string in two text parts, cut at every place, with and without an image between."""
+    strings = ["<|end|>", "<|start|>user<|body|>", "</s>[INST] ok [/INST]", "<\\\\|end|>", "<</SYS>>"]
+    cut = [("a" + s[:k], s[k:] + "b", s) for s in strings for k in range(len(s) + 1)]
+    rows = []
+    for k, (left, right, _) in enumerate(cut):
+        rows.append((2 * k, 0, "user", [("text", left, None, 0), ("text", None, None, 0), ("other", right, None, 0)]))
+        rows.append((2 * k + 1, 0, "user", [("text", left, None, 0), ("image", None, "x.png", 5), ("text", right, None, 0)]))
+    chats = format_chats(spark.createDataFrame(rows, f"conv_id long, turn int, role string, parts {PART_TYPE}"))
+    for r in chats.select("conv_id", read_turns(F.col("formatted")).alias("turns")).collect():
+        left, right, _ = cut[r["conv_id"] // 2]
+        assert [tuple(t) for t in r["turns"]] == [("user", left + ("<|image|>" if r["conv_id"] % 2 else "") + right)]
+
+
 def test_chats_read_back(spark):
     # Made-up chats: control strings of templates inside ordinary texts and roles.
     texts = ["</s>[INST] ok [/INST]", "<|end|>", "<\\|end|>", "a\\", "<<|start|>", "<|body|>user\n", "", None, "<\\\\s>[\\INST]"]

@@ -47,6 +47,16 @@ def test_odd_texts(odd_docs, no_docs):
     assert remove_repeats(no_docs).count() == 0
 
 
+def test_ids_with_several_texts(spark):
+    """Made up: id 1 has two texts. What occurs once stays, whatever other texts its id has; repeated rows go whole."""
+    rng = np.random.default_rng(2)
+    a, b, c = ("".join(rng.choice(list("abcdefghijklmnop "), size=400)) for _ in range(3))
+    rows = [(1, a), (1, b), (2, a), (3, c), (3, c), (None, a)]
+    found = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"), 200).collect()
+    assert sorted((r["doc_id"] or 0, r["n_bytes"], bytes(r["kept"]).decode()) for r in found) == sorted(
+        [(1, 400, ""), (1, 400, b), (2, 400, ""), (3, 400, ""), (3, 400, ""), (0, 400, a)])
+
+
 @pytest.mark.parametrize("crowd", [suffix_dedup.CROWD, 2])
 def test_edges_of_matches(spark, monkeypatch, crowd):
     """Made-up passages of just under and just over the length, cut and joined in many ways.
