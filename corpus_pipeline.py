@@ -15,12 +15,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.bpe import decode, default_rank_file, encode, read_ranks
+from quarry.llm.bpe import default_rank_file, encode, read_ranks
 from quarry.llm.exact_dedup import exact_duplicates, normalised
 from quarry.llm.language import UNKNOWN, fit_language_model, identify_language
 from quarry.llm.mixing import mix_sources
 from quarry.llm.simhash import near_duplicates
-from quarry.session import new_run_dir, persist_parquet, read_table
+from quarry.session import new_run_dir, persist_parquet, read_table, remove_dir
 
 
 def unused(docs: DataFrame, name: str) -> str:
@@ -78,7 +78,7 @@ def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 def encoded(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of every document, with digests of the ids and of the text they decode to."""
     ranks = read_ranks(spark, default_rank_file())
-    return decode(encode(docs, ranks), ranks).select(
+    return encode(docs, ranks, decoded_name="decoded").select(
         "doc_id", "n_tokens", "ids", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
@@ -92,8 +92,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All stages over the documents of ``data_dir``."""
+    """All stages over the documents of ``data_dir``. A stage's result is removed once the next one's is written."""
     docs, path = read_table(spark, data_dir, "documents"), new_run_dir(spark, "corpus_pipeline")
     for k, (_, stage) in enumerate(STAGES):
         docs = persist_parquet(stage(spark, docs, data_dir), f"{path}/{k}")
+        if k:
+            remove_dir(spark, f"{path}/{k - 1}")
     return docs

@@ -93,6 +93,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def remove_dir(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run has written itself."""
+    fs, jpath = _fs_and_path(spark, path)
+    fs.delete(jpath, True)
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` (empty if it does not exist)."""
     fs, jpath = _fs_and_path(spark, path)
