@@ -16,6 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
+#: Whether Spark deletes the shuffle files of a query when it ends, not when the driver collects garbage.
+SHUFFLE_CLEANUP_KEY = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def work_root(spark: SparkSession) -> str:
     """The shared folder for job output, from ``spark.checkpoint.dir``.
@@ -72,12 +75,19 @@ def persist_parquet(df: DataFrame, path: str, mode: str = "error", partition_by=
     """Write ``df`` to ``path`` and return the table read back.
 
     Reading back cuts the lineage: later stages restart from the written
-    files instead of recomputing upstream work after an executor loss.
+    files instead of recomputing upstream work after an executor loss. So the
+    shuffle files of the write are of no more use, and Spark drops them with it.
     """
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    conf = df.sparkSession.conf
+    before = conf.get(SHUFFLE_CLEANUP_KEY, "false")
+    conf.set(SHUFFLE_CLEANUP_KEY, "true")
+    try:
+        writer.parquet(path)
+    finally:
+        conf.set(SHUFFLE_CLEANUP_KEY, before)
     return df.sparkSession.read.parquet(path)
 
 
