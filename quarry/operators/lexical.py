@@ -12,9 +12,9 @@ the best k per query are kept by :func:`quarry.operators.ranking.top_k`.
 
 Statistics always come from the whole collection; exact-match filters (a
 course, a language) are extra equi-join keys, applied before the top-k.
-Query-term tables are small next to the postings; Spark's adaptive execution
-broadcasts them when their measured size allows and otherwise shuffles with
-skew-split partitions for hot terms.
+Query-term tables are small next to the postings; Spark broadcasts them when
+their known size allows and otherwise shuffles with skew-split partitions for
+hot terms.
 """
 
 from __future__ import annotations
@@ -27,19 +27,19 @@ from pyspark.sql import functions as F
 from quarry.functions.text import tokens
 from quarry.operators.ranking import top_k
 from quarry.operators.textindex import TextIndex
+from quarry.session import new_run_dir, persist_parquet
 
 K1 = 1.2
 B = 0.75
 
-# Query-term tables up to this many rows are broadcast to the postings, so the
-# postings stream through the join in their own partitions. Larger ones are
-# shuffled on the term, where adaptive execution splits hot-term partitions.
-MAX_BROADCAST_QUERY_TERMS = 2_000_000
 
+def with_known_size(query_side: DataFrame) -> DataFrame:
+    """A query-term table written and read back, so that Spark knows its size and broadcasts it only if it is small.
 
-def _query_side(qf: DataFrame) -> DataFrame:
-    """Broadcast a query-term table when its checked size allows."""
-    return F.broadcast(qf) if qf.count() <= MAX_BROADCAST_QUERY_TERMS else qf
+    The postings then stream through the join in their own partitions; next to a
+    large table they are shuffled on the term, and hot terms are split.
+    """
+    return persist_parquet(query_side, new_run_dir(query_side.sparkSession, "query_terms"))
 
 
 def query_terms(queries: DataFrame, id_col: str, text_col, keys: Sequence[str] = (), distinct: bool = True) -> DataFrame:
@@ -50,12 +50,6 @@ def query_terms(queries: DataFrame, id_col: str, text_col, keys: Sequence[str] =
     return out
 
 
-def query_term_list(queries: DataFrame, id_col: str, terms_col: str, keys: Sequence[str] = ()) -> DataFrame:
-    """Query terms from an ``array<string>`` column of already-made tokens."""
-    q = queries.select(F.col(id_col).alias("query_id"), *keys, F.explode(F.col(terms_col)).alias("term"))
-    return q.groupBy("query_id", *keys, "term").agg(F.count(F.lit(1)).cast("int").alias("qtf"))
-
-
 def bm25_idf(n_docs) -> Column:
     """BM25 idf of a ``df`` column; ``n_docs`` is a count or a per-field count column."""
     n = n_docs if isinstance(n_docs, Column) else F.lit(float(n_docs))
@@ -84,7 +78,7 @@ def bm25_term_scores(
         .withColumn("idf", bm25_idf(index.n_docs_col("field")))
         .drop("df")
     )
-    joined = post.select("field", "term", "doc_id", "tf", "doc_len", *qk).join(_query_side(qf), ["field", "term", *qk])
+    joined = post.select("field", "term", "doc_id", "tf", "doc_len", *qk).join(with_known_size(qf), ["field", "term", *qk])
     avg = index.avg_len_col("field")
     tf = F.col("tf").cast("double")
     norm = F.lit(k1) * (F.lit(1.0 - b) + F.lit(b) * F.col("doc_len") / F.when(avg > 0, avg).otherwise(F.lit(1.0)))
@@ -128,9 +122,8 @@ def tfidf_field_scores(qterms: DataFrame, index: TextIndex) -> DataFrame:
     """Cosine between query and document TF-IDF vectors per field.
 
     The document norm is per (field, document), so it divides the summed dot
-    product after aggregation: only postings of query terms are joined (to a
-    broadcast query side when its size allows), and the norms meet the much
-    smaller per-pair table. Query terms unknown to a field are ignored.
+    product after aggregation: only postings of query terms are joined, and the
+    norms meet the much smaller per-pair table. Query terms unknown to a field are ignored.
     Returns query_id, doc_id, field, score.
     """
     keys = list(index.keys)
@@ -144,10 +137,11 @@ def tfidf_field_scores(qterms: DataFrame, index: TextIndex) -> DataFrame:
         "query_id", "field", "term", *qk, (F.col("qw") / F.col("qnorm") * F.col("idf")).alias("qwi")
     )
     post = index.postings.select("field", "term", "doc_id", "tf", *qk)
-    dots = post.join(_query_side(qn), ["field", "term", *qk]).groupBy("query_id", "doc_id", "field").agg(
+    dots = post.join(with_known_size(qn), ["field", "term", *qk]).groupBy("query_id", "doc_id", "field").agg(
         F.sum(F.col("qwi") * F.col("tf")).alias("dot")
     )
-    return dots.join(tfidf_document_norms(index), ["field", "doc_id"]).select(
+    norms = tfidf_document_norms(index) if index.norms is None else index.norms
+    return dots.join(norms, ["field", "doc_id"]).select(
         "query_id", "doc_id", "field", (F.col("dot") / F.col("dnorm")).alias("score")
     )
 
@@ -188,13 +182,3 @@ def bm25_search(queries: DataFrame, index: TextIndex, k: int, id_col: str = "que
     qt = query_terms(queries, id_col, text_col)
     scores = bm25_field_scores(qt, index).groupBy("query_id", "doc_id").agg(F.sum("score").alias("score"))
     return rank_hits(scores, k)
-
-
-def phrase_string(tokens_col) -> Column:
-    """Tokens joined by single spaces with a space on both ends.
-
-    A token sequence occurs at consecutive positions of a text exactly when its
-    phrase string is a substring of the text's phrase string (tokens hold no space).
-    """
-    c = F.col(tokens_col) if isinstance(tokens_col, str) else tokens_col
-    return F.concat(F.lit(" "), F.array_join(c, " "), F.lit(" "))

@@ -3,7 +3,8 @@
 The index is plain DataFrames, so it is built, joined and persisted like any
 other table:
 
-* ``postings``  one row per (field, term, doc): ``tf``, ``first_pos``, ``doc_len``
+* ``postings``  one row per (field, term, doc): ``tf``, ``first_pos``, ``doc_len``, and
+  ``positions`` where phrases are to be found
 * ``terms``     one row per (field, term): ``df`` (documents) and ``cf`` (occurrences)
 * collection    per field: number of documents and mean token count
 
@@ -31,9 +32,11 @@ class TextIndex:
     """Postings and statistics of one or more text fields.
 
     ``postings`` columns: field, term, doc_id, tf, first_pos, doc_len, plus any
-    ``keys`` copied from the document (exact-match filter fields such as a course).
+    ``keys`` copied from the document (exact-match filter fields such as a course)
+    and, in a positional index, ``positions``: all places of the term, ascending.
     ``terms`` columns: field, term, df, cf. ``n_docs`` counts every input row,
     empty or not; ``avg_len`` maps field to the mean token count over all rows.
+    A stored index may bring the ``norms`` of its documents' TF-IDF vectors.
     """
 
     postings: DataFrame
@@ -42,6 +45,7 @@ class TextIndex:
     avg_len: dict[str, float]
     keys: tuple[str, ...] = ()
     n_by_field: dict[str, int] | None = None
+    norms: DataFrame | None = None
 
     def n_docs_col(self, field_col: str = "field") -> Column:
         """Documents per field (fields indexed from different row sets may differ)."""
@@ -93,8 +97,11 @@ def text_fields(docs: DataFrame, id_col: str, fields: Mapping[str, str | Column]
 # collection statistics come from the same pass as the postings.
 _MARK = ""
 
+#: Parquet options that store whole numbers as differences to the one before.
+DELTA_CODED = {"parquet.writer.version": "v2", "parquet.enable.dictionary": "false"}
 
-def build_index(field_tokens: DataFrame, keys: Sequence[str] = (), vocabulary: DataFrame | None = None) -> TextIndex:
+
+def build_index(field_tokens: DataFrame, keys: Sequence[str] = (), vocabulary: DataFrame | None = None, positions: bool = False) -> TextIndex:
     """Build postings and statistics from the output of :func:`token_fields`.
 
     Text is tokenised once: the postings aggregate (one shuffle on
@@ -111,6 +118,9 @@ def build_index(field_tokens: DataFrame, keys: Sequence[str] = (), vocabulary: D
     only the tokens a search can use. Document lengths and counts still cover
     every token, so BM25 scores are unchanged. Scores that need whole document
     vectors (TF-IDF cosine norms) must not restrict the vocabulary.
+
+    With ``positions`` the postings also keep every place of the term. The table
+    is then written delta-coded, so that close places take few bits.
     """
     spark = field_tokens.sparkSession
     with_len = field_tokens.withColumn("doc_len", F.size("toks"))
@@ -126,8 +136,9 @@ def build_index(field_tokens: DataFrame, keys: Sequence[str] = (), vocabulary: D
         F.min("pos").cast("int").alias("first_pos"),
         F.max("doc_len").cast("int").alias("doc_len"),
         F.sum(F.when(F.col("term") == _MARK, F.col("doc_len"))).alias("len_sum"),
+        *([F.sort_array(F.collect_list("pos")).alias("positions")] if positions else []),
     )
-    grouped = persist_parquet(grouped, f"{new_run_dir(spark, 'text_index')}/postings")
+    grouped = persist_parquet(grouped, f"{new_run_dir(spark, 'text_index')}/postings", options=DELTA_CODED if positions else None)
     postings = grouped.filter(F.col("term") != _MARK).drop("len_sum")
     terms = postings.groupBy("field", "term").agg(
         F.count(F.lit(1)).alias("df"), F.sum("tf").cast("long").alias("cf")
@@ -143,10 +154,10 @@ def build_index(field_tokens: DataFrame, keys: Sequence[str] = (), vocabulary: D
 
 def index_documents(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", field: str = "text",
-    vocabulary: DataFrame | None = None,
+    vocabulary: DataFrame | None = None, positions: bool = False,
 ) -> TextIndex:
-    """Single-field index of a document table, optionally for a vocabulary only."""
-    return build_index(text_fields(docs, id_col, {field: text_col}), vocabulary=vocabulary)
+    """Single-field index of a document table, optionally for a vocabulary only and with all positions."""
+    return build_index(text_fields(docs, id_col, {field: text_col}), vocabulary=vocabulary, positions=positions)
 
 
 def postings_table(index: TextIndex) -> DataFrame:

@@ -20,10 +20,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.text import content_id, strip_bom_and_space
-from quarry.operators.lexical import combine_fields, pivot_fields, query_terms, tfidf_field_scores
+from quarry.operators.lexical import combine_fields, pivot_fields, query_terms, tfidf_document_norms, tfidf_field_scores
 from quarry.operators.ranking import top_k
 from quarry.operators.textindex import TextIndex, build_index, text_fields
-from quarry.session import new_run_dir, persist_parquet, read_table, read_text, spread, work_root, write_text
+from quarry.session import new_run_dir, persist_parquet, read_table, read_text, spread, stored_once, write_text
 
 FAQ_FIELDS = ("question", "answer", "section")
 FAQ_BOOSTS = {"question": 3.0, "answer": 1.0, "section": 0.5}
@@ -87,32 +87,26 @@ def faq_search(corpus: DataFrame, queries: DataFrame, k: int = 5, by_course: boo
 
 
 def stored_faq_index(spark: SparkSession, data_dir: str) -> tuple[DataFrame, TextIndex]:
-    """Numbered records and their index by course, opened if an earlier run stored them for the same FAQ records.
-
-    A file named after the records' digest names the folder of the finished
-    index, so a changed FAQ gets a new index and half-written ones are never read.
-    """
-    columns = ("id", "course", "section", "question", "answer")
-    digest = read_table(spark, data_dir, "faq_docs").agg(
-        F.count(F.lit(1)), *[F.sum(F.xxhash64(F.lit(seed), *columns).cast("decimal(38,0)")) for seed in (1, 2)]).first()
-    entry = f"{work_root(spark)}/quarry/faq_index/" + "_".join(str(x or 0) for x in digest)
-    known = read_text(spark, entry)
-    if known is None:
-        path = new_run_dir(spark, "stored_faq_index")
+    """Numbered records and their index by course, opened if an earlier run stored them for the same FAQ records."""
+    def build(path: str) -> None:
         records = numbered_records(faq_corpus(spark, data_dir))
         idx = _faq_index(records, ("course",))
-        for name, table in (("records", records), ("postings", idx.postings), ("terms", idx.terms)):
+        for name, table in (("records", records), ("postings", idx.postings), ("terms", idx.terms), ("norms", tfidf_document_norms(idx))):
             table.write.parquet(f"{path}/{name}")
-        known = json.dumps({"path": path, "n_docs": idx.n_docs, "avg_len": idx.avg_len, "n_by_field": idx.n_by_field})
-        write_text(spark, entry, known)
-    found = json.loads(known)
-    records, postings, terms = (spark.read.parquet(f"{found['path']}/{name}") for name in ("records", "postings", "terms"))
-    return records, TextIndex(postings, terms, found["n_docs"], found["avg_len"], ("course",), found["n_by_field"])
+        write_text(spark, f"{path}/statistics.json", json.dumps({"n_docs": idx.n_docs, "avg_len": idx.avg_len, "n_by_field": idx.n_by_field}))
+
+    source = read_table(spark, data_dir, "faq_docs").select("id", "course", "section", "question", "answer")
+    path = stored_once(spark, "faq_index", source, build)
+    found = json.loads(read_text(spark, f"{path}/statistics.json"))
+    records, postings, terms, norms = (spark.read.parquet(f"{path}/{name}") for name in ("records", "postings", "terms", "norms"))
+    return records, TextIndex(postings, terms, found["n_docs"], found["avg_len"], ("course",), found["n_by_field"], norms)
 
 
-def search_records(records: DataFrame, idx: TextIndex, queries: DataFrame, k: int = 5, boosts=FAQ_BOOSTS) -> DataFrame:
+def search_records(
+    records: DataFrame, idx: TextIndex, queries: DataFrame, k: int = 5, boosts=FAQ_BOOSTS, by_course: bool = True
+) -> DataFrame:
     """``faq_search`` over numbered records that are indexed already."""
-    qt = query_terms(queries, "query_id", "question", keys=list(idx.keys))
+    qt = query_terms(queries, "query_id", "question", keys=list(idx.keys) if by_course else [])
     scores = combine_fields(tfidf_field_scores(qt, idx), boosts, "sum").filter(F.col("score") > 0)
     ranked = top_k(scores, ["query_id"], "score", k, ["doc_id"]).withColumnRenamed("doc_id", "record_no")
     return ranked.join(records, "record_no").select(
@@ -130,14 +124,13 @@ def _hit_summary(per_query: DataFrame) -> DataFrame:
 
 
 def evaluate_faq_search(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    """Index the FAQ corpus, search every ground-truth question within its course, score the run.
+    """Search every ground-truth question within its course in the stored FAQ index, and score the run.
 
     Writes the per-query run (rank, hit id, relevance) and the one-row summary
     (n_queries, hit_rate, mrr) to a new run folder; returns the summary.
     """
-    corpus = faq_corpus(spark, data_dir)
     queries = faq_queries(spark, data_dir)
-    hits = faq_search(corpus, queries, k, by_course=True)
+    hits = search_records(*stored_faq_index(spark, data_dir), queries, k)
     run = queries.select("query_id", "question", "course", "document").join(
         hits.select("query_id", "rank", F.col("id").alias("hit_id"), "score"), "query_id", "left"
     ).withColumn("relevant", F.when(F.col("rank").isNotNull(), F.col("hit_id") == F.col("document")))
@@ -193,7 +186,7 @@ def _setting_thresholds(fields: DataFrame, settings: list[tuple], k: int, score_
     )
 
 
-def boost_settings_metrics(corpus: DataFrame, queries: DataFrame, settings: list[tuple], k: int = 5) -> DataFrame:
+def boost_settings_metrics(records: DataFrame, idx: TextIndex, queries: DataFrame, settings: list[tuple], k: int = 5) -> DataFrame:
     """Hit rate and MRR of the boosted search for each (setting_id, question, answer, section boost).
 
     Field scores are computed once per (query, record). Records that cannot
@@ -203,10 +196,8 @@ def boost_settings_metrics(corpus: DataFrame, queries: DataFrame, settings: list
     any shuffle. Settings where no query finds its record still appear, with
     zeros.
     """
-    spark = corpus.sparkSession
+    spark = records.sparkSession
     out = new_run_dir(spark, "boost_settings")
-    records = numbered_records(corpus)
-    idx = _faq_index(records)
     qt = query_terms(queries, "query_id", "question")
     fields = pivot_fields(tfidf_field_scores(qt, idx), FAQ_FIELDS)
     sfields = tuple(f"s_{f}" for f in FAQ_FIELDS)
@@ -264,7 +255,7 @@ def boost_grid_search(spark: SparkSession, data_dir: str, k: int = 5) -> DataFra
         (i, q, a, s)
         for i, (q, a, s) in enumerate((q, a, s) for q in QUESTION_BOOSTS for a in ANSWER_BOOSTS for s in SECTION_BOOSTS)
     ]
-    res = boost_settings_metrics(faq_corpus(spark, data_dir), faq_queries(spark, data_dir), settings, k)
+    res = boost_settings_metrics(*stored_faq_index(spark, data_dir), faq_queries(spark, data_dir), settings, k)
     # Metrics equal up to summation order count as ties, broken by the boosts.
     w = Window.orderBy(
         F.round("mrr", 12).desc(), F.round("hit_rate", 12).desc(), "question_boost", "answer_boost", "section_boost"
@@ -296,14 +287,14 @@ def random_search_tuning(
     settings = [
         (i, *[round(float(rng.uniform(lo, hi)), 3) for lo, hi in ranges]) for i in range(n_iterations)
     ]
-    corpus = faq_corpus(spark, data_dir)
+    stored = stored_faq_index(spark, data_dir)
     queries = split_queries(faq_queries(spark, data_dir))
-    val = boost_settings_metrics(corpus, queries.filter(F.col("split") == "validation"), settings, k)
+    val = boost_settings_metrics(*stored, queries.filter(F.col("split") == "validation"), settings, k)
     val_rows = val.orderBy("sid").collect()
     best = max(val_rows, key=lambda r: (r["mrr"] if r["mrr"] is not None else -1.0, -r["sid"])) if val_rows else None
     test = None
     if best is not None:
-        test = boost_settings_metrics(corpus, queries.filter(F.col("split") == "test"), [settings[best["sid"]]], k).select(
+        test = boost_settings_metrics(*stored, queries.filter(F.col("split") == "test"), [settings[best["sid"]]], k).select(
             "sid", F.col("hit_rate").alias("test_hit_rate"), F.col("mrr").alias("test_mrr")
         )
     res = val.withColumnRenamed("hit_rate", "val_hit_rate").withColumnRenamed("mrr", "val_mrr")
@@ -364,9 +355,8 @@ def faq_context(hits: DataFrame) -> DataFrame:
 
 def build_rag_prompts(spark: SparkSession, data_dir: str, template: str = DEFAULT_PROMPT_TEMPLATE, k: int = 5) -> DataFrame:
     """One prompt per evaluation question from its top-k FAQ hits within its course."""
-    corpus = faq_corpus(spark, data_dir)
     queries = faq_queries(spark, data_dir)
-    hits = faq_search(corpus, queries, k, by_course=True)
+    hits = search_records(*stored_faq_index(spark, data_dir), queries, k)
     ctx = faq_context(hits)
     q = queries.join(ctx, "query_id", "left")
     context = F.coalesce(F.col("context"), F.lit(""))
@@ -442,18 +432,18 @@ def flatten_nested_faq(spark: SparkSession, data_dir: str) -> DataFrame:
 # return; tests compare each job with its statement.
 
 # Unicode white space as RE2 spells it, for trimming like the jobs do.
-_WS = r"[\t\n\x{0B}\f\r\x{85}\pZ]"
+WHITE_SPACE_SQL = r"[\t\n\x{0B}\f\r\x{85}\pZ]"
 
 
-def _clean_sql(col: str) -> str:
-    return f"regexp_replace(replace({col}, chr(65279), ''), '^{_WS}+|{_WS}+$', '', 'g')"
+def clean_sql(col: str) -> str:
+    return f"regexp_replace(replace({col}, chr(65279), ''), '^{WHITE_SPACE_SQL}+|{WHITE_SPACE_SQL}+$', '', 'g')"
 
 
 # Cleaned corpus, cleaned queries and per-field TF-IDF cosines of every (query, record) pair.
-_FAQ_FIELD_CTES = rf"""
+FAQ_FIELD_CTES = rf"""
 corpus AS (
-  SELECT DISTINCT id, course, {_clean_sql('section')} AS section, {_clean_sql('question')} AS question,
-    {_clean_sql('answer')} AS answer FROM faq_docs
+  SELECT DISTINCT id, course, {clean_sql('section')} AS section, {clean_sql('question')} AS question,
+    {clean_sql('answer')} AS answer FROM faq_docs
 ),
 docs AS (
   SELECT md5(CAST(struct_pack(id := id, course := course, section := section, question := question, answer := answer)
@@ -461,7 +451,7 @@ docs AS (
 ),
 queries AS (
   SELECT md5(CAST(struct_pack(q := question, c := course, d := document) AS VARCHAR)) AS query_id, * FROM (
-    SELECT DISTINCT {_clean_sql('question')} AS question, course, document FROM ground_truth)
+    SELECT DISTINCT {clean_sql('question')} AS question, course, document FROM ground_truth)
   WHERE question IS NOT NULL AND length(question) > 0
 ),
 fields AS (
@@ -493,7 +483,7 @@ piv AS (
 )"""
 
 # Top 5 records per query within its course with the default boosts.
-_FAQ_HITS_CTES = _FAQ_FIELD_CTES + r""",
+_FAQ_HITS_CTES = FAQ_FIELD_CTES + r""",
 hits AS (
   SELECT * FROM (
     SELECT p.query_id, d.*, 3.0 * p.sq + p.sa + 0.5 * p.ss AS score,
@@ -519,11 +509,11 @@ ctx AS (
 )
 SELECT q.question, q.course, q.document, CAST(coalesce(c.n_hits, 0) AS INTEGER) AS n_hits,
   'QUESTION: ' || q.question || chr(10) || chr(10) || 'CONTEXT:' || chr(10)
-    || coalesce(regexp_replace(c.context, '^{_WS}+|{_WS}+$', '', 'g'), '') AS prompt
+    || coalesce(regexp_replace(c.context, '^{WHITE_SPACE_SQL}+|{WHITE_SPACE_SQL}+$', '', 'g'), '') AS prompt
 FROM queries q LEFT JOIN ctx c USING (query_id)
 """
 
-BOOST_GRID_SEARCH_SQL = "WITH " + _FAQ_FIELD_CTES + r""",
+BOOST_GRID_SEARCH_SQL = "WITH " + FAQ_FIELD_CTES + r""",
 grid AS (SELECT qb, ab, sb FROM (VALUES (1.0), (2.0), (5.0)) a(qb), (VALUES (1.0), (2.0), (4.0), (10.0)) b(ab),
   (VALUES (0.1), (0.2), (0.5)) c(sb)),
 ranked AS (
@@ -547,7 +537,7 @@ SELECT CAST(qb AS DOUBLE) AS question_boost, CAST(ab AS DOUBLE) AS answer_boost,
 
 CLEAN_FAQ_DOCUMENTS_SQL = rf"""
 WITH c AS (
-  SELECT course, {_clean_sql('section')} AS section, {_clean_sql('question')} AS question, {_clean_sql('answer')} AS answer
+  SELECT course, {clean_sql('section')} AS section, {clean_sql('question')} AS question, {clean_sql('answer')} AS answer
   FROM faq_docs
 )
 SELECT DISTINCT substr(md5(course || '-' || question || '-' || coalesce(substr(answer, 1, 10), '')), 1, 8) AS id,

@@ -11,8 +11,10 @@ from __future__ import annotations
 import datetime as _dt
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -71,14 +73,14 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     return df
 
 
-def persist_parquet(df: DataFrame, path: str, mode: str = "error", partition_by=None) -> DataFrame:
+def persist_parquet(df: DataFrame, path: str, mode: str = "error", partition_by=None, options: dict[str, str] | None = None) -> DataFrame:
     """Write ``df`` to ``path`` and return the table read back.
 
     Reading back cuts the lineage: later stages restart from the written
     files instead of recomputing upstream work after an executor loss. So the
     shuffle files of the write are of no more use, and Spark drops them with it.
     """
-    writer = df.write.mode(mode)
+    writer = df.write.mode(mode).options(**(options or {}))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     conf = df.sparkSession.conf
@@ -91,6 +93,22 @@ def persist_parquet(df: DataFrame, path: str, mode: str = "error", partition_by=
     return df.sparkSession.read.parquet(path)
 
 
+def stored_once(spark: SparkSession, kind: str, source: DataFrame, build: Callable[[str], object]) -> str:
+    """The folder that ``build`` filled from the same rows of ``source`` in an earlier run, or fills now.
+
+    A file named after the rows' digest names the folder. It is written last, so a
+    changed table gets a new folder and half-written ones are never opened.
+    """
+    digest = source.agg(F.count(F.lit(1)), *[F.sum(F.xxhash64(F.lit(seed), *source.columns).cast("decimal(38,0)")) for seed in (1, 2)]).first()
+    entry = f"{work_root(spark)}/quarry/{kind}/" + "_".join(str(x or 0) for x in digest)
+    path = read_text(spark, entry)
+    if path is None:
+        path = new_run_dir(spark, f"{kind}_files")
+        build(path)
+        write_text(spark, entry, path)
+    return path
+
+
 def _fs_and_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -109,6 +127,14 @@ def remove_dir(spark: SparkSession, path: str) -> None:
     fs.delete(jpath, True)
 
 
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files in ``path`` (empty if it does not exist)."""
+    fs, jpath = _fs_and_path(spark, path)
+    if not fs.exists(jpath):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(jpath) if st.isFile())
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` (empty if it does not exist)."""
     fs, jpath = _fs_and_path(spark, path)
@@ -127,6 +153,16 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file under a new name, whole or not at all: readers never see half of it."""
+    folder, _, name = path.rpartition("/")
+    written = f"{folder}/unfinished/{name}-{uuid.uuid4().hex}"
+    write_text(spark, written, text)
+    fs, source = _fs_and_path(spark, written)
+    if not fs.rename(source, _fs_and_path(spark, path)[1]):
+        raise FileExistsError(path)
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     fs, jpath = _fs_and_path(spark, path)
     if not fs.exists(jpath):
