@@ -22,18 +22,13 @@ from quarry.operators import metrics as M
 from quarry.operators.containment import containment_pairs
 from quarry.operators.fusion import rrf, rrf_sweep
 from quarry.operators.lexical import (
-    B,
-    K1,
-    bm25_idf,
     bm25_field_scores,
-    bm25_term_scores,
     combine_fields,
-    phrase_string,
-    query_term_list,
     query_terms,
     rank_hits,
     tfidf_field_scores,
 )
+from quarry.operators.phrases import phrase_scores
 from quarry.operators.ranking import number_rows, top_k
 from quarry.operators.textindex import (
     build_index,
@@ -147,29 +142,12 @@ def cross_fields_search(spark: SparkSession, data_dir: str, k: int = 5) -> DataF
 # ---------------------------------------------------------------- phrases
 
 
-def _doc_phrases(docs: DataFrame) -> DataFrame:
-    return docs.select("doc_id", phrase_string(tokens("text")).alias("doc_phrase"))
-
-
 def phrase_search(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """Documents holding the query's token sequence at consecutive positions, ranked by BM25.
-
-    Candidates are the documents that contain every distinct query term (from
-    the postings join); only they are checked for the phrase itself.
-    """
-    docs = load_documents(spark, data_dir)
-    queries = load_queries(spark, data_dir).withColumn("qtoks", tokens("text")).filter(F.size("qtoks") > 0)
-    qt = query_term_list(queries, "query_id", "qtoks")
-    idx = index_documents(docs, vocabulary=qt)
-    n_terms = queries.select("query_id", F.size(F.array_distinct("qtoks")).alias("n_terms"))
-    per_term = bm25_term_scores(qt, idx)
-    cand = per_term.groupBy("query_id", "doc_id").agg(F.sum("score").alias("score"), F.count(F.lit(1)).alias("n_match"))
-    cand = cand.join(n_terms, "query_id").filter(F.col("n_match") == F.col("n_terms"))
-    qp = queries.select("query_id", phrase_string("qtoks").alias("q_phrase"))
-    matched = cand.join(qp, "query_id").join(_doc_phrases(docs), "doc_id").filter(
-        F.col("doc_phrase").contains(F.col("q_phrase"))
-    )
-    return rank_hits(matched.select("query_id", "doc_id", "score"), k, positive_only=False)
+    """Documents holding the query's token sequence at consecutive positions, ranked by BM25."""
+    queries = load_queries(spark, data_dir).select("query_id", tokens("text").alias("tokens"))
+    vocabulary = queries.select(F.explode("tokens").alias("term"))
+    idx = index_documents(load_documents(spark, data_dir), vocabulary=vocabulary, positions=True)
+    return rank_hits(phrase_scores(queries, idx), k, positive_only=False)
 
 
 def phrase_prefix_search(
@@ -179,12 +157,10 @@ def phrase_prefix_search(
 
     The prefix expands to the ``n_expansions`` lexicographically smallest corpus
     terms that start with it (joined on the term's leading characters, per
-    distinct prefix, so a popular prefix is expanded once). A document matches
-    when the three tokens and an expansion appear consecutively; its score is
-    the BM25 of the three tokens plus that expansion, best expansion kept.
+    distinct prefix, so a popular prefix is expanded once). Each expansion makes
+    a phrase of its own; a document's score is that of the best one it holds.
     """
-    docs = load_documents(spark, data_dir)
-    idx = index_documents(docs)
+    idx = index_documents(load_documents(spark, data_dir), positions=True)
     q = load_queries(spark, data_dir).withColumn("qtoks", tokens("text")).filter(F.size("qtoks") >= 4)
     q = q.select(
         "query_id",
@@ -200,39 +176,12 @@ def phrase_prefix_search(
         )
         expanded = part if expanded is None else expanded.unionByName(part)
     expanded = top_k(expanded.withColumn("neg", F.lit(0.0)), ["prefix"], "neg", n_expansions, ["term"], "exp_rank")
-    exps = q.join(expanded.select("prefix", F.col("term").alias("expansion")), "prefix")
-
-    base_terms = q.select("query_id", F.explode(F.array_distinct("base")).alias("term")).withColumn("qtf", F.lit(1))
-    n_base = q.select("query_id", F.size(F.array_distinct("base")).alias("n_base"))
-    base_scores = bm25_term_scores(base_terms, idx).groupBy("query_id", "doc_id").agg(
-        F.sum("score").alias("base_score"), F.count(F.lit(1)).alias("n_match")
-    ).join(n_base, "query_id").filter(F.col("n_match") == F.col("n_base"))
-    exp_terms = exps.select("query_id", F.col("expansion").alias("term")).distinct()
-    cand = base_scores.join(_expansion_scores(exp_terms, idx), ["query_id", "doc_id"])
-    cand = cand.join(q.select("query_id", "base"), "query_id").withColumn(
-        "score",
-        F.col("base_score") + F.when(F.array_contains("base", F.col("expansion")), F.lit(0.0)).otherwise(F.col("exp_score")),
-    ).withColumn("q_phrase", phrase_string(F.concat("base", F.array("expansion"))))
-    matched = cand.join(_doc_phrases(docs), "doc_id").filter(F.col("doc_phrase").contains(F.col("q_phrase")))
-    best = matched.groupBy("query_id", "doc_id").agg(F.max("score").alias("score"))
+    phrases = q.join(expanded.select("prefix", F.col("term").alias("expansion")), "prefix").select(
+        "query_id", "expansion", F.concat("base", F.array("expansion")).alias("tokens"))
+    best = phrase_scores(phrases, idx, ("query_id", "expansion")).groupBy("query_id", "doc_id").agg(F.max("score").alias("score"))
     return rank_hits(best, k, positive_only=False)
 
 
-def _expansion_scores(exp_terms: DataFrame, idx) -> DataFrame:
-    """BM25 contribution of each expansion term in each document containing it."""
-    terms = idx.terms.select("term", "df")
-    post = idx.postings.select("term", "doc_id", "tf", "doc_len")
-    avg = idx.avg_len.get("text", 0.0) or 1.0
-    tf = F.col("tf").cast("double")
-    contrib = bm25_idf(idx.n_docs) * tf * F.lit(K1 + 1.0) / (
-        tf + F.lit(K1) * (F.lit(1.0 - B) + F.lit(B) * F.col("doc_len") / F.lit(avg))
-    )
-    return (
-        exp_terms.select("query_id", "term").join(terms, "term").join(post, "term")
-        .select("query_id", "doc_id", F.col("term").alias("expansion"), contrib.alias("exp_score"))
-    )
-
-
 # ---------------------------------------------------------------- multi-query
 
 

@@ -56,7 +56,8 @@ def flatten_documents(nested: DataFrame, parent: str = "course", children: str =
 
 def _relative(col: str, root: str):
     prefix = root.rstrip("/") + "/"
-    path = F.regexp_replace(F.col(col), r"^file:(//)?", "")
+    # File paths arrive percent-encoded; a plus sign in them stands for itself.
+    path = F.regexp_replace(F.url_decode(F.replace(F.col(col), F.lit("+"), F.lit("%2B"))), r"^file:(//)?", "")
     plain = prefix.replace("file://", "").replace("file:", "")
     return F.when(F.startswith(path, F.lit(plain)), F.substring(path, len(plain) + 1, 1 << 30)).otherwise(path)
 

@@ -36,6 +36,16 @@ def test_text_folder_keeps_whole_files_and_filters_suffix(spark, tmp_path):
     assert rows["top.txt"]["source"] is None
 
 
+@pytest.mark.parametrize("folder", ["my notes", "a+b", "50% off", "été"])
+def test_folder_names_with_special_characters(spark, tmp_path, folder):
+    root = tmp_path / "all files" / "x"
+    (root / folder).mkdir(parents=True)
+    (root / folder / "one two.md").write_text("text")
+    (row,) = landed.read_text_folder(spark, str(root), ".md").collect()
+    assert (row["path"], row["source"]) == (f"{folder}/one two.md", folder)
+    assert landed.read_markdown_tree(spark, str(root)).first()["path"] == f"{folder}/one two.md"
+
+
 def test_markdown_front_matter(spark, tmp_path):
     (tmp_path / "a.md").write_text("---\ntitle: First: part\ntags: x\ntitle: Last\n---\n# Body\ntext\n")
     (tmp_path / "b.md").write_text("# No front matter\n---\nx: y\n")
