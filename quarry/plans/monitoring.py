@@ -22,8 +22,9 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.time import utc_bucket, utc_day
 from quarry.functions.text import preview
+from quarry.functions.time import utc_bucket, utc_day
+from quarry.operators.percentiles import exact_percentiles
 from quarry.plans.upkeep import read_latest
 from quarry.session import new_run_dir, persist_parquet, read_table, read_text, run_stamp, write_text
 
@@ -221,10 +222,8 @@ def response_time_distribution(spark: SparkSession, data_dir: str, width: float
     c = calls(spark, data_dir).select("model", "response_time")
     bucket = F.least(F.floor(F.col("response_time") / F.lit(width)), F.lit(last_bucket)).cast("int")
     hist = c.groupBy("model", bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("n"))
-    stats = c.groupBy("model").agg(
-        F.avg("response_time").alias("model_mean"),
-        F.percentile("response_time", F.lit(0.95)).alias("model_p95"),
-    )
+    stats = c.groupBy("model").agg(F.avg("response_time").alias("model_mean")).join(
+        exact_percentiles(c, ["model"], "response_time", {"model_p95": 0.95}), "model")
     return hist.join(stats, "model").select(
         "model", "bucket", (F.col("bucket") * F.lit(width)).cast("double").alias("lower_s"), "n", "model_mean", "model_p95"
     )
@@ -233,16 +232,12 @@ def response_time_distribution(spark: SparkSession, data_dir: str, width: float
 def daily_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC day and model as stored: calls, median, 95th and 99th percentile of response time.
 
-    Exact percentiles with linear interpolation, one grouped aggregate (one
-    shuffle on day and model), so latency regressions show per model and day.
+    Exact percentiles with linear interpolation, so latency regressions show per
+    model and day.
     """
     c = calls(spark, data_dir).select(utc_day("timestamp").alias("day"), "model", "response_time")
-    return c.groupBy("day", "model").agg(
-        F.count(F.lit(1)).alias("n_calls"),
-        F.percentile("response_time", F.lit(0.5)).alias("p50"),
-        F.percentile("response_time", F.lit(0.95)).alias("p95"),
-        F.percentile("response_time", F.lit(0.99)).alias("p99"),
-    )
+    return c.groupBy("day", "model").agg(F.count(F.lit(1)).alias("n_calls")).join(
+        exact_percentiles(c, ["day", "model"], "response_time", {"p50": 0.5, "p95": 0.95, "p99": 0.99}), ["day", "model"])
 
 
 # ---------------------------------------------------------------- validation
