@@ -11,8 +11,9 @@ model name to a model, so one table can route rows to several models; it is
 called once per task and model name. Model output is not repeatable and calls
 cost money, so jobs write results out before reusing them.
 
-The models defined here are small deterministic local stand-ins so the jobs
-run offline and repeatably; plug a served model in through the factory.
+``ask_once`` keeps a ledger of finished calls. Each distinct prompt is asked
+once, in small tasks whose results are stored as soon as the task ends. After a
+failure, or in a later run, only calls that are not in the ledger are made.
 """
 
 from __future__ import annotations
@@ -24,9 +25,11 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-WORD_RE = r"[\p{L}\p{N}_]{2,}"
+from quarry.session import new_run_dir, path_exists, persist_parquet
 
+Factory = Callable[[str], object]
 
 def count_tokens(text: str | None) -> int:
     """Approximate token count: word runs plus other non-space characters."""
@@ -37,164 +40,35 @@ def count_tokens(text: str | None) -> int:
     return len(regex.findall(r"[\p{L}\p{N}]+|[^\p{L}\p{N}\s]", text))
 
 
-def _words(text: str | None) -> list[str]:
-    import regex
-
-    return regex.findall(WORD_RE, (text or "").lower())
-
-
-def _section(prompt: str, label: str, labels: Sequence[str]) -> str:
-    """Text after ``label:`` up to the next known label."""
-    start = prompt.find(label + ":")
-    if start < 0:
-        return ""
-    start += len(label) + 1
-    end = len(prompt)
-    for other in labels:
-        j = prompt.find(other + ":", start)
-        if 0 <= j < end:
-            end = j
-    return prompt[start:end].strip()
-
-
-def _overlap(a: str, b: str) -> float:
-    wa, wb = set(_words(a)), set(_words(b))
-    return len(wa & wb) / len(wa) if wa else 0.0
-
-
-class ExtractiveAnswerer:
-    """Answers a question-and-context prompt with the context answer sharing most words."""
-
-    def complete(self, prompt: str) -> str:
-        question = _section(prompt, "QUESTION", ["CONTEXT"])
-        context = _section(prompt, "CONTEXT", [])
-        best, best_score = "", -1.0
-        for line in context.split("\n"):
-            text = line[3:] if line.startswith("A: ") else line
-            score = _overlap(question, text)
-            if score > best_score:
-                best, best_score = text, score
-        return best or "I could not find the answer in the context."
-
-
-class OverlapJudge:
-    """Judges relevance or quality from word overlap and answers in the requested JSON."""
-
-    LABELS = ("Question", "Answer", "Original", "Trajectory", "Task")
-
-    def complete(self, prompt: str) -> str:
-        task = _section(prompt, "Task", self.LABELS).split("\n", 1)[0].strip()
-        question = _section(prompt, "Question", self.LABELS)
-        answer = _section(prompt, "Answer", self.LABELS)
-        original = _section(prompt, "Original", self.LABELS)
-        if task == "relevance":
-            share = _overlap(question, answer)
-            label = "RELEVANT" if share >= 0.5 else "PARTLY_RELEVANT" if share >= 0.2 else "NON_RELEVANT"
-            return json.dumps({"Relevance": label, "Explanation": f"{share:.0%} of the question's words appear in the answer"})
-        if task == "trajectory":
-            steps = _section(prompt, "Trajectory", self.LABELS)
-            share = _overlap(question, steps)
-            verdict = "good" if share >= 0.3 else "bad"
-            return json.dumps({"score": verdict, "reasoning": f"searches cover {share:.0%} of the question's words"})
-        share = _overlap(original, answer)
-        verdict = "good" if share >= 0.3 else "bad"
-        return json.dumps({"score": verdict, "reasoning": f"{share:.0%} of the original answer's words are kept"})
-
-
-class QuestionWriter:
-    """Writes questions a user might ask about a record, as JSON ``{"questions": [...]}``."""
-
-    def __init__(self, n: int = 5):
-        self.n = n
-
-    def complete(self, prompt: str) -> str:
-        words = [w for w in _words(_section(prompt, "Record", [])) if len(w) > 3]
-        seen: list[str] = []
-        for w in words:
-            if w not in seen:
-                seen.append(w)
-        qs = []
-        for i in range(self.n):
-            part = seen[i * 3:(i + 1) * 3] or seen[:3]
-            qs.append(("How do I " + " ".join(part) + "?") if part else "What does this cover?")
-        return json.dumps({"questions": qs})
-
-
-class PairScorer:
-    """Scores how well a passage answers a query (share of query words found), as text."""
-
-    def complete(self, prompt: str) -> str:
-        query = _section(prompt, "Query", ["Passage"])
-        passage = _section(prompt, "Passage", [])
-        return f"{_overlap(query, passage):.6f}"
-
-
-class SearchAgent:
-    """Decides, from a question and what it has found so far, to search again or answer.
-
-    Searches first with the question's longest words; searches once more with
-    the words the found text still lacks; then answers from the best line.
-    """
-
-    def complete(self, prompt: str) -> str:
-        question = _section(prompt, "Question", ["Found", "Round"])
-        found = _section(prompt, "Found", ["Round"])
-        rnd = int(_section(prompt, "Round", []) or "1")
-        qwords = sorted(set(_words(question)), key=lambda w: (-len(w), w))
-        if rnd == 1 or not found:
-            return json.dumps({"action": "search", "query": " ".join(qwords[:4])})
-        missing = [w for w in qwords if w not in set(_words(found))]
-        if missing and rnd == 2:
-            return json.dumps({"action": "search", "query": " ".join(missing[:4])})
-        best = max(found.split("\n"), key=lambda line: _overlap(question, line), default="")
-        return json.dumps({"action": "answer", "answer": best})
-
-
-class Summariser:
-    """Keeps the first sentence of a text."""
-
-    def complete(self, prompt: str) -> str:
-        text = _section(prompt, "Text", [])
-        return text.split(". ")[0].strip()
-
-
-def default_factory(name: str):
-    """Local stand-in models by role name; any other name gets the extractive answerer."""
-    return {
-        "judge": OverlapJudge,
-        "question-writer": QuestionWriter,
-        "pair-scorer": PairScorer,
-        "agent": SearchAgent,
-        "summariser": Summariser,
-    }.get(name, ExtractiveAnswerer)()
-
-
-OUTPUT_COLUMNS = "answer string, prompt_tokens int, completion_tokens int, latency_s double, attempts int, error string"
+#: ``received_tokens`` counts the replies of all attempts, usable or not.
+OUTPUT_COLUMNS = ("answer string, prompt_tokens int, completion_tokens int, latency_s double, attempts int, error string, "
+                  "received_tokens int")
 
 
 def _call(model, prompt: str, retries: int, waits: Sequence[float], validate: Callable[[str], bool] | None):
-    last_error = None
+    last_error, received = None, 0
     for attempt in range(1, retries + 1):
         t0 = time.perf_counter()
         try:
             out = model.complete(prompt)
             latency = time.perf_counter() - t0
+            received += count_tokens(out)
             if validate is not None and not validate(out):
                 raise ValueError("output does not match the schema")
-            return out, latency, attempt, None
+            return out, latency, attempt, None, received
         except Exception as exc:
             last_error = f"{type(exc).__name__}: {exc}"
             if attempt < retries:
                 time.sleep(waits[min(attempt - 1, len(waits) - 1)] if waits else 0.0)
-    return None, None, retries, last_error
+    return None, None, retries, last_error, received
 
 
 def model_map(
     df: DataFrame,
     prompt_col: str,
+    factory: Factory,
     model_col: str | None = None,
     model_name: str = "default",
-    factory: Callable[[str], object] = default_factory,
     concurrency: int = 4,
     retries: int = 1,
     waits: Sequence[float] = (1.0, 2.0),
@@ -230,11 +104,64 @@ def model_map(
                 out["latency_s"] = pd.Series([r[1] for r in res], dtype="float64")
                 out["attempts"] = pd.Series([r[2] for r in res], dtype="int32")
                 out["error"] = [r[3] for r in res]
+                out["received_tokens"] = pd.Series([r[4] for r in res], dtype="int32")
                 yield out
 
     return df.mapInPandas(run, schema)
 
 
+#: Makes Spark move a task's files to their place when the task ends, not when the job does.
+TASK_COMMIT = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
+
+LEDGER_COLUMNS = f"digest string, model string, {OUTPUT_COLUMNS}"
+
+
+def read_ledger(spark, path: str) -> DataFrame:
+    """One row per prompt digest and model of the calls stored below ``path``, finished ones before failed ones."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], LEDGER_COLUMNS)
+    names = [c.split()[0] for c in OUTPUT_COLUMNS.split(", ")]
+    rows = spark.read.schema(LEDGER_COLUMNS).option("recursiveFileLookup", "true").parquet(path)
+    best = F.min_by(F.struct(*names), F.struct(F.col("error").isNotNull(), "answer", "latency_s")).alias("best")
+    return rows.groupBy("digest", "model").agg(best).select("digest", "model", "best.*")
+
+
+def ask_once(
+    df: DataFrame,
+    prompt_col: str,
+    factory: Factory,
+    ledger: str | None = None,
+    model_col: str | None = None,
+    model_name: str = "default",
+    calls_per_task: int = 200,
+    **options,
+) -> DataFrame:
+    """``model_map`` for every row, but each distinct prompt and model is asked once and stored in ``ledger``.
+
+    The calls are spread over tasks of about ``calls_per_task``, and a task's
+    results stay when it ends, even if the job fails later. A failed task repeats
+    only its own calls; another run with the same ledger makes only the calls that
+    it lacks or that ended in an error. Without ``ledger`` the run gets a new one.
+    ``options`` go to ``model_map``. Null prompts are asked as empty ones.
+    """
+    spark = df.sparkSession
+    run = new_run_dir(spark, "ask_once")
+    ledger = ledger or f"{run}/ledger"
+    model = F.coalesce(F.col(model_col).cast("string"), F.lit("")) if model_col else F.lit(model_name)
+    prompt = F.coalesce(F.col(prompt_col), F.lit(""))
+    keyed = df.withColumn("_digest", F.sha2(prompt, 256)).withColumn("_model", model)
+    done = read_ledger(spark, ledger).where("error IS NULL").select("digest", "model")
+    asked = keyed.select(F.col("_digest").alias("digest"), F.col("_model").alias("model"), prompt.alias("prompt")).join(
+        done, ["digest", "model"], "left_anti").dropDuplicates(["digest", "model"])
+    asked = persist_parquet(asked, f"{run}/asked")
+    n = asked.count()
+    if n:
+        answered = model_map(asked.repartition(-(-n // calls_per_task)), "prompt", factory, model_col="model", **options)
+        answered.drop("prompt").write.options(**TASK_COMMIT).parquet(f"{ledger}/{run.rsplit('/', 1)[-1]}")
+    known = read_ledger(spark, ledger).withColumnsRenamed({"digest": "_digest", "model": "_model"})
+    return keyed.join(known, ["_digest", "_model"]).drop("_digest", "_model")
+
+
 def valid_json(required: Sequence[str], enums: dict[str, Sequence[str]] | None = None) -> Callable[[str], bool]:
     """A validator: the text is a JSON object with the required keys and allowed values."""
 

@@ -6,27 +6,24 @@ Each job builds prompts with column expressions, calls the model through
 the model results to a run folder before anything else reads them, since
 model calls are neither free nor repeatable.
 
-Every job takes a ``factory`` mapping a model name to a model; the default
-uses the local deterministic stand-ins.
+Every job takes a ``factory`` mapping a model name to a model. Jobs over the
+call log also take a ``ledger``, a folder of finished calls: with the same one,
+a job that was stopped goes on where it was.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators.inference import default_factory, model_map, valid_json
+from quarry.operators.inference import Factory, ask_once, model_map, valid_json
 from quarry.operators.lexical import bm25_field_scores, query_terms, rank_hits
 from quarry.operators.ranking import first_per_key, top_k
 from quarry.operators.textindex import index_documents
 from quarry.plans.corpus_search import load_documents, load_queries
 from quarry.plans.faq import faq_context, faq_corpus, faq_queries, faq_search, render_prompt
 from quarry.plans.monitoring import calls
-from quarry.session import new_run_dir, persist_parquet, read_table
-
-Factory = Callable[[str], object]
+from quarry.session import new_run_dir, path_exists, persist_parquet, read_table
 
 RELEVANCE = ("RELEVANT", "PARTLY_RELEVANT", "NON_RELEVANT")
 
@@ -78,15 +75,15 @@ def _persist(df: DataFrame, job: str, name: str = "results") -> DataFrame:
 # ---------------------------------------------------------------- generic
 
 
-def batch_model_inference(spark: SparkSession, data_dir: str, factory: Factory = default_factory, concurrency: int = 4) -> DataFrame:
+def batch_model_inference(spark: SparkSession, data_dir: str, factory: Factory, concurrency: int = 4, ledger: str | None = None) -> DataFrame:
     """Answer every stored prompt of the call log with the model named in its row."""
     c = calls(spark, data_dir).select("id", "model", "prompt")
-    out = model_map(c, "prompt", model_col="model", factory=factory, concurrency=concurrency, retries=3)
+    out = ask_once(c, "prompt", factory, ledger, model_col="model", concurrency=concurrency, retries=3)
     return _persist(out.drop("prompt"), "batch_model_inference")
 
 
 def structured_output_with_retry(
-    spark: SparkSession, data_dir: str, factory: Factory = default_factory, waits=(1.0, 2.0)
+    spark: SparkSession, data_dir: str, factory: Factory, waits=(1.0, 2.0)
 ) -> DataFrame:
     """Schema-checked relevance verdicts for logged calls, retried up to three times.
 
@@ -104,23 +101,67 @@ def structured_output_with_retry(
     return _persist(res, "structured_output_with_retry")
 
 
-def judge_calls(batch: DataFrame, factory: Factory = default_factory) -> DataFrame:
-    """Relevance verdicts for (id, question, answer) rows; unparseable output becomes UNKNOWN."""
+def judge_calls(batch: DataFrame, factory: Factory, ledger: str | None = None, retries: int = 1, waits=(1.0, 2.0)) -> DataFrame:
+    """Relevance verdicts for (id, question, answer) rows; unparseable output becomes UNKNOWN.
+
+    ``prompt_tokens`` and ``completion_tokens`` cover all attempts.
+    """
     p = batch.select("id", prompt(RELEVANCE_TEMPLATE, question=F.col("question"), answer=F.col("answer")).alias("prompt"))
-    out = model_map(p, "prompt", model_name="judge", factory=factory)
+    check = valid_json(["Relevance"], {"Relevance": RELEVANCE})
+    out = ask_once(p, "prompt", factory, ledger, model_name="judge", retries=retries, waits=waits, validate=check)
     parsed = F.from_json("answer", "Relevance string, Explanation string", {"allowSingleQuotes": "false"})
     rel = parsed["Relevance"]
     return out.select(
         "id",
         F.when(rel.isin(*RELEVANCE), rel).otherwise(F.lit("UNKNOWN")).alias("relevance"),
         parsed["Explanation"].alias("explanation"),
-        "prompt_tokens", "completion_tokens",
+        (F.col("prompt_tokens") * F.col("attempts")).alias("prompt_tokens"), F.col("received_tokens").alias("completion_tokens"),
     )
 
 
-def judge_relevance(spark: SparkSession, data_dir: str, factory: Factory = default_factory) -> DataFrame:
+def judge_relevance(spark: SparkSession, data_dir: str, factory: Factory, ledger: str | None = None) -> DataFrame:
     """Judge every logged call's answer as relevant, partly relevant or non-relevant."""
-    return _persist(judge_calls(calls(spark, data_dir).select("id", "question", "answer"), factory), "judge_relevance")
+    return _persist(judge_calls(calls(spark, data_dir).select("id", "question", "answer"), factory, ledger), "judge_relevance")
+
+
+FEEDBACK_COLUMNS = "id long, conversation_id long, source string, relevance string, explanation string, score int, timestamp timestamp"
+
+
+def feedback_log(spark: SparkSession, data_dir: str, log: str) -> DataFrame:
+    """The feedback table with the rows that were appended in the folder ``log``, each id once."""
+    rows = read_table(spark, data_dir, "call_feedback").select(*[c.split()[0] for c in FEEDBACK_COLUMNS.split(", ")])
+    if path_exists(spark, log):
+        rows = rows.unionByName(spark.read.schema(FEEDBACK_COLUMNS).parquet(log))
+    return rows.dropDuplicates(["id"])
+
+
+def judge_unjudged_calls(
+    spark: SparkSession, data_dir: str, factory: Factory, log: str | None = None, ledger: str | None = None,
+    prompt_price: float = 0.15, completion_price: float = 0.60, waits=(1.0, 2.0),
+) -> DataFrame:
+    """Judge every logged call without a verdict, append the verdicts to the feedback log, and return them.
+
+    Returns id, relevance, explanation and cost in dollars, from the judge's
+    prices per million tokens; all attempts count. After three failures a call is
+    UNKNOWN, which is no verdict, so the next run tries it again. ``log`` is the
+    folder of appended feedback and ``ledger`` that of finished calls; a run that
+    was stopped asks only what they lack. Calls with the same question and answer
+    share a verdict, and the first of them its cost.
+    """
+    run = new_run_dir(spark, "judge_unjudged_calls")
+    log = log or f"{run}/feedback"
+    judged = feedback_log(spark, data_dir, log).where((F.col("source") == "judge") & F.col("relevance").isin(*RELEVANCE)).select(
+        F.col("conversation_id").alias("id"))
+    open_ = read_table(spark, data_dir, "llm_calls").select("id", "question", "answer").dropDuplicates(["id"]).join(judged, "id", "left_anti")
+    verdicts = judge_calls(open_, factory, ledger, retries=3, waits=waits)
+    first = open_.groupBy("question", "answer").agg(F.min("id").alias("id")).select("id", F.lit(True).alias("pays"))
+    spent = (F.col("prompt_tokens") * prompt_price + F.col("completion_tokens") * completion_price) / 1e6
+    verdicts = persist_parquet(verdicts.join(first, "id", "left").select(
+        "id", "relevance", "explanation", F.when(F.col("pays"), spent).otherwise(0.0).alias("cost")), f"{run}/verdicts")
+    verdicts.select(
+        F.xxhash64(F.lit(run), "id").alias("id"), F.col("id").alias("conversation_id"), F.lit("judge").alias("source"), "relevance", "explanation",
+        F.lit(None).cast("int").alias("score"), F.current_timestamp().alias("timestamp")).write.mode("append").parquet(log)
+    return verdicts
 
 
 def _verdict(col: str) -> Column:
@@ -132,7 +173,7 @@ def _reasoning(col: str) -> Column:
     return F.from_json(F.col(col), "score string, reasoning string", {"allowSingleQuotes": "false"})["reasoning"]
 
 
-def judge_answer_vs_original(spark: SparkSession, data_dir: str, factory: Factory = default_factory) -> DataFrame:
+def judge_answer_vs_original(spark: SparkSession, data_dir: str, factory: Factory) -> DataFrame:
     """Judge each generated answer against the original answer as good or bad, with reasoning."""
     a = read_table(spark, data_dir, "rag_answers").distinct().filter(
         F.col("answer_llm").isNotNull() & (F.col("answer_llm") != "")
@@ -148,7 +189,7 @@ def judge_answer_vs_original(spark: SparkSession, data_dir: str, factory: Factor
     )
 
 
-def judge_agent_trajectory(spark: SparkSession, data_dir: str, factory: Factory = default_factory) -> DataFrame:
+def judge_agent_trajectory(spark: SparkSession, data_dir: str, factory: Factory) -> DataFrame:
     """Judge each agent run twice: its answer against the original, and its search trajectory."""
     r = read_table(spark, data_dir, "agent_runs").distinct()
     calls_arr = F.coalesce(F.col("tool_calls"), F.array().cast("array<struct<name:string,arguments:string>>"))
@@ -172,7 +213,7 @@ def judge_agent_trajectory(spark: SparkSession, data_dir: str, factory: Factory
 # ---------------------------------------------------------------- ground truth and answers
 
 
-def generate_ground_truth(spark: SparkSession, data_dir: str, factory: Factory = default_factory) -> DataFrame:
+def generate_ground_truth(spark: SparkSession, data_dir: str, factory: Factory) -> DataFrame:
     """Several generated user questions per FAQ record: the queries and their relevant record.
 
     Returns question, course, document (the record id); each question's qrel
@@ -188,7 +229,7 @@ def generate_ground_truth(spark: SparkSession, data_dir: str, factory: Factory =
     )
 
 
-def batch_rag_answers(spark: SparkSession, data_dir: str, factory: Factory = default_factory, k: int = 5) -> DataFrame:
+def batch_rag_answers(spark: SparkSession, data_dir: str, factory: Factory, k: int = 5) -> DataFrame:
     """Retrieve, prompt and answer every ground-truth question; attach the original answer."""
     corpus = faq_corpus(spark, data_dir)
     queries = faq_queries(spark, data_dir)
@@ -203,7 +244,7 @@ def batch_rag_answers(spark: SparkSession, data_dir: str, factory: Factory = def
     )
 
 
-def enrich_with_model_chain(spark: SparkSession, data_dir: str, factory: Factory = default_factory) -> DataFrame:
+def enrich_with_model_chain(spark: SparkSession, data_dir: str, factory: Factory) -> DataFrame:
     """Chain model calls over FAQ records: summarise each answer, then rewrite each question as a query."""
     corpus = faq_corpus(spark, data_dir).select("id", "question", F.col("answer").alias("record_answer"))
     s = model_map(corpus.withColumn("p", prompt(SUMMARY_TEMPLATE, text=F.col("record_answer"))), "p", model_name="summariser", factory=factory)
@@ -215,7 +256,7 @@ def enrich_with_model_chain(spark: SparkSession, data_dir: str, factory: Factory
 # ---------------------------------------------------------------- rerank and agent
 
 
-def rerank_with_model(spark: SparkSession, data_dir: str, factory: Factory = default_factory, depth: int = 20, k: int = 5) -> DataFrame:
+def rerank_with_model(spark: SparkSession, data_dir: str, factory: Factory, depth: int = 20, k: int = 5) -> DataFrame:
     """BM25 candidates per benchmark query, rescored by a pair-scoring model, top k."""
     docs = load_documents(spark, data_dir)
     queries = load_queries(spark, data_dir)
@@ -237,7 +278,7 @@ def rerank_with_model(spark: SparkSession, data_dir: str, factory: Factory = def
 
 
 def agentic_retrieval_loop(
-    spark: SparkSession, data_dir: str, factory: Factory = default_factory, max_rounds: int = 3, k: int = 3
+    spark: SparkSession, data_dir: str, factory: Factory, max_rounds: int = 3, k: int = 3
 ) -> DataFrame:
     """Multi-round retrieval for every evaluation question, capped at ``max_rounds``.
 

@@ -13,14 +13,16 @@ checkpoint and sink across runs when given.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.time import utc_day
 from quarry.operators.textindex import index_documents, postings_table
-from quarry.session import list_dirs, new_run_dir, path_exists, read_table, read_text, run_stamp, write_text
+from quarry.session import list_dirs, list_files, new_run_dir, path_exists, publish_text, read_table, read_text, run_stamp
 
 LATE_BOUND = "3 days"
 
@@ -174,16 +176,48 @@ def thumbs_down_alerts(spark: SparkSession, data_dir: str, threshold: int = 5, s
 # ---------------------------------------------------------------- index upkeep
 
 
+POSTINGS = "term string, doc_id long, tf int, first_pos int, doc_len int"
+
+
+def read_snapshot(spark: SparkSession, root: str) -> dict:
+    """The newest list of segments: the last batch that is in it, and each segment's folder and number of documents, oldest first."""
+    numbers = [int(name) for name in list_files(spark, f"{root}/snapshots") if name.isdigit()]
+    return json.loads(read_text(spark, f"{root}/snapshots/{max(numbers)}")) if numbers else {"batch": -1, "segments": []}
+
+
+def latest_texts(parts: list[tuple[DataFrame, DataFrame]]) -> tuple[DataFrame, DataFrame]:
+    """Postings and document ids of several (postings, ids) parts, oldest first; a document's last part counts."""
+    postings, ids = (reduce(DataFrame.unionByName, [table.withColumn("_part", F.lit(k)) for k, table in enumerate(tables)]) for tables in zip(*parts))
+    latest = ids.groupBy("doc_id").agg(F.max("_part").alias("_part"))
+    return postings.join(latest, ["doc_id", "_part"]).drop("_part"), latest.select("doc_id")
+
+
+def read_segments(spark: SparkSession, segments: list[dict]) -> list[tuple[DataFrame, DataFrame]]:
+    return [(spark.read.schema(POSTINGS).parquet(f"{s['path']}/postings"), spark.read.schema("doc_id long").parquet(f"{s['path']}/documents")) for s in segments]
+
+
 def index_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str) -> None:
-    """Write the postings and the ids of one batch, then the marker that makes them visible.
+    """Add one batch to the index as a segment, merged with the segments that are not more than twice its size.
 
-    Every attempt has folders of its own and the marker names the attempt, so
-    readers never see half of a replayed batch.
+    Each segment is then more than twice as large as the next, so however many
+    batches there are, readers open few. Readers see the batch once the new
+    snapshot is published. A batch that is in the newest snapshot changes nothing.
     """
-    part = f"batch={batch_id}/attempt={run_stamp()}"
-    postings_table(index_documents(batch.select("doc_id", "text"))).write.parquet(f"{root}/postings/{part}")
-    batch.select("doc_id").write.parquet(f"{root}/documents/{part}")
-    write_text(spark, f"{root}/commits/{batch_id}", part)
+    snapshot = read_snapshot(spark, root)
+    if batch_id <= snapshot["batch"]:
+        return
+    rows = batch.select("doc_id", "text")
+    parts = [(postings_table(index_documents(rows)), rows.select("doc_id").distinct())]
+    kept, size = snapshot["segments"], rows.select("doc_id").distinct().count()
+    while kept and kept[-1]["documents"] <= 2 * size:
+        parts = read_segments(spark, kept[-1:]) + parts
+        size += kept[-1]["documents"]
+        kept = kept[:-1]
+    path = f"{root}/segments/{batch_id}-{run_stamp()}"
+    for table, name in zip(latest_texts(parts), ("postings", "documents")):
+        table.write.parquet(f"{path}/{name}")
+    size = spark.read.parquet(f"{path}/documents").count()
+    publish_text(spark, f"{root}/snapshots/{batch_id}", json.dumps({"batch": batch_id, "segments": [*kept, {"path": path, "documents": size}]}))
 
 
 def streaming_index_upsert(spark: SparkSession, data_dir: str, sink_root: str | None = None) -> DataFrame:
@@ -204,22 +238,14 @@ def streaming_index_upsert(spark: SparkSession, data_dir: str, sink_root: str |
 
 
 def read_streamed_index(spark: SparkSession, root: str) -> DataFrame:
-    """The current index: whole batches only and, per document, the latest batch that carried it.
+    """The current index: whole batches only and, per document, the latest text that came.
 
     A document whose latest text has no terms has no postings any more.
     """
-    marks = [read_text(spark, f"{root}/commits/{b.split('=')[1]}") for b in list_dirs(spark, f"{root}/documents")]
-    parts = [m for m in marks if m]
-
-    def read(table: str, schema: str) -> DataFrame:
-        if not parts:
-            return spark.createDataFrame([], f"{schema}, batch int")
-        reader = spark.read.schema(f"{schema}, batch int, attempt string").option("basePath", f"{root}/{table}")
-        return reader.parquet(*[f"{root}/{table}/{p}" for p in parts]).drop("attempt")
-
-    latest = read("documents", "doc_id long").groupBy("doc_id").agg(F.max("batch").alias("batch"))
-    rows = read("postings", "term string, doc_id long, tf int, first_pos int, doc_len int")
-    return rows.join(latest, ["doc_id", "batch"]).select("term", "doc_id", "tf", "first_pos", "doc_len")
+    segments = read_snapshot(spark, root)["segments"]
+    if not segments:
+        return spark.createDataFrame([], POSTINGS)
+    return latest_texts(read_segments(spark, segments))[0].select("term", "doc_id", "tf", "first_pos", "doc_len")
 
 
 def index_term_stats(index: DataFrame) -> DataFrame:
@@ -295,8 +321,14 @@ def append_call_log(spark: SparkSession, data_dir: str, sink_root: str | None =
     )
 
 
-def background_judge_sample(spark: SparkSession, data_dir: str, fraction: float = 0.1, seed: int = 11, sink_root: str | None = None) -> DataFrame:
-    """Judge a seeded sample of calls as they are logged; returns the verdict table."""
+def background_judge_sample(
+    spark: SparkSession, data_dir: str, factory, fraction: float = 0.1, seed: int = 11, sink_root: str | None = None
+) -> DataFrame:
+    """Judge a seeded sample of calls as they are logged; returns the verdict table.
+
+    ``factory`` maps the name ``judge`` to a model. Finished calls are kept in a
+    ledger beside the verdicts, so a batch that is run again asks nothing twice.
+    """
     from quarry.plans.inference import judge_calls
 
     root = sink_root or new_run_dir(spark, "background_judge_sample")
@@ -305,10 +337,13 @@ def background_judge_sample(spark: SparkSession, data_dir: str, fraction: float
     sample = calls.filter(bucket < fraction).select("id", "question", "answer", "timestamp")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        judge_calls(batch).write.mode("overwrite").parquet(f"{root}/verdicts/batch={batch_id}")
+        judge_calls(batch, factory, f"{root}/ledger").write.mode("overwrite").parquet(f"{root}/verdicts/batch={batch_id}")
 
     run_to_end(sample, f"{root}/verdicts", f"{root}/checkpoint", mode="append", writer=write)
-    return spark.read.parquet(f"{root}/verdicts").drop("batch")
+    verdicts = "id long, relevance string, explanation string, prompt_tokens int, completion_tokens int"
+    if not path_exists(spark, f"{root}/verdicts"):
+        return spark.createDataFrame([], verdicts)
+    return spark.read.schema(verdicts).parquet(f"{root}/verdicts")
 
 
 # ---------------------------------------------------------------- reference SQL

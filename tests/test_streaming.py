@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from quarry.operators.textindex import index_documents, postings_table
 from quarry.plans import upkeep
 from quarry.streaming import jobs
 
@@ -63,9 +64,22 @@ def test_index_shows_whole_batches_and_latest_texts(spark, tmp_path):
     for _ in range(2):  # the second time as a replay
         jobs.index_batch(spark, batch((1, ""), (3, "delta")), 1, root)
         assert index() == {(2, "gamma"), (3, "delta")}
-    # A batch whose write stopped before its marker stays invisible.
-    batch((2, "epsilon")).select("doc_id").write.parquet(f"{root}/documents/batch=2/attempt=a")
-    assert index() == {(2, "gamma"), (3, "delta")}
+
+
+def test_index_keeps_few_segments(spark, tmp_path, monkeypatch):
+    """Made-up batches, each with a new document and a new text of an old one; one batch stops before it is published."""
+    root, texts = str(tmp_path), {}
+    for k in range(20):
+        rows = {k: f"new w{k}", k // 2: f"changed w{k} w{k}"}
+        if k == 7:
+            with monkeypatch.context() as broken, pytest.raises(RuntimeError):
+                broken.setattr(jobs, "publish_text", lambda *a: (_ for _ in ()).throw(RuntimeError("lost")))
+                jobs.index_batch(spark, spark.createDataFrame([(99, "never seen")], "doc_id long, text string"), k, root)
+        jobs.index_batch(spark, spark.createDataFrame(list(rows.items()), "doc_id long, text string"), k, root)
+        texts |= rows
+    assert len(jobs.read_snapshot(spark, root)["segments"]) <= 5
+    want = postings_table(index_documents(spark.createDataFrame(list(texts.items()), "doc_id long, text string")))
+    assert sorted(map(tuple, jobs.read_streamed_index(spark, root).collect())) == sorted(map(tuple, want.collect()))
 
 
 def test_log_without_valid_calls_is_empty(spark, small_dir, tmp_path):
