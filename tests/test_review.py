@@ -2,13 +2,16 @@
 
 import pytest
 
-from quarry.plans import answers, chunking, faq, monitoring, paragraphs, review, vectors
+from quarry.plans import answers, chunking, faq, monitoring, paragraphs, quality, review, vectors
 
 CASES = [
     (review.build_labelling_set, review.BUILD_LABELLING_SET_SQL),
     (review.model_scorecard, review.MODEL_SCORECARD_SQL),
     (review.cost_forecast, review.COST_FORECAST_SQL),
     (review.audit_synthetic_questions, review.AUDIT_SYNTHETIC_QUESTIONS_SQL),
+    (quality.explain_bad_answers, quality.EXPLAIN_BAD_ANSWERS_SQL),
+    (quality.compare_search_settings, quality.COMPARE_SEARCH_SETTINGS_SQL),
+    (quality.answer_quality_trend, quality.ANSWER_QUALITY_TREND_SQL),
     (paragraphs.parse_styled_paragraphs, paragraphs.PARSE_STYLED_PARAGRAPHS_SQL),
     (paragraphs.chunk_by_structure, paragraphs.CHUNK_BY_STRUCTURE_SQL),
 ]
