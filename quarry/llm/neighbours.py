@@ -108,13 +108,14 @@ def tile_search(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.Record
 
 
 def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, id_col: str = "vec_id", vector_col: str = "embedding",
-                       parts: int = 24) -> DataFrame:
+                       parts: int | None = None) -> DataFrame:
     """The ``k`` vectors with the largest cosine to each query: ``query_id, rank, vec_id, score``.
 
     ``is_query`` marks the rows of ``vectors`` that are queries; every row but
     the query's own is a candidate. The candidates are dealt over ``parts``
-    and meet each group of queries there. Nearest first, equal cosines by the
-    smaller id; all candidates if there are fewer than ``k``.
+    and meet each group of queries there; unless given, their number grows with
+    the square root of the table. Nearest first, equal cosines by the smaller id;
+    all candidates if there are fewer than ``k``.
 
     Vectors that are null, zero or hold null or non-finite components take no
     part. Vectors of different lengths are not compared. Rows with a null id are
@@ -124,7 +125,9 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, id_col:
     finite = F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
     usable = vectors.select(F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).cast("array<double>").alias("vector"),
                             is_query.alias("is_query")).where(F.col("vec_id").isNotNull() & finite & F.exists("vector", lambda x: x != 0))
-    n_groups = -(-usable.where("is_query").count() // TILE_QUERIES)
+    sizes = usable.agg(F.count(F.lit(1)).alias("rows"), F.count_if("is_query").alias("queries")).first()
+    n_groups = -(-sizes["queries"] // TILE_QUERIES)
+    parts = parts or max(24, round(sizes["rows"] ** 0.5 / 24))
     group = F.pmod(F.xxhash64("vec_id"), F.lit(max(n_groups, 1)))
     part = F.pmod(F.xxhash64(F.lit(1), "vec_id"), F.lit(parts))
 

@@ -1,6 +1,7 @@
 """Exact duplicates, mixing, languages, quality and token encoding of documents."""
 
 import hashlib
+import math
 import os
 import re
 import struct
@@ -93,6 +94,36 @@ def test_language_held_out_accuracy(spark, sf_dir):
     assert sum(held) / len(held) > 0.97
 
 
+def plain_buckets(text):
+    """Buckets of all runs of 2 and 3 characters, with two zeros around the lower-cased text."""
+    codes = [0, 0, *map(ord, text.lower()), 0, 0]
+    for n in (2, 3):
+        for i in range(len(codes) - 2):
+            h = codes[i] + n
+            for c in codes[i + 1:i + n]:
+                h = (h * 0x9E3779B1 + c) % 2 ** 32
+            h = (h ^ h >> 15) * 0x85EBCA6B % 2 ** 32
+            yield h >> 17
+
+
+def test_language_scores_match_a_plain_classifier(spark, small_dir):
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet").select("doc_id", F.substring("text", 1, 300).alias("text"), "lang")
+    rows = docs.where("text is not null and lang is not null").collect()
+    seen, texts = defaultdict(lambda: defaultdict(lambda: 0.5)), defaultdict(int)
+    for r in rows:
+        texts[r["lang"]] += 1
+        for b in plain_buckets(r["text"]):
+            seen[r["lang"]][b] += 1
+    whole = {lang: 0.5 * (language.BUCKETS - len(counts)) + sum(counts.values()) for lang, counts in seen.items()}
+    found = {r["doc_id"]: r for r in identify_language(docs, fit_language_model(docs)).collect()}
+    for r in rows[:60]:
+        total = {lang: math.log(texts[lang] / len(rows)) + sum(math.log(counts.get(b, 0.5) / whole[lang]) for b in plain_buckets(r["text"])) for lang, counts in seen.items()}
+        best = max(total, key=total.get)
+        if any(map(str.isalpha, r["text"])):
+            assert found[r["doc_id"]]["lang_pred"] == best
+            assert found[r["doc_id"]]["score"] == pytest.approx(1 / sum(math.exp(t - total[best]) for t in total.values()), abs=1e-3)
+
+
 def test_language_of_odd_texts(odd_docs, no_docs):
     found = identify_language(odd_docs, fit_language_model(odd_docs))
     assert found.columns == ["doc_id", "text", "lang", "source", "size", "lang_pred", "score"]
