@@ -96,7 +96,7 @@ def stored_faq_index(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Tex
         write_text(spark, f"{path}/statistics.json", json.dumps({"n_docs": idx.n_docs, "avg_len": idx.avg_len, "n_by_field": idx.n_by_field}))
 
     source = read_table(spark, data_dir, "faq_docs").select("id", "course", "section", "question", "answer")
-    path = stored_once(spark, "faq_index", source, build)
+    path = stored_once(spark, "faq_search_index", source, build)
     found = json.loads(read_text(spark, f"{path}/statistics.json"))
     records, postings, terms, norms = (spark.read.parquet(f"{path}/{name}") for name in ("records", "postings", "terms", "norms"))
     return records, TextIndex(postings, terms, found["n_docs"], found["avg_len"], ("course",), found["n_by_field"], norms)
