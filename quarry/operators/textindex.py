@@ -17,14 +17,15 @@ keys because the key includes the document.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.text import tokens
-from quarry.session import new_run_dir, persist_parquet
+from quarry.session import new_run_dir, path_exists, persist_parquet, read_text, write_text
 
 
 @dataclass
@@ -152,6 +153,24 @@ def build_index(field_tokens: DataFrame, keys: Sequence[str] = (), vocabulary: D
     return TextIndex(postings, terms, int(n_docs), avg, tuple(keys), n_by)
 
 
+def store_index(index: TextIndex, path: str) -> None:
+    """Write an index and its norms, if it has them, to the folder ``path``."""
+    for name in ("postings", "terms", "norms"):
+        table = getattr(index, name)
+        if table is not None:
+            table.write.parquet(f"{path}/{name}")
+    known = {name: getattr(index, name) for name in ("n_docs", "avg_len", "keys", "n_by_field")}
+    write_text(index.postings.sparkSession, f"{path}/statistics.json", json.dumps(known))
+
+
+def open_index(spark: SparkSession, path: str) -> TextIndex:
+    """Open the index that ``store_index`` wrote to ``path``."""
+    known = json.loads(read_text(spark, f"{path}/statistics.json"))
+    norms = spark.read.parquet(f"{path}/norms") if path_exists(spark, f"{path}/norms") else None
+    return TextIndex(spark.read.parquet(f"{path}/postings"), spark.read.parquet(f"{path}/terms"), known["n_docs"], known["avg_len"],
+                     tuple(known["keys"]), known["n_by_field"], norms)
+
+
 def index_documents(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", field: str = "text",
     vocabulary: DataFrame | None = None, positions: bool = False,

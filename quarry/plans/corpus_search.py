@@ -9,11 +9,13 @@ Inputs are two tables in ``data_dir``:
   item when it contains the item's text verbatim.
 
 Each job returns a DataFrame; nothing is collected except collection
-statistics (one number per field) and the checked-size pattern broadcast.
+statistics (one number per field).
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,19 +28,23 @@ from quarry.operators.lexical import (
     combine_fields,
     query_terms,
     rank_hits,
+    tfidf_document_norms,
     tfidf_field_scores,
 )
 from quarry.operators.phrases import phrase_scores
 from quarry.operators.ranking import number_rows, top_k
 from quarry.operators.textindex import (
+    TextIndex,
     build_index,
     index_documents,
+    open_index,
     postings_table,
+    store_index,
     term_statistics,
     text_fields,
     token_fields,
 )
-from quarry.session import new_run_dir, persist_parquet, read_table, spread
+from quarry.session import new_run_dir, persist_parquet, read_table, spread, stored_once
 
 FIELD_BOOSTS = {"question": 3.0, "answer": 1.0, "section": 0.5}
 
@@ -70,6 +76,15 @@ def field_index(docs: DataFrame, keys=(), vocabulary: DataFrame | None = None):
     return build_index(fields, keys, vocabulary)
 
 
+def stored_field_index(docs: DataFrame) -> TextIndex:
+    """The whole field index with its document norms, opened if an earlier run stored it for the same documents."""
+    def build(path: str) -> None:
+        idx = field_index(docs)
+        store_index(replace(idx, norms=tfidf_document_norms(idx)), path)
+
+    return open_index(docs.sparkSession, stored_once(docs.sparkSession, "document_search_index", docs, build))
+
+
 # ---------------------------------------------------------------- single runs
 
 
@@ -83,7 +98,7 @@ def bm25_run(docs: DataFrame, queries: DataFrame, k: int) -> DataFrame:
 
 def tfidf_run(docs: DataFrame, queries: DataFrame, k: int, boosts=FIELD_BOOSTS) -> DataFrame:
     """Boosted multi-field TF-IDF cosine search, top k per query."""
-    idx = field_index(docs)
+    idx = stored_field_index(docs)
     qt = query_terms(queries, "query_id", "text")
     return rank_hits(combine_fields(tfidf_field_scores(qt, idx), boosts, "sum"), k)
 

@@ -14,7 +14,7 @@ fields (``rid``); the stored id stays a column and decides relevance.
 
 from __future__ import annotations
 
-import json
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from quarry.functions.text import content_id, strip_bom_and_space
 from quarry.operators.lexical import combine_fields, pivot_fields, query_terms, tfidf_document_norms, tfidf_field_scores
 from quarry.operators.ranking import top_k
-from quarry.operators.textindex import TextIndex, build_index, text_fields
-from quarry.session import new_run_dir, persist_parquet, read_table, read_text, spread, stored_once, write_text
+from quarry.operators.textindex import TextIndex, build_index, open_index, store_index, text_fields
+from quarry.session import new_run_dir, persist_parquet, read_table, spread, stored_once
 
 FAQ_FIELDS = ("question", "answer", "section")
 FAQ_BOOSTS = {"question": 3.0, "answer": 1.0, "section": 0.5}
@@ -91,15 +91,12 @@ def stored_faq_index(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Tex
     def build(path: str) -> None:
         records = numbered_records(faq_corpus(spark, data_dir))
         idx = _faq_index(records, ("course",))
-        for name, table in (("records", records), ("postings", idx.postings), ("terms", idx.terms), ("norms", tfidf_document_norms(idx))):
-            table.write.parquet(f"{path}/{name}")
-        write_text(spark, f"{path}/statistics.json", json.dumps({"n_docs": idx.n_docs, "avg_len": idx.avg_len, "n_by_field": idx.n_by_field}))
+        records.write.parquet(f"{path}/records")
+        store_index(replace(idx, norms=tfidf_document_norms(idx)), path)
 
     source = read_table(spark, data_dir, "faq_docs").select("id", "course", "section", "question", "answer")
     path = stored_once(spark, "faq_search_index", source, build)
-    found = json.loads(read_text(spark, f"{path}/statistics.json"))
-    records, postings, terms, norms = (spark.read.parquet(f"{path}/{name}") for name in ("records", "postings", "terms", "norms"))
-    return records, TextIndex(postings, terms, found["n_docs"], found["avg_len"], ("course",), found["n_by_field"], norms)
+    return spark.read.parquet(f"{path}/records"), open_index(spark, path)
 
 
 def search_records(
