@@ -139,7 +139,8 @@ def build_index(field_tokens: DataFrame, keys: Sequence[str] = (), vocabulary: D
         F.sum(F.when(F.col("term") == _MARK, F.col("doc_len"))).alias("len_sum"),
         *([F.sort_array(F.collect_list("pos")).alias("positions")] if positions else []),
     )
-    grouped = persist_parquet(grouped, f"{new_run_dir(spark, 'text_index')}/postings", options=DELTA_CODED if positions else None)
+    # A document's postings stay together, so a task that scores them adds up most of a score before anything is shuffled.
+    grouped = persist_parquet(grouped.repartition("doc_id"), f"{new_run_dir(spark, 'text_index')}/postings", options=DELTA_CODED if positions else None)
     postings = grouped.filter(F.col("term") != _MARK).drop("len_sum")
     terms = postings.groupBy("field", "term").agg(
         F.count(F.lit(1)).alias("df"), F.sum("tf").cast("long").alias("cf")
