@@ -232,7 +232,8 @@ def multi_query_retrieval(spark: SparkSession, data_dir: str, n_keywords: int =
 def _labelled_bm25(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     docs = load_documents(spark, data_dir)
     queries = load_queries(spark, data_dir)
-    run = bm25_run(docs, queries, k)
+    # The run is read twice: for its hits, and for the queries without any.
+    run = persist_parquet(bm25_run(docs, queries, k), new_run_dir(spark, "labelled_run"))
     return M.label_run(run, qrels(docs, queries), queries)
 
 
