@@ -17,11 +17,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.inference import Factory, ask_once, model_map, valid_json
-from quarry.operators.lexical import bm25_field_scores, query_terms, rank_hits
+from quarry.operators.lexical import bm25_topk, query_terms
 from quarry.operators.ranking import first_per_key, top_k
 from quarry.operators.textindex import index_documents
 from quarry.plans.corpus_search import load_documents, load_queries
-from quarry.plans.faq import faq_context, faq_corpus, faq_queries, faq_search, render_prompt
+from quarry.plans.faq import faq_context, faq_corpus, faq_queries, render_prompt, search_records, stored_faq_index
 from quarry.plans.monitoring import calls
 from quarry.session import new_run_dir, path_exists, persist_parquet, read_table
 
@@ -233,7 +233,7 @@ def batch_rag_answers(spark: SparkSession, data_dir: str, factory: Factory, k: i
     """Retrieve, prompt and answer every ground-truth question; attach the original answer."""
     corpus = faq_corpus(spark, data_dir)
     queries = faq_queries(spark, data_dir)
-    ctx = faq_context(faq_search(corpus, queries, k, by_course=True))
+    ctx = faq_context(search_records(*stored_faq_index(spark, data_dir), queries, k))
     q = queries.join(ctx, "query_id", "left").withColumn("context", F.coalesce("context", F.lit("")))
     p = q.select("query_id", "question", "course", "document", prompt(RAG_TEMPLATE, question=F.col("question"), context=F.col("context")).alias("prompt"))
     out = _persist(model_map(p, "prompt", model_name="rag", factory=factory, retries=3), "batch_rag_answers", "raw")
@@ -261,11 +261,7 @@ def rerank_with_model(spark: SparkSession, data_dir: str, factory: Factory, dept
     docs = load_documents(spark, data_dir)
     queries = load_queries(spark, data_dir)
     qt = query_terms(queries, "query_id", "text")
-    first = rank_hits(
-        bm25_field_scores(qt, index_documents(docs, vocabulary=qt))
-        .groupBy("query_id", "doc_id").agg(F.sum("score").alias("score")),
-        depth,
-    )
+    first = bm25_topk(qt, index_documents(docs, vocabulary=qt), depth)
     pairs = first.join(queries.withColumnRenamed("text", "qtext"), "query_id").join(docs.select("doc_id", "text"), "doc_id")
     p = pairs.select(
         "query_id", "doc_id", F.col("rank").alias("first_rank"),
@@ -288,7 +284,7 @@ def agentic_retrieval_loop(
     round reads them, so a lost executor never repeats model calls. Returns
     the trace: one row per question and round with the action taken.
     """
-    corpus = faq_corpus(spark, data_dir)
+    index = stored_faq_index(spark, data_dir)
     queries = faq_queries(spark, data_dir).select("query_id", "question", "course")
     root = new_run_dir(spark, "agentic_retrieval_loop")
     state = persist_parquet(queries.withColumn("found", F.lit("")), f"{root}/state/round=0")
@@ -309,7 +305,7 @@ def agentic_retrieval_loop(
                 F.lit(0).cast("long").alias("n_hits"), F.col("a.answer").alias("answer")))
             break
         searching = step.filter(F.col("a.action") == "search").select("query_id", "course", F.col("a.query").alias("sq"))
-        hits = faq_search(corpus, searching.select("query_id", "course", F.col("sq").alias("question")), k, by_course=True)
+        hits = search_records(*index, searching.select("query_id", "course", F.col("sq").alias("question")), k)
         new_found = hits.groupBy("query_id").agg(
             F.array_join(F.array_sort(F.collect_list(F.struct("rank", F.concat_ws(" ", "question", "answer").alias("t")))).getField("t"), "\n").alias("new"),
             F.count(F.lit(1)).alias("n_hits"),
