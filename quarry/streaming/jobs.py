@@ -26,20 +26,24 @@ from quarry.session import list_dirs, list_files, new_run_dir, path_exists, publ
 
 LATE_BOUND = "3 days"
 
+#: How much of a table one micro-batch takes. A batch's fixed cost is that of thousands of small files.
+BATCH_BYTES = 256 * 1024**2
+
 
 def _table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
+def read_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A Parquet table as a file stream with the table's own schema.
 
     A table stored as a folder of part files is watched as such. For a table
     that is one file, the folder that holds it is watched and only files of its
-    name are taken.
+    name are taken. A batch takes as many files as make up ``BATCH_BYTES``, so
+    the number of batches follows the table's size, not that of its files.
     """
     schema = spark.read.parquet(_table_path(data_dir, name)).schema
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    stream = spark.readStream.schema(schema).option("maxBytesPerTrigger", BATCH_BYTES)
     if f"{name}.parquet" in list_dirs(spark, data_dir):
         return stream.parquet(_table_path(data_dir, name))
     return stream.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir.rstrip("/"))

@@ -46,10 +46,17 @@ def in_parts(spark, small_dir, tmp_path_factory):
 
 
 @pytest.mark.parametrize("job,sql", CASES[:4], ids=[c[0].__name__ for c in CASES[:4]])
-def test_many_batches_end_like_batch(spark, small_dir, in_parts, job, sql, same_rows):
+def test_many_batches_end_like_batch(spark, small_dir, in_parts, job, sql, same_rows, monkeypatch):
+    monkeypatch.setattr(jobs, "BATCH_BYTES", 1)  # one file a batch
     same_rows(job(spark, in_parts), sql, small_dir)
 
 
+def test_small_files_share_a_batch(spark, in_parts, tmp_path):
+    jobs.live_usage_buckets(spark, in_parts, sink_root=str(tmp_path))
+    stored = spark.read.parquet(f"{tmp_path}/sink").select("batch").distinct().count()
+    assert stored == 1
+
+
 def test_index_shows_whole_batches_and_latest_texts(spark, tmp_path):
     root = str(tmp_path)
 
