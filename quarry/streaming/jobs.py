@@ -22,13 +22,16 @@ from pyspark.sql import functions as F
 
 from quarry.functions.time import utc_day
 from quarry.operators.textindex import index_documents, postings_table
-from quarry.session import list_dirs, list_files, new_run_dir, path_exists, publish_text, read_table, read_text, run_stamp
+from quarry.session import folder_bytes, list_dirs, list_files, new_run_dir, path_exists, publish_text, read_table, read_text, run_stamp, setting
 
 LATE_BOUND = "3 days"
 
 #: How much of a table one micro-batch takes. A batch's fixed cost is that of thousands of small files.
 BATCH_BYTES = 256 * 1024**2
 
+#: How much of the input tables one partition of a stream's state is for.
+STATE_BYTES = 32 * 1024**2
+
 
 def _table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -56,15 +59,30 @@ def _batch_writer(sink: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def run_to_end(stream: DataFrame, sink: str, checkpoint: str, mode: str = "update", writer=None) -> None:
-    """Process everything available now, batch by batch, then stop."""
-    q = (
-        stream.writeStream.outputMode(mode)
-        .foreachBatch(writer or _batch_writer(sink))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+def state_partitions(spark: SparkSession, data_dir: str, names: list[str]) -> int:
+    """Partitions for the state of a stream over these tables: enough for their size and all cores, at most the session's number."""
+    size = sum(folder_bytes(spark, _table_path(data_dir, name)) for name in names)
+    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(most, max(spark.sparkContext.defaultParallelism, size // STATE_BYTES))
+
+
+def run_to_end(stream: DataFrame, sink: str, checkpoint: str, mode: str = "update", writer=None, partitions: int | None = None) -> None:
+    """Process everything available now, batch by batch, then stop.
+
+    Every batch writes files for each partition of the state. So there are no
+    more ``partitions`` than given, and no batch without rows follows the last
+    one: state that has expired goes with the next run's first batch. A stream
+    that has a checkpoint keeps the number of partitions that it began with.
+    """
+    spark = stream.sparkSession
+    with setting(spark, "spark.sql.shuffle.partitions", partitions), setting(spark, "spark.sql.streaming.noDataMicroBatches.enabled", "false"):
+        q = (
+            stream.writeStream.outputMode(mode)
+            .foreachBatch(writer or _batch_writer(sink))
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
@@ -103,7 +121,8 @@ def usage_bucket_stream(calls: DataFrame, width: str = "5 minutes", delay: str =
 def live_usage_buckets(spark: SparkSession, data_dir: str, sink_root: str | None = None) -> DataFrame:
     """Five-minute usage buckets of the call log read as a stream; returns the final buckets."""
     root = sink_root or new_run_dir(spark, "live_usage_buckets")
-    run_to_end(usage_bucket_stream(read_stream(spark, data_dir, "llm_calls")), f"{root}/sink", f"{root}/checkpoint")
+    run_to_end(usage_bucket_stream(read_stream(spark, data_dir, "llm_calls")), f"{root}/sink", f"{root}/checkpoint",
+               partitions=state_partitions(spark, data_dir, ["llm_calls"]))
     rows = read_sink(spark, f"{root}/sink", "bucket_start timestamp, n_calls long, sum_tokens long, avg_response_time double, cost double")
     return latest_per_key(rows, ["bucket_start"]).withColumn("cost", F.coalesce("cost", F.lit(0.0)))
 
@@ -172,7 +191,8 @@ def thumbs_down_alerts(spark: SparkSession, data_dir: str, threshold: int = 5, s
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.filter(F.col("n_down") >= threshold).write.mode("overwrite").parquet(f"{alerts}/batch={batch_id}")
 
-    run_to_end(thumbs_down_stream(read_stream(spark, data_dir, "call_feedback")), alerts, f"{root}/checkpoint", writer=write)
+    run_to_end(thumbs_down_stream(read_stream(spark, data_dir, "call_feedback")), alerts, f"{root}/checkpoint", writer=write,
+               partitions=state_partitions(spark, data_dir, ["call_feedback"]))
     rows = read_sink(spark, alerts, "window_start timestamp, window_end timestamp, n_down long")
     return latest_per_key(rows, ["window_start"])
 

@@ -57,6 +57,13 @@ def test_small_files_share_a_batch(spark, in_parts, tmp_path):
     assert stored == 1
 
 
+def test_small_stream_keeps_little_state(spark, in_parts, tmp_path):
+    """One batch and one partition of state per core, though the session shuffles into more."""
+    jobs.thumbs_down_alerts(spark, in_parts, sink_root=str(tmp_path))
+    assert len([f for f in (tmp_path / "checkpoint/offsets").iterdir() if f.name.isdigit()]) == 1
+    assert len([f for f in (tmp_path / "checkpoint/state/0").iterdir() if f.name.isdigit()]) == spark.sparkContext.defaultParallelism
+
+
 def test_index_shows_whole_batches_and_latest_texts(spark, tmp_path):
     root = str(tmp_path)
 
