@@ -154,7 +154,7 @@ def attach_late_feedback(spark: SparkSession, data_dir: str, sink_root: str | No
     """
     root = sink_root or new_run_dir(spark, "attach_late_feedback")
     joined = late_feedback_join(read_stream(spark, data_dir, "llm_calls"), read_stream(spark, data_dir, "call_feedback"))
-    run_to_end(joined, f"{root}/sink", f"{root}/checkpoint", mode="append")
+    run_to_end(joined, f"{root}/sink", f"{root}/checkpoint", mode="append", partitions=state_partitions(spark, data_dir, ["llm_calls", "call_feedback"]))
     schema = "id long, timestamp timestamp, feedback_id long, score int, feedback_time timestamp"
     emitted = read_sink(spark, f"{root}/sink", schema).drop("batch").distinct()
     calls = read_table(spark, data_dir, "llm_calls").select("id", "timestamp").dropDuplicates(["id"])
