@@ -134,11 +134,13 @@ def ask_once(
     model_col: str | None = None,
     model_name: str = "default",
     calls_per_task: int = 200,
+    tasks_per_core: int = 64,
     **options,
 ) -> DataFrame:
     """``model_map`` for every row, but each distinct prompt and model is asked once and stored in ``ledger``.
 
-    The calls are spread over tasks of about ``calls_per_task``, and a task's
+    The calls are spread over tasks of about ``calls_per_task``, or more calls where
+    that would make over ``tasks_per_core``, as each task writes a file. A task's
     results stay when it ends, even if the job fails later. A failed task repeats
     only its own calls; another run with the same ledger makes only the calls that
     it lacks or that ended in an error. Without ``ledger`` the run gets a new one.
@@ -156,7 +158,8 @@ def ask_once(
     asked = persist_parquet(asked, f"{run}/asked")
     n = asked.count()
     if n:
-        answered = model_map(asked.repartition(-(-n // calls_per_task)), "prompt", factory, model_col="model", **options)
+        tasks = min(-(-n // calls_per_task), tasks_per_core * spark.sparkContext.defaultParallelism)
+        answered = model_map(asked.repartition(tasks), "prompt", factory, model_col="model", **options)
         answered.drop("prompt").write.options(**TASK_COMMIT).parquet(f"{ledger}/{run.rsplit('/', 1)[-1]}")
     known = read_ledger(spark, ledger).withColumnsRenamed({"digest": "_digest", "model": "_model"})
     return keyed.join(known, ["_digest", "_model"]).drop("_digest", "_model")
