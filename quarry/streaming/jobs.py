@@ -319,7 +319,8 @@ def append_to_call_log(spark: SparkSession, batch: DataFrame, batch_id: int, roo
 
     The batch's new rows are staged under its batch id before they touch the
     log; a replay after a failure reuses the staged rows, and rows whose id is
-    already in the log are skipped, so a batch is stored exactly once.
+    already in the log are skipped, so a batch is stored exactly once. A day's
+    rows are brought together first, since each task writes a file for each of its days.
     """
     log, stage, quarantine = f"{root}/log", f"{root}/staging/batch={batch_id}", f"{root}/quarantine"
     valid, invalid = split_valid_calls(batch.select(*CALL_COLUMNS))
@@ -328,7 +329,7 @@ def append_to_call_log(spark: SparkSession, batch: DataFrame, batch_id: int, roo
         new = valid.dropDuplicates(["id"]).join(read_call_log(spark, root, batch).select("id"), "id", "left_anti")
         new.withColumn("day", utc_day("timestamp")).write.mode("overwrite").parquet(stage)
     staged = spark.read.parquet(stage).join(read_call_log(spark, root, batch).select("id"), "id", "left_anti")
-    staged.write.mode("append").partitionBy("day").parquet(log)
+    staged.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(log)
 
 
 def append_call_log(spark: SparkSession, data_dir: str, sink_root: str | None = None) -> DataFrame:

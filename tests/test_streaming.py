@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators.textindex import index_documents, postings_table
 from quarry.plans import upkeep
+from quarry.session import setting
 from quarry.streaming import jobs
 
 CASES = [
@@ -64,6 +65,13 @@ def test_small_stream_keeps_little_state(spark, in_parts, tmp_path):
     assert len([f for f in (tmp_path / "checkpoint/state/0").iterdir() if f.name.isdigit()]) == spark.sparkContext.defaultParallelism
 
 
+def test_log_has_one_file_for_a_small_day(spark, in_parts, tmp_path):
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        jobs.append_call_log(spark, in_parts, sink_root=str(tmp_path))
+    days = list((tmp_path / "log").glob("day=*"))
+    assert days and all(len(list(day.glob("*.parquet"))) == 1 for day in days)
+
+
 def test_index_shows_whole_batches_and_latest_texts(spark, tmp_path):
     root = str(tmp_path)
 
