@@ -3,8 +3,11 @@
 import random
 from collections import defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from quarry.operators import weighted
 from quarry.operators.weighted import weighted_topk
 
 
@@ -31,3 +34,22 @@ def test_blocks_find_the_best_of_all_pairs(spark, rows):
         spark.createDataFrame(docs, "doc_id long, key int, field string, term string, weight double"),
         3, settings, keys=["key"], query_rows=rows, document_rows=rows)
     assert {(r["query_id"], r["setting"], r["doc_id"], r["rank"], r["score"]) for r in found.collect()} == want
+
+
+@pytest.mark.parametrize("settings", [[[1.0, 2.0]], [[1.0, 2.0], [0.5, 0.0]]])
+def test_queries_are_scored_in_batches(monkeypatch, settings):
+    """However many queries and common terms are held at once, the made-up weights give the same hits."""
+    rng = random.Random(3)
+
+    def weights(name, ids, size):
+        rows = [(i, f, f"w{min(rng.randrange(40), rng.randrange(40))}", float(rng.randint(1, 4))) for i in range(ids) for f in "ab" for _ in range(size)]
+        return pa.table(dict(zip([name, "field", "term", "weight"], zip(*rows))))
+
+    queries, docs = weights("query_id", 30, 3), weights("doc_id", 700, 6)
+    schema = pa.schema({"query_id": pa.int64(), "setting": pa.int32(), "doc_id": pa.int64(), "score": pa.float64()})
+    found = []
+    for scores, dense in [(1, 1), (5_000, 10_000), (2_000_000, 16_000_000)]:
+        monkeypatch.setattr(weighted, "SCORES", scores)
+        monkeypatch.setattr(weighted, "DENSE_WEIGHTS", dense)
+        found.append(weighted._score_block(queries, docs, ["doc_id"], ["a", "b"], np.array(settings), 4, schema).to_pylist())
+    assert len(found[0]) == 30 * 4 * len(settings) and found[0] == found[1] == found[2]
