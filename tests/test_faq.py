@@ -66,3 +66,9 @@ def test_random_search_matches_all_pairs(spark, small_dir):
     best = max(range(4), key=lambda k: (round(values[k], 12), -k))
     assert [r["best"] for r in rows] == [k == best for k in range(4)]
     assert rows[best]["test_mrr"] == pytest.approx(mrr(boosts[best], "test"))
+
+
+def test_validation_is_searched_once(spark, small_dir):
+    """The winner's test search is all that is left to do when the result is read."""
+    plan = faq.random_search_tuning(spark, small_dir, n_iterations=2)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("FlatMapCoGroupsInArrow") == 1
