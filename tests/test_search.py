@@ -1,7 +1,9 @@
 """Lexical search, fusion and ranking metrics against DuckDB statements."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from quarry.operators.textindex import build_index, text_fields
 from quarry.plans import corpus_search as cs
 
 CASES = [
@@ -46,3 +48,16 @@ FIELD_CASES = [
 def test_field_and_phrase_searches_match_sql(spark, tables, job, sql, folder, same_rows):
     data_dir = tables(folder)
     same_rows(job(spark, data_dir), sql, data_dir)
+
+
+def test_only_texts_are_shuffled_for_an_index(spark):
+    """Terms are counted where their document was dealt; documents that share an id are one."""
+    docs = spark.createDataFrame([(1, "red fox red"), (2, None), (1, "fox den")], "doc_id long, text string")
+    fields = text_fields(docs, "doc_id", {"text": "text"})
+    counted = fields.select("field", "doc_id", F.explode("toks").alias("term")).groupBy("field", "term", "doc_id").count()
+    plan = counted._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "hashpartitioning(doc_id" in plan
+    index = build_index(fields)
+    assert sorted((r["term"], r["doc_id"], r["tf"], r["first_pos"]) for r in index.postings.collect()) == [
+        ("den", 1, 1, 1), ("fox", 1, 2, 0), ("red", 1, 2, 0)]
+    assert index.n_docs == 3
