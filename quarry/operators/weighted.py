@@ -6,6 +6,11 @@ query shares a common term with every document, so a table of these pairs would
 outgrow any disk. Queries and documents are therefore dealt into blocks, and one
 task scores one block of documents for one block of queries. It hands on only
 the best ``k`` of its documents per query, which a last top-k merges.
+
+Common terms weigh little, yet most of the work is theirs. A query's terms are
+therefore added up from the weightiest on, until the others cannot lift any new
+document among the best ``k``; those others are looked up for the few documents
+still in question. No document is left out that could be among the best.
 """
 
 from __future__ import annotations
@@ -29,6 +34,12 @@ DOCUMENT_ROWS = 3_000_000
 SCORES = 2_000_000
 DENSE_WEIGHTS = 16_000_000
 
+#: Up to this many settings are searched one by one, more of them share their fields' scores.
+FEW_SETTINGS = 4
+
+#: What sums of the same weights may differ by, added in another order.
+SLACK = 1e-8
+
 
 def best_places(scores: np.ndarray, k: int, width: int = 64) -> np.ndarray:
     """Places of the ``k`` highest positive scores, rounded to 9 places; the first of equal ones."""
@@ -45,6 +56,70 @@ def best_places(scores: np.ndarray, k: int, width: int = 64) -> np.ndarray:
     return found[np.argsort(-np.round(scores[found], 9), kind="stable")[:k]]
 
 
+def _kth_highest(scores: np.ndarray, k: int, width: int = 32) -> float:
+    """A score that at least ``k`` documents reach, close to the k-th highest."""
+    groups = len(scores) // width
+    if groups >= k:
+        scores = scores[: groups * width].reshape(groups, width).max(axis=1)
+    return float(np.partition(scores, len(scores) - k)[len(scores) - k]) if len(scores) >= k else 0.0
+
+
+class _Postings:
+    """A block's document weights by term, then document, to be searched query by query."""
+
+    def __init__(self, ends: np.ndarray, term: np.ndarray, doc: np.ndarray, weight: np.ndarray, width: int):
+        self.ends, self.doc, self.weight = ends, doc, weight
+        (self.row, self.dense), = _common_terms(np.diff(ends), np.zeros(len(ends) - 1, dtype=np.int64), 1, width, (term, doc, weight))
+        self.most = np.maximum.reduceat(weight, ends[:-1])
+        self.bounded = bool((weight >= 0).all())
+        self.scores = np.zeros(width)
+
+    def add(self, term: np.ndarray, asked: np.ndarray) -> None:
+        """Add some terms' weights to the scores of all documents."""
+        for t, a in zip(term.tolist(), asked.tolist()):
+            part = slice(self.ends[t], self.ends[t + 1])
+            self.scores[self.doc[part]] += a * self.weight[part]
+
+    def looked_up(self, term: np.ndarray, asked: np.ndarray, docs: np.ndarray) -> np.ndarray:
+        """What some terms add to the scores of the given documents."""
+        added = np.zeros(len(docs))
+        for t, a in zip(term.tolist(), asked.tolist()):
+            if self.row[t] >= 0:
+                added += a * self.dense[self.row[t]][docs]
+            else:
+                found, weight = self.doc[self.ends[t] : self.ends[t + 1]], self.weight[self.ends[t] : self.ends[t + 1]]
+                place = np.minimum(np.searchsorted(found, docs), len(found) - 1)
+                added += a * np.where(found[place] == docs, weight[place], 0.0)
+        return added
+
+    def best(self, term: np.ndarray, asked: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """The best ``k`` documents for one query's terms, and their scores."""
+        most = asked * self.most[term]
+        order = np.argsort(-most)
+        term, asked = term[order], asked[order]
+        # What the terms from each place on can add to a score.
+        rest = np.append(np.cumsum(most[order][::-1])[::-1], 0.0)
+        left = np.append(np.cumsum((self.ends[term + 1] - self.ends[term])[::-1])[::-1], 0)
+        self.scores[:] = 0.0
+        done, bounded = 0, self.bounded and bool((asked >= 0).all())
+        while done < len(term):
+            until = min(len(term), done + max(1, done // 2))
+            self.add(term[done:until], asked[done:until])
+            done = until
+            if not bounded or done == len(term) or rest[done] >= rest[0] - rest[done]:
+                continue
+            least = _kth_highest(self.scores, k) - rest[done] - SLACK
+            if least <= 0:
+                continue
+            docs = np.flatnonzero(self.scores >= least)
+            if len(docs) * (len(term) - done) * 16 <= left[done] + 4096:
+                found = self.scores[docs] + self.looked_up(term[done:], asked[done:], docs)
+                best = best_places(found, k)
+                return docs[best], found[best]
+        best = best_places(self.scores, k)
+        return best, self.scores[best]
+
+
 def _numbered(ids: pa.Table) -> tuple[pa.Table, np.ndarray]:
     """The different rows of ``ids`` in ascending order, and each row's place among them."""
     code = np.zeros(ids.num_rows, dtype=np.int64)
@@ -117,24 +192,26 @@ def _score_block(queries: pa.Table, docs: pa.Table, ids: list[str], fields: list
     query_ends = np.searchsorted(query[order], np.arange(asking.num_rows + 1))
     query, asked_term, asked_weight = query[order], asked["_term"].to_numpy()[order], _weights(asked)[order]
 
-    # With one setting its boosts go into the weights; else each field has its own scores.
-    one = len(settings) == 1
-    if one:
-        asked_weight = asked_weight * settings[0, field_of[asked_term]]
-    layers = np.zeros(terms.num_rows, dtype=np.int64) if one else field_of
-    n_layers, width = 1 if one else len(fields), documents.num_rows
-    common = _common_terms(np.diff(ends), layers, n_layers, width, (term, doc, weight))
     found: list[tuple[int, int, np.ndarray, np.ndarray]] = []
-    step = max(1, SCORES // (n_layers * width))
-    for first in range(0, asking.num_rows, step):
-        last = min(first + step, asking.num_rows)
-        part = slice(query_ends[first], query_ends[last])
-        scores = _scores(query[part] - first, asked_term[part], asked_weight[part], last - first, layers, common, ends, doc, weight)
-        for q in range(last - first):
-            totals = scores[:, q] if one else settings @ scores[:, q]
-            for setting, total in enumerate(totals):
-                best = best_places(total, k)
-                found.append((first + q, setting, best, total[best]))
+    if len(settings) <= FEW_SETTINGS:
+        postings = _Postings(ends, term, doc, weight, documents.num_rows)
+        for setting, boost in enumerate(settings):
+            boosted = asked_weight * boost[field_of[asked_term]]
+            for q in range(asking.num_rows):
+                part = slice(query_ends[q], query_ends[q + 1])
+                found.append((q, setting, *postings.best(asked_term[part], boosted[part], k)))
+    else:
+        n_layers, width = len(fields), documents.num_rows
+        common = _common_terms(np.diff(ends), field_of, n_layers, width, (term, doc, weight))
+        step = max(1, SCORES // (n_layers * width))
+        for first in range(0, asking.num_rows, step):
+            last = min(first + step, asking.num_rows)
+            part = slice(query_ends[first], query_ends[last])
+            scores = _scores(query[part] - first, asked_term[part], asked_weight[part], last - first, field_of, common, ends, doc, weight)
+            for q in range(last - first):
+                for setting, total in enumerate(settings @ scores[:, q]):
+                    best = best_places(total, k)
+                    found.append((first + q, setting, best, total[best]))
     sizes = [len(f[2]) for f in found]
     hits = documents.take(pa.array(np.concatenate([f[2] for f in found])))
     columns = [asking["query_id"].take(pa.array(np.repeat([f[0] for f in found], sizes))), pa.array(np.repeat([f[1] for f in found], sizes).astype(np.int32)),
@@ -158,6 +235,8 @@ def weighted_topk(
     fields = sorted({field for setting in settings for field in setting})
     matrix = np.array([[float(setting.get(field, 0.0)) for field in fields] for setting in settings])
     keys, ids = list(keys), list(ids)
+    # With keys, one of them may hold most queries; else the blocks of documents are work for all cores, and copies of them cost disk.
+    query_parts = 4 if keys else 1
     if keys:
         queries, docs = queries.dropna(subset=keys), docs.dropna(subset=keys)
     else:
@@ -167,7 +246,7 @@ def weighted_topk(
     # Small tables are cut finer, so that all cores have work.
     cores = queries.sparkSession.sparkContext.defaultParallelism
     total = n_queries.agg(F.sum("_nq")).crossJoin(n_docs.agg(F.sum("_nd"))).first()
-    per_query_block = min(query_rows, max(20_000, (total[0] or 0) // 4))
+    per_query_block = min(query_rows, max(20_000, (total[0] or 0) // query_parts))
     per_document_block = min(document_rows, max(20_000, (total[1] or 0) // cores))
     blocks = n_queries.join(n_docs, keys).select(
         *keys, F.ceil(F.col("_nq") / per_query_block).cast("int").alias("_nq"), F.ceil(F.col("_nd") / per_document_block).cast("int").alias("_nd"))

@@ -53,3 +53,27 @@ def test_queries_are_scored_in_batches(monkeypatch, settings):
         monkeypatch.setattr(weighted, "DENSE_WEIGHTS", dense)
         found.append(weighted._score_block(queries, docs, ["doc_id"], ["a", "b"], np.array(settings), 4, schema).to_pylist())
     assert len(found[0]) == 30 * 4 * len(settings) and found[0] == found[1] == found[2]
+
+
+def test_pruning_keeps_the_best(monkeypatch):
+    """Made-up documents that share common terms: few of them are scored in full, yet none of the best is lost."""
+    rng = np.random.default_rng(4)
+    docs = [(d, f"w{t}", float(w)) for d in range(3000) for t, w in zip(set(np.minimum(rng.zipf(1.3, 20), 900).tolist()), rng.integers(1, 9, 20) / 4)]
+    df = {t: sum(1 for d in docs if d[1] == t) for t in {d[1] for d in docs}}
+    asked = [(q, t, float(np.log(1 + 3000 / df[t]))) for q in range(40) for t in {d[1] for d in docs[q * 50 : q * 50 + 8]}]
+    scores = defaultdict(float)
+    by_term = defaultdict(list)
+    for d, t, w in docs:
+        by_term[t].append((d, w))
+    for q, t, a in asked:
+        for d, w in by_term[t]:
+            scores[q, d] += a * w
+    want = [d for q in range(40) for _, d in sorted((-round(x, 9), d) for (p, d), x in scores.items() if p == q)[:5]]
+    looked_up, calls = weighted._Postings.looked_up, []
+    monkeypatch.setattr(weighted._Postings, "looked_up", lambda self, term, asked, docs: calls.append(len(docs)) or looked_up(self, term, asked, docs))
+    schema = pa.schema({"query_id": pa.int64(), "setting": pa.int32(), "doc_id": pa.int64(), "score": pa.float64()})
+    tables = [pa.table({name: [r[0] for r in rows], "field": ["a"] * len(rows), "term": [r[1] for r in rows], "weight": [r[2] for r in rows]})
+              for name, rows in (("query_id", asked), ("doc_id", docs))]
+    found = weighted._score_block(*tables, ["doc_id"], ["a"], np.array([[1.0]]), 5, schema)
+    assert found["doc_id"].to_pylist() == want
+    assert calls and max(calls) < 3000
