@@ -15,14 +15,13 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.time import utc_day
 from quarry.operators.textindex import index_documents, postings_table
-from quarry.session import folder_bytes, list_dirs, list_files, new_run_dir, path_exists, publish_text, read_table, read_text, run_stamp, setting
+from quarry.session import folder_bytes, list_dirs, list_files, new_run_dir, path_exists, persist_parquet, publish_text, read_table, read_text, run_stamp, setting
 
 LATE_BOUND = "3 days"
 
@@ -210,10 +209,14 @@ def read_snapshot(spark: SparkSession, root: str) -> dict:
 
 
 def latest_texts(parts: list[tuple[DataFrame, DataFrame]]) -> tuple[DataFrame, DataFrame]:
-    """Postings and document ids of several (postings, ids) parts, oldest first; a document's last part counts."""
-    postings, ids = (reduce(DataFrame.unionByName, [table.withColumn("_part", F.lit(k)) for k, table in enumerate(tables)]) for tables in zip(*parts))
-    latest = ids.groupBy("doc_id").agg(F.max("_part").alias("_part"))
-    return postings.join(latest, ["doc_id", "_part"]).drop("_part"), latest.select("doc_id")
+    """Postings and document ids of several (postings, ids) parts, oldest first; a document's last part counts.
+
+    Only the ids of newer parts are compared with older postings, so the newest part is never shuffled.
+    """
+    postings, ids = parts[-1]
+    for older, older_ids in reversed(parts[:-1]):
+        postings, ids = postings.unionByName(older.join(ids, "doc_id", "left_anti")), ids.unionByName(older_ids)
+    return postings.where("doc_id IS NOT NULL"), ids.distinct() if len(parts) > 1 else ids
 
 
 def read_segments(spark: SparkSession, segments: list[dict]) -> list[tuple[DataFrame, DataFrame]]:
@@ -231,8 +234,9 @@ def index_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str)
     if batch_id <= snapshot["batch"]:
         return
     rows = batch.select("doc_id", "text")
-    parts = [(postings_table(index_documents(rows)), rows.select("doc_id").distinct())]
-    kept, size = snapshot["segments"], rows.select("doc_id").distinct().count()
+    ids = persist_parquet(rows.select("doc_id").distinct(), new_run_dir(spark, "batch_documents"))
+    parts = [(postings_table(index_documents(rows)), ids)]
+    kept, size = snapshot["segments"], ids.count()
     while kept and kept[-1]["documents"] <= 2 * size:
         parts = read_segments(spark, kept[-1:]) + parts
         size += kept[-1]["documents"]

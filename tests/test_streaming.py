@@ -88,6 +88,13 @@ def test_index_shows_whole_batches_and_latest_texts(spark, tmp_path):
         assert index() == {(2, "gamma"), (3, "delta")}
 
 
+def test_newest_postings_are_not_shuffled(spark, tmp_path):
+    jobs.index_batch(spark, spark.createDataFrame([(1, "alpha beta"), (2, "gamma")], "doc_id long, text string"), 0, str(tmp_path))
+    index = jobs.read_streamed_index(spark, str(tmp_path))
+    assert "Exchange" not in index._jdf.queryExecution().executedPlan().toString()
+    assert index.count() == 3
+
+
 def test_index_keeps_few_segments(spark, tmp_path, monkeypatch):
     """Made-up batches, each with a new document and a new text of an old one; one batch stops before it is published."""
     root, texts = str(tmp_path), {}
