@@ -77,3 +77,32 @@ def test_pruning_keeps_the_best(monkeypatch):
     found = weighted._score_block(*tables, ["doc_id"], ["a"], np.array([[1.0]]), 5, schema)
     assert found["doc_id"].to_pylist() == want
     assert calls and max(calls) < 3000
+
+
+def test_many_queries_are_scored_together(monkeypatch):
+    """Made-up scores that differ by less than single precision tells: one pass estimates all queries, exact sums decide."""
+    rng = np.random.default_rng(6)
+    docs = [(d, f"w{t}", 1.0 + int(rng.integers(0, 50)) * 1e-8) for d in range(900) for t in rng.choice(30, 3, replace=False).tolist()]
+    asked = [(q, f"w{t}", 1.0) for q in range(300) for t in rng.choice(30, 4, replace=False).tolist()]
+    scores = defaultdict(float)
+    by_term = defaultdict(list)
+    for d, t, w in docs:
+        by_term[t].append((d, w))
+    for q, t, a in asked:
+        for d, w in by_term[t]:
+            scores[q, d] += a * w
+    ranked = defaultdict(list)
+    for (q, d), x in scores.items():
+        ranked[q].append((-round(x, 9), d))
+    want = [d for q in range(300) for _, d in sorted(ranked[q])[:5]]
+    estimates, calls = weighted._Postings.estimates, []
+    monkeypatch.setattr(weighted._Postings, "estimates", lambda self, *given: calls.append(given[3]) or estimates(self, *given))
+    schema = pa.schema({"query_id": pa.int64(), "setting": pa.int32(), "doc_id": pa.int64(), "score": pa.float64()})
+    tables = [pa.table({name: [r[0] for r in rows], "field": ["a"] * len(rows), "term": [r[1] for r in rows], "weight": [r[2] for r in rows]})
+              for name, rows in (("query_id", asked), ("doc_id", docs))]
+    found = weighted._score_block(*tables, ["doc_id"], ["a"], np.array([[1.0]]), 5, schema)
+    assert calls == [300]
+    place = {}
+    for q, d in zip(found["query_id"].to_pylist(), found["doc_id"].to_pylist()):
+        place.setdefault(q, []).append(d)
+    assert [d for q in range(300) for d in place[q]] == want
