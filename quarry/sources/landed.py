@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.session import path_exists
+from quarry.session import path_exists, setting
 
 # Front matter: a first line '---', key: value lines, a closing '---' line.
 FRONT_MATTER = r"(?s)^---\r?\n(.*?)\r?\n---\r?\n?"
@@ -70,10 +70,10 @@ def read_text_folder(spark: SparkSession, root: str, suffix: str = ".txt") -> Da
     counts as its value) and content. Empty files give no row. Options go to ``text()`` as
     arguments: its own defaults would override ``option()`` calls.
     """
-    raw = (
-        spark.read.text(root, wholetext=True, recursiveFileLookup=True, pathGlobFilter=f"*{suffix}")
-        .select(F.col("value").alias("content"), F.col("_metadata.file_path").alias("file_path"))
-    )
+    # Spark lists many folders by a task each, which takes longer than the listing.
+    with setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", 4 * spark.sparkContext.defaultParallelism):
+        files = spark.read.text(root, wholetext=True, recursiveFileLookup=True, pathGlobFilter=f"*{suffix}")
+    raw = files.select(F.col("value").alias("content"), F.col("_metadata.file_path").alias("file_path"))
     rel = _relative("file_path", root)
     parts = F.split(rel, "/")
     return raw.select(

@@ -62,3 +62,18 @@ def test_problem_csv_with_quoted_multiline_cells(spark, tmp_path):
     )
     rows = sorted(map(tuple, landed.read_problem_csv(spark, str(tmp_path / "p.csv")).collect()))
     assert rows == [(1, 'Line one\nline "two"', "12"), (2, "a, b", "135, 346")]
+
+
+def test_many_folders_are_listed_by_few_tasks(spark, tmp_path):
+    sc = spark.sparkContext
+    most = 4 * sc.defaultParallelism
+    for n in range(most + 40):
+        (tmp_path / "notes" / f"n{n}").mkdir(parents=True)
+        (tmp_path / "notes" / f"n{n}" / "a.txt").write_text("text")
+    sc.setJobGroup("listing", "")
+    rows = landed.read_text_folder(spark, str(tmp_path), ".txt")
+    sc.setLocalProperty("spark.jobGroup.id", None)
+    tracker = sc.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(job).stageIds]
+    assert stages and max(s.numTasks for s in stages) <= most
+    assert rows.count() == most + 40
